@@ -18,6 +18,10 @@ from quoteline.operators import activity as A
 from quoteline.operators import deals as D
 from quoteline.operators import ledger as LG
 from quoteline.operators import lifecycle as LC
+from quoteline.plans import checks as CK
+from quoteline.plans import diffs as DF
+from quoteline.plans import downloads as DW
+from quoteline.plans import legacy as LG2
 from quoteline.plans import reports as R
 from quoteline.sources.tables import sources
 
@@ -91,4 +95,118 @@ def cancellation_report(spark: SparkSession, root: str) -> DataFrame:
     return R.cancellation_report(_src(spark, root))
 
 
+# Data checks ---------------------------------------------------------------
+
+def card_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Members per business-card status, NULL included."""
+    return CK.card_status_counts(_src(spark, root))
+
+
+def counsel_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Undeleted consultations per current status."""
+    return CK.counsel_status_counts(_src(spark, root))
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Previous-to-new status transition counts in the log."""
+    return CK.status_transitions(_src(spark, root))
+
+
+def contracts_without_log(spark: SparkSession, root: str) -> DataFrame:
+    """Contract-status consultations that have no status-log row."""
+    return CK.contracts_without_log(_src(spark, root))
+
+
+def vehicles_per_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of undeleted vehicles per contract-status consultation."""
+    return CK.vehicles_per_contract(_src(spark, root))
+
+
+def balance_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Members whose stored balance differs from the ledger."""
+    return CK.balance_mismatches(_src(spark, root))
+
+
+def unmapped_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Channel and insurer codes the label maps do not know."""
+    return CK.unmapped_codes(_src(spark, root))
+
+
+def code_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Whether sample codes exist in the undeleted code table."""
+    return CK.code_lookup(_src(spark, root))
+
+
+def member_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Members per business type, sub-type and role."""
+    return CK.member_type_counts(_src(spark, root))
+
+
+def test_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Members that look like test accounts."""
+    return CK.test_accounts(_src(spark, root))
+
+
+def code_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Frequencies of the codes the verdict rules depend on."""
+    return CK.code_profile(_src(spark, root))
+
+
+def missing_prior_insurer(spark: SparkSession, root: str) -> DataFrame:
+    """Live contract vehicles lacking a prior insurer, per registration type."""
+    return CK.missing_prior_insurer(_src(spark, root))
+
+
+def associate_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct values of the associate-member flag."""
+    return CK.associate_values(_src(spark, root))
+
+
+# Downloads, previous generation and differences -------------------------------
+
+def dealer_download(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer list as a download, with member grades."""
+    return DW.dealer_download(_src(spark, root))
+
+
+def contract_download(spark: SparkSession, root: str) -> DataFrame:
+    """Contract download with masked customer data and both managers."""
+    return DW.contract_download(_src(spark, root))
+
+
+def cancellation_download(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation download with masked customer data and grades."""
+    return DW.cancellation_download(_src(spark, root))
+
+
+def manager_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Per contract with a known dealer: counsel manager versus dealer manager."""
+    return DW.manager_mismatches(_src(spark, root))
+
+
+def legacy_dealer_report(spark: SparkSession, root: str) -> DataFrame:
+    """The previous dealer report, faults kept."""
+    return LG2.legacy_dealer_report(_src(spark, root))
+
+
+def legacy_contract_report(spark: SparkSession, root: str) -> DataFrame:
+    """The previous all-time contract list, faults kept."""
+    return LG2.legacy_contract_report(_src(spark, root))
+
+
+def legacy_cancellation_report(spark: SparkSession, root: str) -> DataFrame:
+    """The previous all-time cancellation list, faults kept."""
+    return LG2.legacy_cancellation_report(_src(spark, root))
+
+
+def report_diff_dealers(spark: SparkSession, root: str) -> DataFrame:
+    """Members whose presence or measures differ between report generations."""
+    return DF.report_diff_dealers(_src(spark, root))
+
+
+def report_diff_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Contract vehicle rows the two list generations disagree on."""
+    return DF.report_diff_contracts(_src(spark, root))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "dt", "F", "DataFrame", "SparkSession"}]

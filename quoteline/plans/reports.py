@@ -82,21 +82,26 @@ def dealer_rows(src: Sources, type_column) -> DataFrame:
     return joined.select(*_member_columns(joined, type_column))
 
 
-def dealer_report(src: Sources) -> DataFrame:
+def dealer_report(src: Sources, ordered: bool = True) -> DataFrame:
     """One row per eligible member, newest member first."""
     sub_type = L.dealer_sub_type("business_type", "business_sub_type").alias("dealer_sub_type")
-    return dealer_rows(src, sub_type).orderBy(F.desc("joined_at"), F.asc("member_id"))
+    rows = dealer_rows(src, sub_type)
+    return rows.orderBy(F.desc("joined_at"), F.asc("member_id")) if ordered else rows
 
 
-def contract_population(src: Sources, start=DEFAULT_START, end=DEFAULT_END, with_dealer_manager: bool = False) -> DataFrame:
-    """Vehicle rows of contracts dated in ``[start, end)`` after exclusions, with prior activity.
+def contract_population(src: Sources, start=DEFAULT_START, end=DEFAULT_END, with_activity: bool = True,
+                        with_dealer_manager: bool = False) -> DataFrame:
+    """Vehicle rows of contracts dated in ``[start, end)`` after exclusions.
 
-    The 60-day activity is computed over all contracts before the period,
-    exclusion and vehicle filters, as the rule requires.
+    With ``with_activity`` the rows carry ``prev_60d_count``, computed over
+    all contracts before the period, exclusion and vehicle filters, as the
+    activity rule requires.
     """
     all_contracts = contracts(src.applications(), src.status_log())
-    activity = prior_activity(all_contracts).select("counsel_id", "prev_60d_count")
-    in_range = all_contracts.where(in_period("deal_at", start, end)).join(activity, "counsel_id", "inner")
+    in_range = all_contracts.where(in_period("deal_at", start, end))
+    if with_activity:
+        activity = prior_activity(all_contracts).select("counsel_id", "prev_60d_count")
+        in_range = in_range.join(activity, "counsel_id", "inner")
     return vehicle_rows(in_range, src, with_dealer_manager=with_dealer_manager)
 
 
@@ -119,6 +124,7 @@ def contract_report(
     counsel_manager: str | None = None,
     dealer_name: str | None = None,
     maps: RuleMaps = DEFAULT_MAPS,
+    ordered: bool = True,
 ) -> DataFrame:
     """Judged contract list. A filter left as None is not applied."""
     judged = judged_rows(src, start, end, maps)
@@ -158,8 +164,9 @@ def contract_report(
         rows = rows.where(ilike_substring("counsel_manager", counsel_manager))
     if dealer_name is not None:
         rows = rows.where(ilike_substring("dealer_name", dealer_name))
-    ordered = rows.orderBy(F.desc("deal_at"), F.asc("counsel_id"), F.asc("counsel_vehicle_id"))
-    return ordered.drop("deal_at")
+    if ordered:
+        rows = rows.orderBy(F.desc("deal_at"), F.asc("counsel_id"), F.asc("counsel_vehicle_id"))
+    return rows.drop("deal_at")
 
 
 def cancellation_population(src: Sources, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
