@@ -14,10 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteline.functions.amounts import DUPLICATE_KEYS_CONF
 from quoteline.operators import activity as A
+from quoteline.operators import approx as AP
+from quoteline.operators import clusters as CL
+from quoteline.operators import codes as CD
+from quoteline.operators import customers as CU
 from quoteline.operators import deals as D
+from quoteline.operators import funnel as FN
+from quoteline.operators import hierarchy as H
 from quoteline.operators import ledger as LG
 from quoteline.operators import lifecycle as LC
+from quoteline.operators import quotes as Q
+from quoteline.operators import risk as RK
 from quoteline.plans import checks as CK
 from quoteline.plans import diffs as DF
 from quoteline.plans import downloads as DW
@@ -209,4 +218,190 @@ def report_diff_contracts(spark: SparkSession, root: str) -> DataFrame:
     return DF.report_diff_contracts(_src(spark, root))
 
 
+# Analytics -----------------------------------------------------------------
+
+def monthly_dealer_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per dealer and deal month: recognised contracts, vehicles, premium, self/family."""
+    return D.monthly_dealer_performance(_recognized(_src(spark, root)))
+
+
+def insurer_switch_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Prior insurer against new insurer over live contract vehicles."""
+    src = _src(spark, root)
+    return D.insurer_switch_matrix(LC.contracts(src.applications(), src.status_log()), src.vehicles())
+
+
+def channel_monthly_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per creation month and channel: created, quoted, contracted, cancelled."""
+    src = _src(spark, root)
+    return FN.channel_monthly_funnel(src.applications(), src.status_log())
+
+
+def manager_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per staff manager: consultations, contracts, cancellations, log entries."""
+    src = _src(spark, root)
+    return FN.manager_workload(src.applications(), src.status_log(), src.managers())
+
+
+def dealer_cancellation_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per dealer: contracted consultations and how many are now cancelled."""
+    src = _src(spark, root)
+    return D.dealer_cancellation_rates(src.applications(), src.status_log())
+
+
+def status_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per status: time spent before the next logged change."""
+    return LC.status_dwell_times(_src(spark, root).status_log())
+
+
+def status_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each consultation's status as of 2026-01-01, rebuilt from the log."""
+    return LC.status_as_of(_src(spark, root).status_log(), AS_OF)
+
+
+def daily_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and status: consultations in that status at the end of the day."""
+    return LC.daily_status_counts(_src(spark, root).status_log())
+
+
+def ledger_balance_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Completed ledger rows whose stored balance disagrees with a replay."""
+    return LG.ledger_balance_replay(_src(spark, root).ledger())
+
+
+def log_status_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Consultations whose current status differs from their last logged status."""
+    src = _src(spark, root)
+    return LC.log_status_mismatch(src.applications(), src.status_log())
+
+
+def point_balance_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each dealer's point balance as of 2026-01-01."""
+    return LG.point_balance_as_of(_src(spark, root).ledger(), AS_OF)
+
+
+def renewal_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Completed contracts expiring within 60 days of 2026-10-01 with no renewal yet."""
+    src = _src(spark, root)
+    return D.renewal_candidates(src.applications(), src.vehicles(), dt.date(2026, 10, 1), 60)
+
+
+def dealer_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per joining-month cohort and month offset: members closing contracts."""
+    src = _src(spark, root)
+    return D.dealer_cohort_activity(src.users(), LC.contracts(src.applications(), src.status_log()))
+
+
+def active_dealers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: dealers with contracts, active dealers, first-time dealers."""
+    src = _src(spark, root)
+    return D.active_dealers_monthly(A.prior_activity(LC.contracts(src.applications(), src.status_log())))
+
+
+def quote_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Per quote request: time to first estimate and number of estimates."""
+    src = _src(spark, root)
+    return Q.quote_turnaround(src.requests(), src.request_vehicles(), src.estimates())
+
+
+def best_quote_per_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested vehicle: the cheapest insurer in its latest estimate."""
+    _amount_settings(spark)
+    return Q.best_quote_per_vehicle(_src(spark, root).estimates())
+
+
+def insurer_quote_win_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per insurer: quoted, cheapest and joined counts over latest estimates."""
+    _amount_settings(spark)
+    src = _src(spark, root)
+    return Q.insurer_quote_win_rate(src.estimates(), src.applications())
+
+
+def estimate_insurer_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per estimate and insurer with an integer amount."""
+    _amount_settings(spark)
+    return Q.estimate_insurer_amounts(_src(spark, root).estimates())
+
+
+def top_dealers_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
+    """Top three dealers by recognised premium per primary affiliation."""
+    src = _src(spark, root)
+    return D.top_dealers_by_affiliation(src.users(), D.dealer_rollup(_recognized(src)), 3)
+
+
+def dealer_deal_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per dealer: the longest pause between consecutive contracts."""
+    src = _src(spark, root)
+    return D.dealer_deal_gaps(LC.contracts(src.applications(), src.status_log()))
+
+
+def dealer_point_flows_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per dealer and month: points earned, used, pending and rejected."""
+    return LG.dealer_point_flows_monthly(_src(spark, root).ledger())
+
+
+def customer_phone_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised phone numbers shared by two or more customers."""
+    return CU.customer_phone_duplicates(_src(spark, root).customers())
+
+
+def mask_customer_pii(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with masked names and phone numbers."""
+    return CU.mask_customer_pii(_src(spark, root).customers())
+
+
+def resolve_code_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per consultation: channel, status, insurer and use labels valid on 2026-10-01."""
+    src = _src(spark, root)
+    return CD.resolve_code_labels(src.applications(), src.codes(), dt.date(2026, 10, 1))
+
+
+def renewal_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Each consultation's renewal chain root and depth."""
+    return H.renewal_chains(_src(spark, root).applications())
+
+
+def estimate_revision_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Each estimate's first revision, revision number and whether it is the newest."""
+    return H.estimate_revision_chains(_src(spark, root).estimates())
+
+
+def code_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Full parent path of every code."""
+    return H.code_hierarchy_paths(_src(spark, root).codes())
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Customers grouped into identities by shared phone numbers."""
+    return CL.customer_identity_clusters(_src(spark, root).customers())
+
+
+def approx_distinct_customers_by_dealer(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers per dealer."""
+    return AP.approx_distinct_customers_by_dealer(_src(spark, root).applications())
+
+
+def approx_premium_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate premium quantiles per new insurer."""
+    src = _src(spark, root)
+    return AP.approx_premium_quantiles(LC.contracts(src.applications(), src.status_log()), src.vehicles())
+
+
+def approx_deal_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate hours from consultation to deal per channel."""
+    src = _src(spark, root)
+    return AP.approx_deal_lag_quantiles(LC.contracts(src.applications(), src.status_log()))
+
+
+def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation probability of current contracts from a model fitted on past ones."""
+    src = _src(spark, root)
+    return RK.cancellation_risk_model(src.applications(), src.status_log(), src.vehicles(), src.users())
+
+
+def _amount_settings(spark: SparkSession) -> None:
+    # Repeated member names in estimate texts must parse, keeping the last value.
+    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "dt", "F", "DataFrame", "SparkSession"}]
