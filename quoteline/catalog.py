@@ -10,6 +10,8 @@ functions directly to pass others.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +32,14 @@ from quoteline.operators import risk as RK
 from quoteline.plans import checks as CK
 from quoteline.plans import diffs as DF
 from quoteline.plans import downloads as DW
+from quoteline.plans import ingest as IN
 from quoteline.plans import legacy as LG2
+from quoteline.plans import quality as QA
+from quoteline.plans import scheduled as SC
 from quoteline.plans import reports as R
-from quoteline.sources.tables import sources
+from quoteline.session import work_path
+from quoteline.sources.tables import read_table, sources
+from quoteline.streaming import jobs as ST
 
 AS_OF = dt.datetime(2026, 1, 1)
 
@@ -404,4 +411,64 @@ def _amount_settings(spark: SparkSession) -> None:
     spark.conf.set(DUPLICATE_KEYS_CONF, "true")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"annotations", "dt", "F", "DataFrame", "SparkSession"}]
+# Loading, writing and streaming jobs --------------------------------------
+# These write below the session's shared checkpoint folder, in a folder
+# derived from the input folder, so running a job again on the same input
+# resumes or replaces its own earlier output.
+
+def _work(spark: SparkSession, job: str, root: str) -> str:
+    digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, job, digest)
+
+
+def conform_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Write conformed, de-duplicated copies of the twelve extracts; rows read and written."""
+    return IN.conform_sources(spark, root, _work(spark, "conformed", root))
+
+
+def incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the change feed into the consultation table; the merged table."""
+    return IN.incremental_merge(spark, root, _work(spark, "consultations", root))
+
+
+def append_status_log(spark: SparkSession, root: str) -> DataFrame:
+    """Append the delivered status log to the insert-only history; the history."""
+    batch = read_table(spark, root, "counsel_status_log")
+    batch_id = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:16]
+    return IN.append_status_log(spark, batch, _work(spark, "status_log_history", root), batch_id)
+
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated or NULL keys, unknown codes and orphaned references."""
+    return QA.integrity_report(_src(spark, root))
+
+
+def scheduled_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three reports for May 2026 (run date 2026-06-01); rows per report."""
+    return SC.scheduled_report_run(spark, _src(spark, root), dt.date(2026, 6, 1), _work(spark, "reports", root))
+
+
+def stream_status_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Status milestones kept current from the status log read as a stream."""
+    return ST.stream_status_milestones(spark, root, _work(spark, "stream_status_milestones", root))
+
+
+def stream_point_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer point balances kept current from the ledger read as a stream."""
+    return ST.stream_point_balances(spark, root, _work(spark, "stream_point_balances", root))
+
+
+def stream_daily_channel_counts(spark: SparkSession, root: str) -> DataFrame:
+    """New consultations per day and channel from a stream of consultations."""
+    return ST.stream_daily_channel_counts(spark, root, _work(spark, "stream_daily_channel_counts", root))
+
+
+def stream_change_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The consultation table kept current from the change feed read as a stream."""
+    start = read_table(spark, root, "counsel_application")
+    merged = ST.stream_change_merge(spark, start, root, _work(spark, "stream_change_merge", root))
+    return merged.select(
+        "counsel_id", "counsel_status", "user_id", "join_insurer_code", "join_completed_at", "is_deleted", "updated_at", "created_at"
+    )
+
+

@@ -96,10 +96,27 @@ def estimate_revision_chains(estimates: DataFrame) -> DataFrame:
 
 
 def code_hierarchy_paths(codes: DataFrame) -> DataFrame:
+    """One row per code row with a code id: its path of codes from the top ancestor down.
+
+    Ancestors are resolved over distinct code ids. Should one id appear on
+    several rows, the ancestor takes the smallest code and parent of those
+    rows, so every row still gets exactly one path.
+    """
     rows = codes.where(F.col("code_id").isNotNull())
-    nodes = rows.select("code_id", "parent_code_id", "common_code")
-    paths = resolve_parents(nodes, "code_id", "parent_code_id", label="common_code")
-    groups = rows.select(F.col("code_id").alias("node"), "group_code")
-    return paths.join(groups, "node", "inner").select(
-        F.col("node").alias("code_id"), "group_code", "path", "depth"
+    ids = rows.groupBy("code_id").agg(F.min("parent_code_id").alias("parent_code_id"), F.min("common_code").alias("common_code"))
+    ancestors = resolve_parents(ids, "code_id", "parent_code_id", label="common_code").select(
+        F.col("node").alias("parent_id"), F.col("path").alias("parent_path"), F.col("depth").alias("parent_depth")
+    )
+    known = ids.select(F.col("code_id").alias("parent_id"), F.lit(True).alias("parent_known"))
+    linked = rows.select("code_id", "group_code", "common_code", F.col("parent_code_id").alias("parent_id")).join(
+        known, "parent_id", "left"
+    ).join(ancestors, "parent_id", "left")
+    top = F.col("parent_known").isNull()
+    return linked.select(
+        "code_id",
+        "group_code",
+        F.when(top, F.col("common_code"))
+        .when(F.col("parent_path").isNotNull(), F.concat(F.col("parent_path"), F.lit("/"), F.col("common_code")))
+        .alias("path"),
+        F.when(top, F.lit(0)).otherwise(F.col("parent_depth") + 1).cast("int").alias("depth"),
     )
