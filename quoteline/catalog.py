@@ -38,7 +38,7 @@ from quoteline.plans import quality as QA
 from quoteline.plans import scheduled as SC
 from quoteline.plans import reports as R
 from quoteline.session import work_path
-from quoteline.sources.tables import read_table, sources
+from quoteline.sources.tables import CONTRACT_COLUMNS, read_table, sources
 from quoteline.streaming import jobs as ST
 
 AS_OF = dt.datetime(2026, 1, 1)
@@ -58,18 +58,18 @@ def status_milestones(spark: SparkSession, root: str) -> DataFrame:
 def contract_deals(spark: SparkSession, root: str) -> DataFrame:
     """Contracts with their deal time."""
     src = _src(spark, root)
-    c = LC.contracts(src.applications(), src.status_log())
+    c = LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events())
     return c.select("counsel_id", "user_id", "customer_id", "join_insurer_code", "is_self_family_contract", "pending_at", "deal_at")
 
 
 def prior_activity_60d(spark: SparkSession, root: str) -> DataFrame:
     """Per contract: the same dealer's other contracts in the 60 days before it."""
     src = _src(spark, root)
-    return A.prior_activity(LC.contracts(src.applications(), src.status_log()))
+    return A.prior_activity(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()))
 
 
 def _recognized(src):
-    return D.recognized_deals(LC.contracts(src.applications(), src.status_log()), src.vehicles())
+    return D.recognized_deals(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()), src.vehicles())
 
 
 def recognized_deals(spark: SparkSession, root: str) -> DataFrame:
@@ -235,25 +235,31 @@ def monthly_dealer_performance(spark: SparkSession, root: str) -> DataFrame:
 def insurer_switch_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Prior insurer against new insurer over live contract vehicles."""
     src = _src(spark, root)
-    return D.insurer_switch_matrix(LC.contracts(src.applications(), src.status_log()), src.vehicles())
+    return D.insurer_switch_matrix(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()), src.vehicles())
 
 
 def channel_monthly_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per creation month and channel: created, quoted, contracted, cancelled."""
     src = _src(spark, root)
-    return FN.channel_monthly_funnel(src.applications(), src.status_log())
+    return FN.channel_monthly_funnel(
+        src.applications(["counsel_id", "created_at", "channel_path", "counsel_status", "is_deleted"]), src.log_events()
+    )
 
 
 def manager_workload(spark: SparkSession, root: str) -> DataFrame:
     """Per staff manager: consultations, contracts, cancellations, log entries."""
     src = _src(spark, root)
-    return FN.manager_workload(src.applications(), src.status_log(), src.managers())
+    return FN.manager_workload(
+        src.applications(["counsel_id", "counsel_manager_id", "counsel_status", "is_deleted"]), src.status_log(), src.managers()
+    )
 
 
 def dealer_cancellation_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per dealer: contracted consultations and how many are now cancelled."""
     src = _src(spark, root)
-    return D.dealer_cancellation_rates(src.applications(), src.status_log())
+    return D.dealer_cancellation_rates(
+        src.applications(["counsel_id", "user_id", "counsel_status", "is_deleted"]), src.log_events()
+    )
 
 
 def status_dwell_times(spark: SparkSession, root: str) -> DataFrame:
@@ -263,12 +269,12 @@ def status_dwell_times(spark: SparkSession, root: str) -> DataFrame:
 
 def status_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each consultation's status as of 2026-01-01, rebuilt from the log."""
-    return LC.status_as_of(_src(spark, root).status_log(), AS_OF)
+    return LC.status_as_of(_src(spark, root).log_events(), AS_OF)
 
 
 def daily_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per day and status: consultations in that status at the end of the day."""
-    return LC.daily_status_counts(_src(spark, root).status_log())
+    return LC.daily_status_counts(_src(spark, root).log_events())
 
 
 def ledger_balance_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -279,7 +285,7 @@ def ledger_balance_replay(spark: SparkSession, root: str) -> DataFrame:
 def log_status_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Consultations whose current status differs from their last logged status."""
     src = _src(spark, root)
-    return LC.log_status_mismatch(src.applications(), src.status_log())
+    return LC.log_status_mismatch(src.applications(["counsel_id", "counsel_status"]), src.log_events())
 
 
 def point_balance_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -290,19 +296,21 @@ def point_balance_as_of(spark: SparkSession, root: str) -> DataFrame:
 def renewal_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Completed contracts expiring within 60 days of 2026-10-01 with no renewal yet."""
     src = _src(spark, root)
-    return D.renewal_candidates(src.applications(), src.vehicles(), dt.date(2026, 10, 1), 60)
+    apps = src.applications(["counsel_id", "customer_id", "user_id", "counsel_status", "insurance_end_dt",
+                             "join_insurer_code", "renewal_origin_counsel_id", "is_deleted"])
+    return D.renewal_candidates(apps, src.vehicles(), dt.date(2026, 10, 1), 60)
 
 
 def dealer_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per joining-month cohort and month offset: members closing contracts."""
     src = _src(spark, root)
-    return D.dealer_cohort_activity(src.users(), LC.contracts(src.applications(), src.status_log()))
+    return D.dealer_cohort_activity(src.users(), LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()))
 
 
 def active_dealers_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per month: dealers with contracts, active dealers, first-time dealers."""
     src = _src(spark, root)
-    return D.active_dealers_monthly(A.prior_activity(LC.contracts(src.applications(), src.status_log())))
+    return D.active_dealers_monthly(A.prior_activity(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events())))
 
 
 def quote_turnaround(spark: SparkSession, root: str) -> DataFrame:
@@ -321,7 +329,7 @@ def insurer_quote_win_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per insurer: quoted, cheapest and joined counts over latest estimates."""
     _amount_settings(spark)
     src = _src(spark, root)
-    return Q.insurer_quote_win_rate(src.estimates(), src.applications())
+    return Q.insurer_quote_win_rate(src.estimates(), src.applications(["counsel_id", "join_insurer_code", "is_deleted"]))
 
 
 def estimate_insurer_amounts(spark: SparkSession, root: str) -> DataFrame:
@@ -339,7 +347,7 @@ def top_dealers_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
 def dealer_deal_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per dealer: the longest pause between consecutive contracts."""
     src = _src(spark, root)
-    return D.dealer_deal_gaps(LC.contracts(src.applications(), src.status_log()))
+    return D.dealer_deal_gaps(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()))
 
 
 def dealer_point_flows_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -360,12 +368,13 @@ def mask_customer_pii(spark: SparkSession, root: str) -> DataFrame:
 def resolve_code_labels(spark: SparkSession, root: str) -> DataFrame:
     """Per consultation: channel, status, insurer and use labels valid on 2026-10-01."""
     src = _src(spark, root)
-    return CD.resolve_code_labels(src.applications(), src.codes(), dt.date(2026, 10, 1))
+    apps = src.applications(["counsel_id", "channel_path", "counsel_status", "join_insurer_code", "vehicle_usage_code"])
+    return CD.resolve_code_labels(apps, src.codes(), dt.date(2026, 10, 1))
 
 
 def renewal_chains(spark: SparkSession, root: str) -> DataFrame:
     """Each consultation's renewal chain root and depth."""
-    return H.renewal_chains(_src(spark, root).applications())
+    return H.renewal_chains(_src(spark, root).applications(["counsel_id", "renewal_origin_counsel_id"]))
 
 
 def estimate_revision_chains(spark: SparkSession, root: str) -> DataFrame:
@@ -391,19 +400,19 @@ def approx_distinct_customers_by_dealer(spark: SparkSession, root: str) -> DataF
 def approx_premium_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate premium quantiles per new insurer."""
     src = _src(spark, root)
-    return AP.approx_premium_quantiles(LC.contracts(src.applications(), src.status_log()), src.vehicles())
+    return AP.approx_premium_quantiles(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()), src.vehicles())
 
 
 def approx_deal_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate hours from consultation to deal per channel."""
     src = _src(spark, root)
-    return AP.approx_deal_lag_quantiles(LC.contracts(src.applications(), src.status_log()))
+    return AP.approx_deal_lag_quantiles(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()))
 
 
 def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation probability of current contracts from a model fitted on past ones."""
     src = _src(spark, root)
-    return RK.cancellation_risk_model(src.applications(), src.status_log(), src.vehicles(), src.users())
+    return RK.cancellation_risk_model(src.applications(CONTRACT_COLUMNS), src.log_events(), src.vehicles(), src.users())
 
 
 def _amount_settings(spark: SparkSession) -> None:
@@ -413,12 +422,16 @@ def _amount_settings(spark: SparkSession) -> None:
 
 # Loading, writing and streaming jobs --------------------------------------
 # These write below the session's shared checkpoint folder, in a folder
-# derived from the input folder, so running a job again on the same input
-# resumes or replaces its own earlier output.
+# derived from the input folder (and the session's ``quoteline.run.id`` when
+# set), so running a job again on the same input resumes or replaces its own
+# earlier output.
+
+RUN_ID_CONF = "quoteline.run.id"
+
 
 def _work(spark: SparkSession, job: str, root: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:16]
-    return work_path(spark, job, digest)
+    key = os.path.abspath(root) + "|" + (spark.conf.get(RUN_ID_CONF, "") or "")
+    return work_path(spark, job, hashlib.sha1(key.encode("utf-8")).hexdigest()[:16])
 
 
 def conform_sources(spark: SparkSession, root: str) -> DataFrame:

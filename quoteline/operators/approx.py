@@ -1,8 +1,12 @@
 """Approximate aggregates for dashboards: sketches instead of exact distinct counts and sorts.
 
-``approx_count_distinct`` is a HyperLogLog++ sketch and ``percentile_approx``
-a Greenwald-Khanna summary; both merge partial results per partition, so a
-large group costs no more memory than a small one.
+Distinct customers use an HLL sketch (``hll_sketch_agg``, Apache DataSketches)
+with 2^16 buckets: small groups are counted nearly exactly in its list and set
+modes, large ones with a relative standard error of about 0.4%, so the 5%
+bound holds at more than ten standard errors; a sketch never exceeds about
+32 KB. Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary) whose
+rank error is at most n / accuracy. Both merge partial sketches per
+partition, so a large group costs no more memory than a small one.
 """
 
 from __future__ import annotations
@@ -15,8 +19,8 @@ from quoteline.functions.predicates import is_live
 from quoteline.functions.times import hours_between
 from quoteline.operators.deals import live_vehicles
 
-# Relative standard deviation of the distinct-count sketch (1%: well within 5%).
-DISTINCT_RSD = 0.01
+# log2 of the number of HLL buckets of the distinct-count sketch.
+DISTINCT_LG_K = 16
 # Rank accuracy of the quantile summaries: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -24,7 +28,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_customers_by_dealer(applications: DataFrame) -> DataFrame:
     rows = applications.where(is_live("is_deleted") & F.col("user_id").isNotNull())
     return rows.groupBy("user_id").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_LG_K)).cast("double").alias("approx_customers"),
         F.count_distinct("counsel_id").alias("consultations"),
     )
 

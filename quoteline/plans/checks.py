@@ -31,7 +31,8 @@ def card_status_counts(src: Sources) -> DataFrame:
 
 
 def counsel_status_counts(src: Sources) -> DataFrame:
-    rows = src.applications().where(is_false("is_deleted")).select(F.col("counsel_status").alias("status"))
+    apps = src.applications(["counsel_id", "counsel_status", "is_deleted"])
+    rows = apps.where(is_false("is_deleted")).select(F.col("counsel_status").alias("status"))
     return _counts(rows, "status").orderBy(F.desc("cnt"), F.asc_nulls_first("status"))
 
 
@@ -43,8 +44,9 @@ def status_transitions(src: Sources) -> DataFrame:
 
 
 def contracts_without_log(src: Sources) -> DataFrame:
-    apps = src.applications().where(is_false("is_deleted") & F.col("counsel_status").isin(*CONTRACT_STATUSES))
-    logged = src.raw("counsel_status_log").select("counsel_id")
+    apps = src.applications(["counsel_id", "counsel_status", "is_deleted"])
+    apps = apps.where(is_false("is_deleted") & F.col("counsel_status").isin(*CONTRACT_STATUSES))
+    logged = src.log_events().select("counsel_id")
     missing = apps.join(logged, "counsel_id", "left_anti")
     return missing.groupBy(F.col("counsel_status").alias("status")).agg(
         F.count_distinct("counsel_id").alias("missing_cnt")
@@ -52,7 +54,8 @@ def contracts_without_log(src: Sources) -> DataFrame:
 
 
 def vehicles_per_contract(src: Sources) -> DataFrame:
-    apps = src.applications().where(is_false("is_deleted") & F.col("counsel_status").isin(*CONTRACT_STATUSES))
+    apps = src.applications(["counsel_id", "counsel_status", "is_deleted"])
+    apps = apps.where(is_false("is_deleted") & F.col("counsel_status").isin(*CONTRACT_STATUSES))
     veh = src.vehicles().where(is_false("is_deleted")).select("counsel_id")
     per_counsel = apps.select("counsel_id").join(veh, "counsel_id", "inner").groupBy("counsel_id").agg(
         F.count("*").alias("vehicle_cnt")
@@ -65,7 +68,7 @@ def balance_mismatches(src: Sources) -> DataFrame:
 
 
 def unmapped_codes(src: Sources) -> DataFrame:
-    apps = src.applications()
+    apps = src.applications(["counsel_id", "channel_path", "join_insurer_code"])
     channels = apps.where(
         F.col("channel_path").isNull() | ~F.col("channel_path").isin(*CHANNEL_NAMES)
     ).groupBy(F.lit("channel_path").alias("col"), F.col("channel_path").alias("val")).agg(F.count("*").alias("cnt"))
@@ -99,14 +102,15 @@ def code_profile(src: Sources) -> DataFrame:
         F.lit("business_type").alias("col"),
         F.concat(F.col("business_type"), F.lit(" / "), F.coalesce(F.col("business_sub_type"), F.lit("-"))).alias("val"),
     )
-    apps = src.applications().select("vehicle_usage_code", "subscription_type", "insurance_type")
-    stacked = apps.unpivot([], ["vehicle_usage_code", "subscription_type", "insurance_type"], "col", "val")
+    apps = src.applications(["counsel_id", "vehicle_usage_code", "subscription_type", "insurance_type"])
+    stacked = apps.drop("counsel_id").unpivot([], ["vehicle_usage_code", "subscription_type", "insurance_type"], "col", "val")
     both = users.unionByName(stacked)
     return _counts(both, "col", "val").orderBy("col", F.desc("cnt"), "val")
 
 
 def missing_prior_insurer(src: Sources) -> DataFrame:
-    apps = src.applications().where(is_live("is_deleted") & F.col("counsel_status").isin(*CONTRACT_STATUSES))
+    apps = src.applications(["counsel_id", "counsel_status", "is_deleted"])
+    apps = apps.where(is_live("is_deleted") & F.col("counsel_status").isin(*CONTRACT_STATUSES))
     veh = src.vehicles().where(is_live("is_deleted")).select("counsel_id", "registration_type", "exist_insurer_code")
     rows = apps.select("counsel_id").join(veh, "counsel_id", "inner")
     return rows.groupBy("registration_type").agg(

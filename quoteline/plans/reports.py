@@ -33,14 +33,14 @@ from quoteline.operators.ledger import point_balances
 from quoteline.operators.lifecycle import cancelled_consultations, contracts
 from quoteline.operators.rules import DEFAULT_MAPS, RuleMaps, verdict_label, with_rules
 from quoteline.plans.population import staff, vehicle_rows
-from quoteline.sources.tables import Sources
+from quoteline.sources.tables import CONTRACT_COLUMNS, Sources
 
 DEALER_MEASURES = ("point_balance", "deal_count", "self_family_count", "total_premium", "points_used")
 
 
 def member_measures(src: Sources) -> DataFrame:
     """Per dealer id: recognised deal measures and ledger measures (outer-joined)."""
-    deals = recognized_deals(contracts(src.applications(), src.status_log()), src.vehicles())
+    deals = recognized_deals(contracts(src.applications(CONTRACT_COLUMNS), src.log_events()), src.vehicles())
     rollup = dealer_rollup(deals)
     points = point_balances(src.ledger()).select("user_id", "point_balance", "points_used")
     return rollup.join(points, "user_id", "full")
@@ -97,7 +97,7 @@ def contract_population(src: Sources, start=DEFAULT_START, end=DEFAULT_END, with
     all contracts before the period, exclusion and vehicle filters, as the
     activity rule requires.
     """
-    all_contracts = contracts(src.applications(), src.status_log())
+    all_contracts = contracts(src.applications(CONTRACT_COLUMNS), src.log_events())
     in_range = all_contracts.where(in_period("deal_at", start, end))
     if with_activity:
         activity = prior_activity(all_contracts).select("counsel_id", "prev_60d_count")
@@ -170,7 +170,7 @@ def contract_report(
 
 
 def cancellation_population(src: Sources, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    cancelled = cancelled_consultations(src.applications(), src.status_log()).where(
+    cancelled = cancelled_consultations(src.applications(CONTRACT_COLUMNS), src.log_events()).where(
         in_period("cancelled_at", start, end)
     )
     return vehicle_rows(cancelled, src)

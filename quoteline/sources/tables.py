@@ -3,10 +3,13 @@
 ``read_table`` reads one extract with its declared schema, so missing
 columns come back as NULL and no type is inferred from the files.
 ``Sources`` bundles the extracts of one folder and offers the
-de-duplicated views that every report starts from: the consultation and
-status-log extracts carry exact repeated rows, and rows that share their key
-are promised to be copies, so keeping one row per key equals keeping the
-distinct rows while shuffling on the key alone.
+de-duplicated views that the reports start from. The consultation and
+status-log extracts carry exact repeated rows, and rows sharing their key are
+copies, so the distinct rows of any projection that keeps the key hold one row
+per key. ``distinct`` plans a hash aggregate on the projected columns, and
+filters applied above it are pushed through it down to the Parquet scan, so a
+job reads only the rows and columns it uses. Aggregates that copies cannot
+change (min, max, max_by) read ``log_events`` without de-duplication.
 """
 
 from __future__ import annotations
@@ -19,6 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteline.sources.schemas import SCHEMAS
 
 
+# Status-log columns used by the jobs (the long free-text description is not).
+LOG_COLUMNS = ("log_id", "counsel_id", "customer_id", "manager_id", "previous_counsel_status", "new_counsel_status",
+               "log_type", "created_at")
+
+# Consultation columns that the contract and cancellation jobs use.
+CONTRACT_COLUMNS = ("counsel_id", "customer_id", "user_id", "channel_path", "counsel_status", "product_type",
+                    "subscription_type", "vehicle_usage_code", "insurance_type", "join_insurer_code", "insurance_end_dt",
+                    "join_completed_at", "counsel_manager_id", "is_renewal", "is_deleted", "created_at",
+                    "is_self_family_contract")
+
+
 def table_path(root: str, name: str) -> str:
     """Location of one extract below ``root``: a Parquet file or folder."""
     return os.path.join(root, f"{name}.parquet")
@@ -43,13 +57,18 @@ class Sources:
         return self._cache[name]
 
     # Distinct views. Rows equal in the key are exact copies in these extracts.
-    def applications(self) -> DataFrame:
-        """One row per consultation (exact repeats dropped)."""
-        return self.raw("counsel_application").dropDuplicates(["counsel_id"])
+    def applications(self, columns=None) -> DataFrame:
+        """One row per consultation (exact repeats dropped), optionally only ``columns``."""
+        raw = self.raw("counsel_application")
+        return (raw.select(*columns) if columns else raw).distinct()
 
     def status_log(self) -> DataFrame:
-        """One row per status-log entry (exact repeats dropped)."""
-        return self.raw("counsel_status_log").dropDuplicates(["log_id"])
+        """One row per status-log entry (exact repeats dropped), without the free-text column."""
+        return self.raw("counsel_status_log").select(*LOG_COLUMNS).distinct()
+
+    def log_events(self) -> DataFrame:
+        """Status-log rows as delivered (copies included), for min/max style aggregates."""
+        return self.raw("counsel_status_log").select("log_id", "counsel_id", "new_counsel_status", "created_at")
 
     def vehicles(self) -> DataFrame:
         return self.raw("counsel_vehicle")
