@@ -75,6 +75,8 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf001, name):
 
 def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
     plan = plan_text(catalog.contract_deals(spark, sf001))
-    assert "PushedFilters: [In(counsel_status" in plan
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert any("In(counsel_status, [ACCUMULATE_PENDING,JOIN_COMPLETED])" in line for line in pushed)
+    assert any("Not(EqualNullSafe(is_deleted,true))" in line for line in pushed)
     # The long free-text column of the log is never read.
     assert "description" not in plan
