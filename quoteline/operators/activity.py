@@ -28,12 +28,23 @@ from quoteline.functions.times import MICROS_PER_DAY, epoch_micros
 WINDOW_DAYS = 60
 
 
-def prior_activity(contracts: DataFrame, days: int = WINDOW_DAYS, bucket_seconds: int = 3600) -> DataFrame:
+def prior_activity(contracts: DataFrame, days: int = WINDOW_DAYS, bucket_seconds: int = 3600,
+                   counts_only: bool = False) -> DataFrame:
     """``counsel_id, user_id, deal_at, prev_60d_count`` for every contract.
 
+    With ``counts_only`` just ``counsel_id, prev_60d_count`` is returned, and
+    only for contracts with a dealer and a deal time (the others count 0), to
+    be left-joined by a caller that already holds the contracts.
+
     ``contracts`` holds one row per contract with ``counsel_id``, ``user_id``
     and ``deal_at``. A NULL dealer or deal time gives 0, and contracts with a
     NULL deal time are never counted.
+
+    Each contract is read once and exploded into two rows: itself in its own
+    bucket, and a probe at the same offset in the bucket 60 days earlier. One
+    window pass per (dealer, bucket), ordered by offset, then gives both the
+    contracts strictly before each contract and those at or after each probe,
+    plus the bucket's size for the whole-bucket sums.
     """
     bucket_micros = bucket_seconds * 1_000_000
     span_micros = days * MICROS_PER_DAY
@@ -41,48 +52,47 @@ def prior_activity(contracts: DataFrame, days: int = WINDOW_DAYS, bucket_seconds
         raise ValueError("bucket_seconds must divide the window length")
     span_buckets = span_micros // bucket_micros
 
-    base = contracts.select("counsel_id", "user_id", "deal_at")
-    known = base.where(F.col("user_id").isNotNull() & F.col("deal_at").isNotNull())
-    timed = known.withColumn("t", epoch_micros("deal_at")).withColumn(
-        "bucket", F.floor(F.col("t") / F.lit(bucket_micros))
-    ).withColumn("offset", F.col("t") - F.col("bucket") * F.lit(bucket_micros))
+    t = epoch_micros("deal_at")
+    bucket = F.floor(t / F.lit(bucket_micros))
+    active = F.col("user_id").isNotNull() & F.col("deal_at").isNotNull()
+    rows = contracts.where(active).select(
+        "counsel_id",
+        "user_id",
+        (t - bucket * F.lit(bucket_micros)).alias("offset"),
+        F.explode(
+            F.array(
+                F.struct(F.lit(1).alias("is_deal"), bucket.alias("bucket")),
+                F.struct(F.lit(0).alias("is_deal"), (bucket - F.lit(span_buckets)).alias("bucket")),
+            )
+        ).alias("row"),
+    ).select("counsel_id", "user_id", "offset", "row.is_deal", "row.bucket")
 
-    # Whole buckets: (bucket - span_buckets, bucket) exclusive at both ends.
-    per_bucket = timed.groupBy("user_id", "bucket").agg(F.count("*").alias("n"))
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("offset")
+    counted = rows.select(
+        "counsel_id",
+        "user_id",
+        "bucket",
+        "is_deal",
+        # For a contract: contracts of the bucket strictly earlier (ties at the same instant excluded).
+        F.sum("is_deal").over(in_bucket.rangeBetween(Window.unboundedPreceding, -1)).alias("before"),
+        # For a probe: contracts of the bucket 60 days back at or after the same offset.
+        F.sum("is_deal").over(in_bucket.rangeBetween(0, Window.unboundedFollowing)).alias("at_or_after"),
+        F.sum("is_deal").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("bucket_n"),
+    )
+
+    # Whole buckets strictly between: one row per non-empty (dealer, bucket).
+    per_bucket = counted.where(F.col("is_deal") == 1).groupBy("user_id", "bucket").agg(F.max("bucket_n").alias("n"))
     by_dealer = Window.partitionBy("user_id").orderBy("bucket").rangeBetween(-(span_buckets - 1), -1)
     whole = per_bucket.select("user_id", "bucket", F.coalesce(F.sum("n").over(by_dealer), F.lit(0)).alias("whole"))
 
-    # Same bucket, strictly earlier offset (ties at the same instant excluded).
-    same_bucket = Window.partitionBy("user_id", "bucket").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-    with_same = timed.withColumn("same", F.count("*").over(same_bucket))
-
-    # Bucket of t - 60 days: contracts with offset >= the probe's offset.
-    # Probes and contracts share the (dealer, bucket) partition; a reverse
-    # running count of contracts gives, for each probe, those at or after it.
-    contracts_side = timed.select("user_id", "bucket", "offset", F.lit(1).alias("is_deal"), F.lit(None).cast("bigint").alias("counsel_id"))
-    probes = timed.select(
-        "user_id",
-        (F.col("bucket") - F.lit(span_buckets)).alias("bucket"),
-        "offset",
-        F.lit(0).alias("is_deal"),
-        "counsel_id",
-    )
-    edge = Window.partitionBy("user_id", "bucket").orderBy("offset").rangeBetween(0, Window.unboundedFollowing)
-    edge_counts = (
-        contracts_side.unionByName(probes)
-        .withColumn("at_or_after", F.sum("is_deal").over(edge))
-        .where(F.col("is_deal") == 0)
-        .select("counsel_id", F.col("at_or_after").alias("edge"))
+    deal_side = counted.where(F.col("is_deal") == 1).join(whole, ["user_id", "bucket"], "left").select(
+        "counsel_id", (F.coalesce("before", F.lit(0)) + F.coalesce("whole", F.lit(0))).alias("n")
     )
+    probe_side = counted.where(F.col("is_deal") == 0).select("counsel_id", F.coalesce("at_or_after", F.lit(0)).alias("n"))
+    totals = deal_side.unionByName(probe_side).groupBy("counsel_id").agg(F.sum("n").cast("bigint").alias("prev_60d_count"))
+    if counts_only:
+        return totals
 
-    counted = (
-        with_same.join(whole, ["user_id", "bucket"], "left")
-        .join(edge_counts, "counsel_id", "left")
-        .select(
-            "counsel_id",
-            (F.col("same") + F.coalesce("whole", F.lit(0)) + F.coalesce("edge", F.lit(0))).cast("bigint").alias("prev_60d_count"),
-        )
-    )
-    return base.join(counted, "counsel_id", "left").select(
+    return contracts.select("counsel_id", "user_id", "deal_at").join(totals, "counsel_id", "left").select(
         "counsel_id", "user_id", "deal_at", F.coalesce("prev_60d_count", F.lit(0)).cast("bigint").alias("prev_60d_count")
     )

@@ -18,6 +18,7 @@ lost or duplicated.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from quoteline.sources.schemas import EXTRACTS, SCHEMAS
 from quoteline.sources.sinks import AppendOnlyTable, VersionedTable
 from quoteline.sources.tables import read_table
 
+# Independent table jobs submitted at the same time.
+CONCURRENT_JOBS = 4
+
 
 def version_time():
     """Version time of a consultation row."""
@@ -34,13 +38,17 @@ def version_time():
 
 def conform_sources(spark: SparkSession, root: str, out: str, tables=EXTRACTS) -> DataFrame:
     """Write the distinct rows of each extract below ``out``; one summary row per extract."""
-    summary = []
-    for name in tables:
+    def conform(name: str):
         raw = read_table(spark, root, name)
         target = os.path.join(out, name)
         raw.distinct().write.mode("overwrite").parquet(target)
         written = spark.read.schema(SCHEMAS[name]).parquet(target)
-        summary.append((name, raw.count(), written.count()))
+        return name, raw.count(), written.count()
+
+    # The extracts are independent; submitting their jobs concurrently keeps
+    # the executors busy while small tables finish.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        summary = list(pool.map(conform, tables))
     return spark.createDataFrame(summary, "table_name string, rows_read bigint, rows_written bigint")
 
 

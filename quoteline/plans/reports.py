@@ -100,8 +100,10 @@ def contract_population(src: Sources, start=DEFAULT_START, end=DEFAULT_END, with
     all_contracts = contracts(src.applications(CONTRACT_COLUMNS), src.log_events())
     in_range = all_contracts.where(in_period("deal_at", start, end))
     if with_activity:
-        activity = prior_activity(all_contracts).select("counsel_id", "prev_60d_count")
-        in_range = in_range.join(activity, "counsel_id", "inner")
+        activity = prior_activity(all_contracts, counts_only=True)
+        in_range = in_range.join(activity, "counsel_id", "left").withColumn(
+            "prev_60d_count", F.coalesce("prev_60d_count", F.lit(0)).cast("bigint")
+        )
     return vehicle_rows(in_range, src, with_dealer_manager=with_dealer_manager)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,9 +37,12 @@ def scheduled_report_run(spark: SparkSession, src: Sources, run_date: dt.date, o
         "contract_report": contract_report(src, start_ts, end_ts),
         "cancellation_report": cancellation_report(src, start_ts, end_ts),
     }
-    summary = []
-    for name in REPORTS:
+    def write(name: str):
         path = os.path.join(folder, name)
         write_report(reports[name], path)
-        summary.append((name, start, end, spark.read.parquet(path).count()))
+        return name, start, end, spark.read.parquet(path).count()
+
+    # The three reports are independent jobs; they are submitted together.
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        summary = list(pool.map(write, REPORTS))
     return spark.createDataFrame(summary, "report string, period_start date, period_end date, rows bigint")
