@@ -58,18 +58,18 @@ def status_milestones(spark: SparkSession, root: str) -> DataFrame:
 def contract_deals(spark: SparkSession, root: str) -> DataFrame:
     """Contracts with their deal time."""
     src = _src(spark, root)
-    c = LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events())
+    c = LC.contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events())
     return c.select("counsel_id", "user_id", "customer_id", "join_insurer_code", "is_self_family_contract", "pending_at", "deal_at")
 
 
 def prior_activity_60d(spark: SparkSession, root: str) -> DataFrame:
     """Per contract: the same dealer's other contracts in the 60 days before it."""
     src = _src(spark, root)
-    return A.prior_activity(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()))
+    return A.prior_activity(LC.contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events()))
 
 
 def _recognized(src):
-    return D.recognized_deals(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()), src.vehicles())
+    return D.recognized_deals(LC.contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events()), src.vehicles())
 
 
 def recognized_deals(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +235,7 @@ def monthly_dealer_performance(spark: SparkSession, root: str) -> DataFrame:
 def insurer_switch_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Prior insurer against new insurer over live contract vehicles."""
     src = _src(spark, root)
-    return D.insurer_switch_matrix(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()), src.vehicles())
+    return D.insurer_switch_matrix(LC.contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events()), src.vehicles())
 
 
 def channel_monthly_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -304,13 +304,13 @@ def renewal_candidates(spark: SparkSession, root: str) -> DataFrame:
 def dealer_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per joining-month cohort and month offset: members closing contracts."""
     src = _src(spark, root)
-    return D.dealer_cohort_activity(src.users(), LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()))
+    return D.dealer_cohort_activity(src.users(), LC.contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events()))
 
 
 def active_dealers_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per month: dealers with contracts, active dealers, first-time dealers."""
     src = _src(spark, root)
-    return D.active_dealers_monthly(A.prior_activity(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events())))
+    return D.active_dealers_monthly(A.prior_activity(LC.contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events())))
 
 
 def quote_turnaround(spark: SparkSession, root: str) -> DataFrame:
@@ -347,7 +347,7 @@ def top_dealers_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
 def dealer_deal_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per dealer: the longest pause between consecutive contracts."""
     src = _src(spark, root)
-    return D.dealer_deal_gaps(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()))
+    return D.dealer_deal_gaps(LC.contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events()))
 
 
 def dealer_point_flows_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -400,19 +400,19 @@ def approx_distinct_customers_by_dealer(spark: SparkSession, root: str) -> DataF
 def approx_premium_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate premium quantiles per new insurer."""
     src = _src(spark, root)
-    return AP.approx_premium_quantiles(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()), src.vehicles())
+    return AP.approx_premium_quantiles(LC.contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events()), src.vehicles())
 
 
 def approx_deal_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate hours from consultation to deal per channel."""
     src = _src(spark, root)
-    return AP.approx_deal_lag_quantiles(LC.contracts(src.applications(CONTRACT_COLUMNS), src.log_events()))
+    return AP.approx_deal_lag_quantiles(LC.contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events()))
 
 
 def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation probability of current contracts from a model fitted on past ones."""
     src = _src(spark, root)
-    return RK.cancellation_risk_model(src.applications(CONTRACT_COLUMNS), src.log_events(), src.vehicles(), src.users())
+    return RK.cancellation_risk_model(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events(), src.vehicles(), src.users())
 
 
 def _amount_settings(spark: SparkSession) -> None:

@@ -56,12 +56,13 @@ def deal_at(pending_at="pending_at", completed_at="join_completed_at"):
 def contracts(applications: DataFrame, log: DataFrame, live=is_live) -> DataFrame:
     """Live consultations currently pending or completed that have a log row, with ``deal_at``.
 
-    ``applications`` must already hold one row per consultation. All their
-    columns are kept, plus ``pending_at`` and ``deal_at``. ``live`` is the
-    deletion test (NULL-tolerant by default).
+    ``applications`` may hold exact repeated rows: they are dropped after the
+    join with the log milestones, whose partitioning on ``counsel_id`` the
+    de-duplication reuses. All their columns are kept, plus ``pending_at``
+    and ``deal_at``. ``live`` is the deletion test (NULL-tolerant by default).
     """
     current = applications.where(live("is_deleted") & F.col("counsel_status").isin(*CONTRACT_STATUSES))
-    return current.join(pending_times(log), "counsel_id", "inner").withColumn("deal_at", deal_at())
+    return current.join(pending_times(log), "counsel_id", "inner").distinct().withColumn("deal_at", deal_at())
 
 
 def cancelled_consultations(applications: DataFrame, log: DataFrame, live=is_live, require_log: bool = True) -> DataFrame:
@@ -72,7 +73,7 @@ def cancelled_consultations(applications: DataFrame, log: DataFrame, live=is_liv
     cancellation entry are kept.
     """
     current = applications.where(live("is_deleted") & (F.col("counsel_status") == CANCELLED))
-    joined = current.join(cancellation_times(log), "counsel_id", "left")
+    joined = current.join(cancellation_times(log), "counsel_id", "left").distinct()
     return joined.where(F.col("cancelled_at").isNotNull()) if require_log else joined
 
 

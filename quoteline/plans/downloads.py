@@ -87,7 +87,7 @@ def cancellation_download(src: Sources, start=DEFAULT_START, end=DEFAULT_END, gr
 
 def manager_mismatches(src: Sources) -> DataFrame:
     """Per contract with a known dealer: whether the counsel manager differs from the dealer's manager (by id)."""
-    c = contracts(src.applications(CONTRACT_COLUMNS), src.log_events()).select("counsel_id", "user_id", "counsel_manager_id")
+    c = contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events()).select("counsel_id", "user_id", "counsel_manager_id")
     dealers = src.users().select(F.col("id").alias("user_id"), F.col("manager_id").alias("dealer_manager_id"))
     rows = c.join(dealers, "user_id", "inner")
     differs = (

@@ -25,7 +25,7 @@ LEGACY_REJECTED = "반려"
 
 def legacy_deal_rows(src: Sources) -> DataFrame:
     """Vehicle rows counted as deals by the old dealer report."""
-    c = contracts(src.applications(CONTRACT_COLUMNS), src.log_events(), live=is_false)
+    c = contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events(), live=is_false)
     veh = src.vehicles().where(is_false("is_deleted")).select("counsel_id", "contract_amount")
     return c.select("counsel_id", "user_id", "deal_at").join(veh, "counsel_id", "inner")
 
@@ -65,7 +65,7 @@ def legacy_dealer_report(src: Sources, ordered: bool = True) -> DataFrame:
 
 
 def legacy_contract_report(src: Sources, ordered: bool = True) -> DataFrame:
-    c = contracts(src.applications(CONTRACT_COLUMNS), src.log_events(), live=is_false)
+    c = contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events(), live=is_false)
     rows = vehicle_rows(c, src, live=is_false, dealer_ok=legacy_dealer_ok).select(
         "deal_at",
         L.channel_label("channel_path").alias("channel"),
@@ -93,7 +93,7 @@ def legacy_contract_report(src: Sources, ordered: bool = True) -> DataFrame:
 
 
 def legacy_cancellation_report(src: Sources) -> DataFrame:
-    cancelled = cancelled_consultations(src.applications(CONTRACT_COLUMNS), src.log_events(), live=is_false, require_log=False)
+    cancelled = cancelled_consultations(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events(), live=is_false, require_log=False)
     rows = vehicle_rows(cancelled, src, live=is_false, dealer_ok=legacy_dealer_ok).select(
         "cancelled_at",
         L.channel_label("channel_path").alias("channel"),

@@ -40,7 +40,7 @@ DEALER_MEASURES = ("point_balance", "deal_count", "self_family_count", "total_pr
 
 def member_measures(src: Sources) -> DataFrame:
     """Per dealer id: recognised deal measures and ledger measures (outer-joined)."""
-    deals = recognized_deals(contracts(src.applications(CONTRACT_COLUMNS), src.log_events()), src.vehicles())
+    deals = recognized_deals(contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events()), src.vehicles())
     rollup = dealer_rollup(deals)
     points = point_balances(src.ledger()).select("user_id", "point_balance", "points_used")
     return rollup.join(points, "user_id", "full")
@@ -97,7 +97,7 @@ def contract_population(src: Sources, start=DEFAULT_START, end=DEFAULT_END, with
     all contracts before the period, exclusion and vehicle filters, as the
     activity rule requires.
     """
-    all_contracts = contracts(src.applications(CONTRACT_COLUMNS), src.log_events())
+    all_contracts = contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events())
     in_range = all_contracts.where(in_period("deal_at", start, end))
     if with_activity:
         activity = prior_activity(all_contracts, counts_only=True)
@@ -172,7 +172,7 @@ def contract_report(
 
 
 def cancellation_population(src: Sources, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    cancelled = cancelled_consultations(src.applications(CONTRACT_COLUMNS), src.log_events()).where(
+    cancelled = cancelled_consultations(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events()).where(
         in_period("cancelled_at", start, end)
     )
     return vehicle_rows(cancelled, src)

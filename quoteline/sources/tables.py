@@ -57,10 +57,17 @@ class Sources:
         return self._cache[name]
 
     # Distinct views. Rows equal in the key are exact copies in these extracts.
-    def applications(self, columns=None) -> DataFrame:
-        """One row per consultation (exact repeats dropped), optionally only ``columns``."""
+    def applications(self, columns=None, distinct: bool = True) -> DataFrame:
+        """One row per consultation (exact repeats dropped), optionally only ``columns``.
+
+        With ``distinct=False`` the copies stay; a caller that joins on
+        ``counsel_id`` first and de-duplicates after the join saves a shuffle,
+        since the join's partitioning on the key already satisfies the
+        de-duplication.
+        """
         raw = self.raw("counsel_application")
-        return (raw.select(*columns) if columns else raw).distinct()
+        rows = raw.select(*columns) if columns else raw
+        return rows.distinct() if distinct else rows
 
     def status_log(self) -> DataFrame:
         """One row per status-log entry (exact repeats dropped), without the free-text column."""
