@@ -31,9 +31,30 @@ from quoteline.sources.tables import read_table
 CONCURRENT_JOBS = 4
 
 
-def version_time():
-    """Version time of a consultation row."""
-    return F.coalesce(F.col("updated_at"), F.col("created_at"))
+# Version time of each mutable extract: its update stamp, else its creation stamp.
+VERSION_COLUMNS = {
+    "counsel_application": ("updated_at", "created_at"),
+    "counsel_vehicle": ("updated_at", "created_at"),
+    "customers": ("updated_at", "created_at"),
+    "users": ("update_at", "created_at"),
+    "manager": ("updated_at", "created_at"),
+    "ad_point_transactions": ("updated_at", "created_at"),
+    "comparison_request": ("updated_at", "created_at"),
+    "common_code": ("updated_at", "created_at"),
+}
+
+# Keys of the insert-only extracts, whose rows are appended once and never changed.
+INSERT_ONLY_KEYS = {
+    "counsel_status_log": "log_id",
+    "comparison_estimate": "estimate_id",
+    "comparison_request_vehicle": "request_vehicle_id",
+    "manager_permission": "id",
+}
+
+
+def version_time(columns=("updated_at", "created_at")):
+    """Version time of a row: the first non-NULL of ``columns``."""
+    return F.coalesce(*[F.col(c) for c in columns])
 
 
 def conform_sources(spark: SparkSession, root: str, out: str, tables=EXTRACTS) -> DataFrame:
@@ -52,18 +73,31 @@ def conform_sources(spark: SparkSession, root: str, out: str, tables=EXTRACTS) -
     return spark.createDataFrame(summary, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert ``changes`` into ``current``: one row per consultation, its latest version."""
+def merge_changes(current: DataFrame, changes: DataFrame, key: str = "counsel_id",
+                  time_columns=("updated_at", "created_at")) -> DataFrame:
+    """Upsert ``changes`` into ``current``: one row per ``key``, its latest version.
+
+    ``max_by`` over (version time, source, row hash) is a partial aggregate,
+    so the merge is one shuffle on the key and never sorts a key's versions.
+    """
     cols = current.columns
     row_hash = F.xxhash64(*[F.col(c) for c in cols])
     both = current.select(*cols, F.lit(0).alias("source")).unionByName(
         changes.select(*cols, F.lit(1).alias("source"))
     )
-    rank = F.struct(version_time().alias("t"), F.col("source"), row_hash.alias("h"))
-    best = both.groupBy("counsel_id").agg(F.max_by(F.struct(*cols), rank).alias("row"))
+    rank = F.struct(version_time(time_columns).alias("t"), F.col("source"), row_hash.alias("h"))
+    best = both.groupBy(key).agg(F.max_by(F.struct(*cols), rank).alias("row"))
     return best.select("row.*")
 
 
+def merge_table(name: str, current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply a change extract to table ``name``: upsert for mutable tables, append for insert-only ones."""
+    if name in INSERT_ONLY_KEYS:
+        return current.unionByName(append_new_log_rows(current, changes, INSERT_ONLY_KEYS[name]))
+    key = current.columns[0]
+    return merge_changes(current, changes, key, VERSION_COLUMNS.get(name, ("updated_at", "created_at")))
+
+
 def incremental_merge(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Merge the change feed in ``root`` into the consultation table kept at ``target``.
 
@@ -81,11 +115,11 @@ def incremental_merge(spark: SparkSession, root: str, target: str) -> DataFrame:
     return table.commit(merged, table.next_version(), {"high_water_mark": mark})
 
 
-def append_new_log_rows(history: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose log id is not yet in ``history``, one per log id."""
-    fresh = batch.dropDuplicates(["log_id"])
+def append_new_log_rows(history: DataFrame | None, batch: DataFrame, key: str = "log_id") -> DataFrame:
+    """Rows of ``batch`` whose ``key`` is not yet in ``history``, one per key."""
+    fresh = batch.dropDuplicates([key])
     if history is not None:
-        fresh = fresh.join(history.select("log_id"), "log_id", "left_anti")
+        fresh = fresh.join(history.select(key), key, "left_anti")
     return fresh
 
 
