@@ -17,8 +17,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings the jobs are tuned for. AQE re-plans joins from runtime sizes
 # (broadcasting a side only when it is measured small), coalesces small
-# shuffle partitions and splits skewed ones.
+# shuffle partitions and splits skewed ones. Stream state lives in RocksDB,
+# so de-duplication state for every key is kept on local disk, not the heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -20,7 +20,10 @@ ORDERED = {
 
 # Jobs where distinct rows tied on the ordering key may resolve either way; on
 # data with such ties only the keys and their version times are compared.
-TIES_ALLOWED = {"incremental_merge": "SELECT counsel_id, COALESCE(updated_at, created_at) AS t FROM ({sql})"}
+TIES_ALLOWED = {
+    "incremental_merge": "SELECT counsel_id, COALESCE(updated_at, created_at) AS t FROM ({sql})",
+    "stream_change_merge": "SELECT counsel_id, COALESCE(updated_at, created_at) AS t FROM ({sql})",
+}
 
 
 @pytest.fixture(scope="module")
