@@ -43,10 +43,19 @@ def is_true(flag: str | Column) -> Column:
     return col_of(flag).eqNullSafe(True)
 
 
+def ntz(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock value, independent of the session time zone."""
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = f"{value.isoformat()} 00:00:00"
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def in_period(ts: str | Column, start, end) -> Column:
     """Half-open period ``[start, end)``; a NULL time drops out."""
     c = col_of(ts)
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
+    return (c >= ntz(start)) & (c < ntz(end))
 
 
 def not_test_name(name: str | Column) -> Column:

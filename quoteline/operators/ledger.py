@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteline.functions.predicates import ntz
+
 from quoteline.functions.times import month_start
 
 COMPLETED = "COMPLETED"
@@ -33,7 +35,7 @@ def point_balances(ledger: DataFrame) -> DataFrame:
 
 
 def point_balance_as_of(ledger: DataFrame, as_of) -> DataFrame:
-    rows = completed(ledger).where(F.col("created_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    rows = completed(ledger).where(F.col("created_at") <= ntz(as_of))
     return rows.groupBy("user_id").agg(
         F.max_by("remaining_amount", "id").alias("point_balance"), F.count("*").alias("entries")
     )

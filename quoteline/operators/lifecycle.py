@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteline.functions.times import hours_between
-from quoteline.functions.predicates import CANCELLED, COMPLETED, CONTRACT_STATUSES, PENDING, is_live
+from quoteline.functions.predicates import CANCELLED, COMPLETED, CONTRACT_STATUSES, PENDING, is_live, ntz
 
 
 def status_milestones(log: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def latest_log_rows(log: DataFrame, as_of=None) -> DataFrame:
 
     Uses ``max_by`` over a struct, a partial aggregate, instead of a sorted window.
     """
-    rows = log if as_of is None else log.where(F.col("created_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    rows = log if as_of is None else log.where(F.col("created_at") <= ntz(as_of))
     order = F.struct("created_at", "log_id")
     latest = F.max_by(F.struct("new_counsel_status", "created_at", "log_id"), order)
     return rows.groupBy("counsel_id").agg(latest.alias("last")).select(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteline.functions.labels import channel_label
-from quoteline.functions.predicates import CONTRACT_STATUSES, is_live, is_true, same_insurer
+from quoteline.functions.predicates import CONTRACT_STATUSES, is_live, is_true, ntz, same_insurer
 from quoteline.functions.times import hours_between
 from quoteline.operators.deals import live_vehicles
 from quoteline.operators.lifecycle import deal_at
@@ -107,11 +107,11 @@ def cancellation_risk_model(applications: DataFrame, log: DataFrame, vehicles: D
     if cutoff is None:
         newest = features.agg(F.max("deal_at")).first()[0]
         cutoff = (newest or dt.datetime(2100, 1, 1)) - dt.timedelta(days=HOLDOUT_DAYS)
-    train = features.where(F.col("deal_at") < F.lit(cutoff))
+    train = features.where(F.col("deal_at") < ntz(cutoff))
     model = fit_risk_model(train)
     current = features.where(F.col("counsel_status").isin(*CONTRACT_STATUSES))
     return score(model, current).select(
         "counsel_id", "user_id", "deal_at", "counsel_status",
         F.col("cancel_probability").cast("double").alias("cancel_probability"),
-        (F.col("deal_at") < F.lit(cutoff)).alias("in_training"),
+        (F.col("deal_at") < ntz(cutoff)).alias("in_training"),
     )

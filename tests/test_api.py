@@ -116,3 +116,19 @@ def test_moving_to_completed_keeps_the_deal_time(spark, scratch):
     before = catalog.contract_deals(spark, pending).first()["deal_at"]
     after = catalog.contract_deals(spark, completed).first()["deal_at"]
     assert before == after == ts("2025-03-01 00:00:00")
+
+
+@pytest.mark.parametrize("name", ["contract_report", "status_as_of", "point_balance_as_of", "daily_status_counts",
+                                  "status_dwell_times", "dealer_deal_gaps", "monthly_dealer_performance"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    import compare
+    from quoteline.plans import reference_sql
+
+    con = compare.duck(sf001)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        problem = compare.diff(getattr(catalog, name)(spark, sf001), con, reference_sql(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert problem is None, problem
