@@ -428,10 +428,14 @@ def _amount_settings(spark: SparkSession) -> None:
 
 RUN_ID_CONF = "quoteline.run.id"
 
+# Layout version of the written tables and stream checkpoints; a new layout
+# starts new folders instead of resuming state written in an older one.
+LAYOUT_VERSION = "layout-2"
+
 
 def _work(spark: SparkSession, job: str, root: str) -> str:
     key = os.path.abspath(root) + "|" + (spark.conf.get(RUN_ID_CONF, "") or "")
-    return work_path(spark, job, hashlib.sha1(key.encode("utf-8")).hexdigest()[:16])
+    return work_path(spark, LAYOUT_VERSION, job, hashlib.sha1(key.encode("utf-8")).hexdigest()[:16])
 
 
 def conform_sources(spark: SparkSession, root: str) -> DataFrame:

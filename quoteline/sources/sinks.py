@@ -117,6 +117,11 @@ class AppendOnlyTable:
         self.log_path = os.path.join(root, "_commits")
         self.data_root = os.path.join(root, "data")
 
+    @staticmethod
+    def tag(batch_id: str) -> str:
+        """Folder tag of a batch; the letter keeps partition discovery from reading it as a number."""
+        return f"b{batch_id}"
+
     def committed_batches(self) -> DataFrame | None:
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
@@ -126,17 +131,19 @@ class AppendOnlyTable:
 
     def is_committed(self, batch_id: str) -> bool:
         done = self.committed_batches()
-        return bool(done is not None and done.where(F.col("batch") == batch_id).limit(1).count())
+        return bool(done is not None and done.where(F.col("batch") == self.tag(batch_id)).limit(1).count())
 
-    def read(self) -> DataFrame | None:
+    def read(self, keep_batch: bool = False) -> DataFrame | None:
+        """Rows of all committed batches; with ``keep_batch`` also their ``batch`` id."""
         done = self.committed_batches()
         if done is None:
             return None
         data = self.spark.read.option("basePath", self.data_root).parquet(self.data_root)
         data = data.withColumn("batch", F.col("batch").cast("string"))
-        return data.join(F.broadcast(done), "batch", "left_semi").drop("batch")
+        rows = data.join(F.broadcast(done), "batch", "left_semi")
+        return rows if keep_batch else rows.drop("batch")
 
     def append(self, df: DataFrame, batch_id: str) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.data_root, f"batch={batch_id}"))
-        row = [(0, dt.datetime.now().replace(microsecond=0), batch_id)]
+        df.write.mode("overwrite").parquet(os.path.join(self.data_root, f"batch={self.tag(batch_id)}"))
+        row = [(0, dt.datetime.now().replace(microsecond=0), self.tag(batch_id))]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)

@@ -1,23 +1,25 @@
 """Shared pieces of the streaming jobs.
 
 Streams read an extract's files as they arrive (the Parquet file source, one
-file per micro-batch by default) and keep a result table current through
-``foreachBatch``. The result table is a ``VersionedTable`` whose version
-number is the micro-batch id: a replayed batch whose version is already
-committed is skipped, and a batch that stopped half-way is recomputed from the
-previous version. Together with the query checkpoint (source offsets and
-operator state) this makes a restart neither lose nor repeat rows.
+file per micro-batch by default) and keep a result current through
+``foreachBatch``. Each micro-batch appends only the rows it changed to an
+append-only changelog (``AppendOnlyTable``), one folder per batch id, so a
+batch costs its own size, never the size of the result. The current result is
+the newest changelog row per key, one grouped aggregate at read time. A
+replayed batch id that is already committed is skipped, and a batch that
+stopped half-way is rewritten. Together with the query checkpoint (source
+offsets and operator state) a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteline.sources.schemas import SCHEMAS
-from quoteline.sources.sinks import VersionedTable
+from quoteline.sources.sinks import AppendOnlyTable
 
 
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -34,27 +36,27 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
 
 
-def upsert(previous: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace rows of ``previous`` by ``updates`` on ``keys`` (NULL keys match NULL)."""
-    if previous is None:
-        return updates
-    cond = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(updates[k]) for k in keys])
-    kept = previous.join(updates, cond, "left_anti")
-    return kept.unionByName(updates.select(*previous.columns))
-
-
-def upsert_batches(table: VersionedTable, keys: list[str]):
-    """A ``foreachBatch`` function that upserts each batch's updated rows into ``table``."""
+def append_batches(changelog: AppendOnlyTable):
+    """A ``foreachBatch`` function that appends each batch's rows to ``changelog`` once."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        last = table.latest()
-        if last is not None and last[0] >= batch_id:
-            return
-        table.commit(upsert(table.read(), batch, keys), batch_id, {"batch_id": batch_id})
+        name = f"{batch_id:012d}"
+        if not changelog.is_committed(name):
+            changelog.append(batch, name)
 
     return apply
 
 
+def latest_per_key(changelog: AppendOnlyTable, keys: list[str]) -> DataFrame | None:
+    """The newest changelog row of every key (NULL is a key value of its own)."""
+    rows = changelog.read(keep_batch=True)
+    if rows is None:
+        return None
+    values = [c for c in rows.columns if c not in keys and c != "batch"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("row"))
+    return newest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
+
+
 def run_to_end(query_writer, checkpoint: str) -> None:
     """Start a stream that processes everything available, then stops."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -64,7 +66,7 @@ def run_to_end(query_writer, checkpoint: str) -> None:
         raise error
 
 
-def result_or_empty(spark: SparkSession, table: VersionedTable, schema: str) -> DataFrame:
-    out = table.read()
+def result_or_empty(spark: SparkSession, changelog: AppendOnlyTable, keys: list[str], schema: str) -> DataFrame:
+    out = latest_per_key(changelog, keys)
     return out if out is not None else spark.createDataFrame([], schema)
 

@@ -1,9 +1,10 @@
 """Streaming jobs over the status log, the ledger, new consultations and the change feed.
 
 No watermark is set: rows may arrive late by any amount and none may be
-dropped, so de-duplication and aggregation state is kept for all keys (use
-the RocksDB state store at scale). Aggregates are emitted in update mode,
-i.e. only the keys a batch changed, and upserted into the result table.
+dropped, so de-duplication and aggregation state is kept for all keys (the
+RocksDB state store keeps it off the heap). Aggregates are emitted in update
+mode, i.e. only the keys a batch changed, and appended to the job's changelog;
+the change feed is appended as it arrives and merged at read time.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from quoteline.functions.predicates import CANCELLED, COMPLETED, PENDING
 from quoteline.operators.ledger import ACCUMULATE, WITHDRAW
 from quoteline.plans.ingest import merge_changes
-from quoteline.sources.sinks import VersionedTable
-from quoteline.streaming.core import read_stream, result_or_empty, run_to_end, upsert_batches
+from quoteline.sources.sinks import AppendOnlyTable
+from quoteline.streaming.core import append_batches, read_stream, result_or_empty, run_to_end
 
 MILESTONES_SCHEMA = "counsel_id bigint, pending_at timestamp_ntz, completed_at timestamp_ntz, cancelled_at timestamp_ntz, log_rows bigint"
 BALANCES_SCHEMA = "user_id bigint, point_balance bigint, points_used bigint, points_earned bigint"
@@ -25,7 +26,7 @@ CHANNEL_SCHEMA = "day date, channel_path string, consultations bigint"
 
 
 def stream_status_milestones(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
-    table = VersionedTable(spark, os.path.join(work, "table"))
+    table = AppendOnlyTable(spark, os.path.join(work, "changelog"))
     log = read_stream(spark, source, "counsel_status_log", files_per_batch).dropDuplicates(["log_id"])
     status = F.col("new_counsel_status")
     milestones = log.groupBy("counsel_id").agg(
@@ -34,13 +35,13 @@ def stream_status_milestones(spark: SparkSession, source: str, work: str, files_
         F.max(F.when(status == CANCELLED, F.col("created_at"))).alias("cancelled_at"),
         F.count("*").alias("log_rows"),
     )
-    writer = milestones.writeStream.outputMode("update").foreachBatch(upsert_batches(table, ["counsel_id"]))
+    writer = milestones.writeStream.outputMode("update").foreachBatch(append_batches(table))
     run_to_end(writer, os.path.join(work, "checkpoint"))
-    return result_or_empty(spark, table, MILESTONES_SCHEMA)
+    return result_or_empty(spark, table, ["counsel_id"], MILESTONES_SCHEMA)
 
 
 def stream_point_balances(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
-    table = VersionedTable(spark, os.path.join(work, "table"))
+    table = AppendOnlyTable(spark, os.path.join(work, "changelog"))
     ledger = read_stream(spark, source, "ad_point_transactions", files_per_batch).dropDuplicates(["id"])
     kind = F.col("type")
     balances = ledger.where(F.col("status") == "COMPLETED").groupBy("user_id").agg(
@@ -48,32 +49,30 @@ def stream_point_balances(spark: SparkSession, source: str, work: str, files_per
         F.coalesce(F.sum(F.when(kind == WITHDRAW, F.col("amount"))), F.lit(0)).cast("bigint").alias("points_used"),
         F.coalesce(F.sum(F.when(kind == ACCUMULATE, F.col("amount"))), F.lit(0)).cast("bigint").alias("points_earned"),
     )
-    writer = balances.writeStream.outputMode("update").foreachBatch(upsert_batches(table, ["user_id"]))
+    writer = balances.writeStream.outputMode("update").foreachBatch(append_batches(table))
     run_to_end(writer, os.path.join(work, "checkpoint"))
-    return result_or_empty(spark, table, BALANCES_SCHEMA)
+    return result_or_empty(spark, table, ["user_id"], BALANCES_SCHEMA)
 
 
 def stream_daily_channel_counts(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
-    table = VersionedTable(spark, os.path.join(work, "table"))
+    table = AppendOnlyTable(spark, os.path.join(work, "changelog"))
     apps = read_stream(spark, source, "counsel_application", files_per_batch).dropDuplicates(["counsel_id"])
     counts = apps.groupBy(F.to_date("created_at").alias("day"), "channel_path").agg(F.count("*").alias("consultations"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_batches(table, ["day", "channel_path"]))
+    writer = counts.writeStream.outputMode("update").foreachBatch(append_batches(table))
     run_to_end(writer, os.path.join(work, "checkpoint"))
-    return result_or_empty(spark, table, CHANNEL_SCHEMA)
+    return result_or_empty(spark, table, ["day", "channel_path"], CHANNEL_SCHEMA)
 
 
 def stream_change_merge(spark: SparkSession, start: DataFrame, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
-    """Upsert the change feed, batch by batch, into a table that starts as ``start``."""
-    table = VersionedTable(spark, os.path.join(work, "table"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last = table.latest()
-        if last is not None and last[0] >= batch_id:
-            return
-        current = table.read() if last is not None else start
-        table.commit(merge_changes(current, batch), batch_id, {"batch_id": batch_id})
-
+    """Upsert the change feed, as it arrives, into a table that starts as ``start``.
+
+    Each batch of change rows is appended once to the job's changelog; the
+    current table is ``merge_changes`` of the starting table and every
+    committed change, which gives the same result for any split or repetition
+    of the feed.
+    """
+    changelog = AppendOnlyTable(spark, os.path.join(work, "changelog"))
     changes = read_stream(spark, source, "counsel_application_changes", files_per_batch)
-    run_to_end(changes.writeStream.foreachBatch(apply), os.path.join(work, "checkpoint"))
-    out = table.read()
-    return out if out is not None else start
+    run_to_end(changes.writeStream.foreachBatch(append_batches(changelog)), os.path.join(work, "checkpoint"))
+    applied = changelog.read()
+    return start if applied is None else merge_changes(start, applied)
