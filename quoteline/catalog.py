@@ -420,6 +420,20 @@ def _amount_settings(spark: SparkSession) -> None:
     spark.conf.set(DUPLICATE_KEYS_CONF, "true")
 
 
+# Further reports built from the same operators ------------------------------
+
+def verdict_summary_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per deal month and member type: judged vehicle rows by verdict and passed premium."""
+    return R.verdict_summary_monthly(_src(spark, root))
+
+
+def active_dealers_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Dealers with a contract in the 60 days before 2026-01-01, with their count and latest deal."""
+    src = _src(spark, root)
+    contracts = LC.contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events())
+    return A.active_dealers_as_of(contracts, AS_OF)
+
+
 # Loading, writing and streaming jobs --------------------------------------
 # These write below the session's shared checkpoint folder, in a folder
 # derived from the input folder (and the session's ``quoteline.run.id`` when

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteline.functions.predicates import ntz
 from quoteline.functions.times import MICROS_PER_DAY, epoch_micros
 
 WINDOW_DAYS = 60
@@ -96,3 +97,18 @@ def prior_activity(contracts: DataFrame, days: int = WINDOW_DAYS, bucket_seconds
     return contracts.select("counsel_id", "user_id", "deal_at").join(totals, "counsel_id", "left").select(
         "counsel_id", "user_id", "deal_at", F.coalesce("prev_60d_count", F.lit(0)).cast("bigint").alias("prev_60d_count")
     )
+
+
+def active_dealers_as_of(contracts: DataFrame, as_of, days: int = WINDOW_DAYS) -> DataFrame:
+    """Dealers that count as active on ``as_of``: a contract in ``[as_of - days, as_of)``.
+
+    ``contracts`` needs ``user_id`` and ``deal_at``. The period filter is
+    pushed towards the scan and the count is a partial aggregate per dealer.
+    """
+    end = ntz(as_of)
+    start = end - F.expr(f"INTERVAL {int(days)} DAYS")
+    recent = contracts.where(F.col("user_id").isNotNull() & (F.col("deal_at") >= start) & (F.col("deal_at") < end))
+    return recent.groupBy("user_id").agg(
+        F.count("*").alias("contracts"),
+        F.max("deal_at").alias("last_deal_at"),
+    )

@@ -203,3 +203,24 @@ def cancellation_report(src: Sources, start=DEFAULT_START, end=DEFAULT_END) -> D
         "dealer_login_id",
     )
     return rows.orderBy(F.desc("cancelled_at"), F.asc("counsel_id"), F.asc("counsel_vehicle_id")).drop("cancelled_at")
+
+
+def verdict_summary_monthly(src: Sources, start=DEFAULT_START, end=DEFAULT_END, maps: RuleMaps = DEFAULT_MAPS) -> DataFrame:
+    """Per deal month and member type: judged vehicle rows by verdict, and their premium.
+
+    The same rows and rules as the judged contract list, rolled up with one
+    partial aggregate.
+    """
+    judged = judged_rows(src, start, end, maps).select(
+        F.trunc(F.to_date("deal_at"), "month").alias("month"),
+        F.coalesce("member_label", "business_type").alias("member_type"),
+        "overall",
+        "contract_amount",
+    )
+    return judged.groupBy("month", "member_type").agg(
+        F.count("*").alias("vehicles"),
+        F.count_if(F.col("overall") == "PASS").alias("passed"),
+        F.count_if(F.col("overall") == "FAIL").alias("failed"),
+        F.count_if(F.col("overall") == "UNKNOWN").alias("to_check"),
+        F.coalesce(F.sum(F.when(F.col("overall") == "PASS", F.col("contract_amount"))), F.lit(0)).cast("bigint").alias("passed_premium"),
+    )
