@@ -37,14 +37,16 @@ def legacy_dealer_report(src: Sources, ordered: bool = True) -> DataFrame:
         F.min("deal_at").alias("first_deal_at"),
         F.max("deal_at").alias("last_deal_at"),
     )
-    points = point_balances(src.ledger()).select("user_id", "point_balance", "points_used")
-    measures = deals.join(points, "user_id", "full").withColumnRenamed("user_id", "measure_user_id")
+    deals = deals.withColumnRenamed("user_id", "deal_user_id")
+    points = point_balances(src.ledger()).select(F.col("user_id").alias("point_user_id"), "point_balance", "points_used")
     users = src.users().join(staff(src.managers(), "m"), F.col("manager_id") == F.col("m_id"), "left")
     members = users.where(
         (F.col("business_card_status").isNull() | (F.col("business_card_status") != LEGACY_REJECTED))
         & not_test_name("m_name")
     )
-    joined = members.join(measures, F.col("id") == F.col("measure_user_id"), "left")
+    joined = members.join(deals, F.col("id") == F.col("deal_user_id"), "left").join(
+        points, F.col("id") == F.col("point_user_id"), "left"
+    )
     rows = joined.select(
         F.col("id").alias("member_id"),
         F.col("created_at").alias("joined_at"),

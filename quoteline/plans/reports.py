@@ -38,12 +38,16 @@ from quoteline.sources.tables import CONTRACT_COLUMNS, Sources
 DEALER_MEASURES = ("point_balance", "deal_count", "self_family_count", "total_premium", "points_used")
 
 
-def member_measures(src: Sources) -> DataFrame:
-    """Per dealer id: recognised deal measures and ledger measures (outer-joined)."""
+def member_measures(src: Sources) -> tuple[DataFrame, DataFrame]:
+    """Per dealer id: recognised deal measures, and ledger measures.
+
+    They are joined to the members one after the other (not outer-joined to
+    each other first), so both joins reuse the partitioning on the member id.
+    """
     deals = recognized_deals(contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events()), src.vehicles())
-    rollup = dealer_rollup(deals)
-    points = point_balances(src.ledger()).select("user_id", "point_balance", "points_used")
-    return rollup.join(points, "user_id", "full")
+    rollup = dealer_rollup(deals).withColumnRenamed("user_id", "deal_user_id")
+    points = point_balances(src.ledger()).select(F.col("user_id").alias("point_user_id"), "point_balance", "points_used")
+    return rollup, points
 
 
 def eligible_members(src: Sources) -> DataFrame:
@@ -76,9 +80,12 @@ def _member_columns(rows: DataFrame, type_column) -> list:
 
 
 def dealer_rows(src: Sources, type_column) -> DataFrame:
-    members = eligible_members(src)
-    measures = member_measures(src).withColumnRenamed("user_id", "measure_user_id")
-    joined = members.join(measures, F.col("id") == F.col("measure_user_id"), "left")
+    rollup, points = member_measures(src)
+    joined = (
+        eligible_members(src)
+        .join(rollup, F.col("id") == F.col("deal_user_id"), "left")
+        .join(points, F.col("id") == F.col("point_user_id"), "left")
+    )
     return joined.select(*_member_columns(joined, type_column))
 
 
