@@ -37,7 +37,9 @@ from quoteline.plans import legacy as LG2
 from quoteline.plans import quality as QA
 from quoteline.plans import scheduled as SC
 from quoteline.plans import reports as R
+from quoteline.plans.headers import DISPLAY_HEADERS
 from quoteline.session import work_path
+from quoteline.sources.sinks import write_report
 from quoteline.sources.tables import CONTRACT_COLUMNS, read_table, sources
 from quoteline.streaming import jobs as ST
 
@@ -48,6 +50,12 @@ def _src(spark: SparkSession, root: str):
     return sources(spark, root)
 
 
+def _publish(spark: SparkSession, job: str, root: str, report: DataFrame) -> DataFrame:
+    """Write ``report`` as a CSV download with display headers below the shared folder; return it."""
+    write_report(report, os.path.join(_work(spark, "downloads", root), job), fmt="csv", header_names=DISPLAY_HEADERS.get(job))
+    return report
+
+
 # Lifecycle and contracts -------------------------------------------------
 
 def status_milestones(spark: SparkSession, root: str) -> DataFrame:
@@ -92,13 +100,13 @@ def point_balances(spark: SparkSession, root: str) -> DataFrame:
 # Reports ------------------------------------------------------------------
 
 def dealer_report(spark: SparkSession, root: str) -> DataFrame:
-    """Dealer list with deal, premium and point measures."""
-    return R.dealer_report(_src(spark, root))
+    """Dealer list with deal, premium and point measures; also written as a CSV download."""
+    return _publish(spark, "dealer_report", root, R.dealer_report(_src(spark, root)))
 
 
 def contract_report(spark: SparkSession, root: str) -> DataFrame:
-    """Judged contract list over the default period, without filters."""
-    return R.contract_report(_src(spark, root))
+    """Judged contract list over the default period, without filters; also written as a CSV download."""
+    return _publish(spark, "contract_report", root, R.contract_report(_src(spark, root)))
 
 
 def contract_rule_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -107,8 +115,8 @@ def contract_rule_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancellation_report(spark: SparkSession, root: str) -> DataFrame:
-    """Cancellation list over the default period."""
-    return R.cancellation_report(_src(spark, root))
+    """Cancellation list over the default period; also written as a CSV download."""
+    return _publish(spark, "cancellation_report", root, R.cancellation_report(_src(spark, root)))
 
 
 # Data checks ---------------------------------------------------------------
@@ -181,18 +189,18 @@ def associate_values(spark: SparkSession, root: str) -> DataFrame:
 # Downloads, previous generation and differences -------------------------------
 
 def dealer_download(spark: SparkSession, root: str) -> DataFrame:
-    """Dealer list as a download, with member grades."""
-    return DW.dealer_download(_src(spark, root))
+    """Dealer list as a download, with member grades; written as CSV."""
+    return _publish(spark, "dealer_download", root, DW.dealer_download(_src(spark, root)))
 
 
 def contract_download(spark: SparkSession, root: str) -> DataFrame:
-    """Contract download with masked customer data and both managers."""
-    return DW.contract_download(_src(spark, root))
+    """Contract download with masked customer data and both managers; written as CSV."""
+    return _publish(spark, "contract_download", root, DW.contract_download(_src(spark, root)))
 
 
 def cancellation_download(spark: SparkSession, root: str) -> DataFrame:
-    """Cancellation download with masked customer data and grades."""
-    return DW.cancellation_download(_src(spark, root))
+    """Cancellation download with masked customer data and grades; written as CSV."""
+    return _publish(spark, "cancellation_download", root, DW.cancellation_download(_src(spark, root)))
 
 
 def manager_mismatches(spark: SparkSession, root: str) -> DataFrame:
@@ -333,9 +341,11 @@ def insurer_quote_win_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def estimate_insurer_amounts(spark: SparkSession, root: str) -> DataFrame:
-    """One row per estimate and insurer with an integer amount."""
+    """One row per estimate and insurer with an integer amount; invalid texts are quarantined."""
     _amount_settings(spark)
-    return Q.estimate_insurer_amounts(_src(spark, root).estimates())
+    estimates = _src(spark, root).estimates()
+    Q.invalid_estimates(estimates).write.mode("overwrite").parquet(_work(spark, "estimate_quarantine", root))
+    return Q.estimate_insurer_amounts(estimates)
 
 
 def top_dealers_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
