@@ -142,7 +142,9 @@ def dealer_cohort_activity(users: DataFrame, contracts: DataFrame) -> DataFrame:
     active = members.where(F.col("cohort").isNotNull()).join(deal_months, "user_id", "inner").withColumn(
         "offset", (F.months_between("month", "cohort")).cast("int")
     )
-    counts = active.groupBy("cohort", "offset").agg(F.count_distinct("user_id").alias("active"))
+    # Each member has one cohort and each (member, month) appears once, so a
+    # plain count is the number of distinct members.
+    counts = active.groupBy("cohort", "offset").agg(F.count("*").alias("active"))
     return counts.join(sizes, "cohort", "left").select(
         "cohort", F.col("offset").cast("int").alias("offset"), "cohort_size", "active"
     )
