@@ -102,6 +102,10 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", header_names: d
         writer.parquet(path)
 
 
+# Suffix of snapshot batches in an append-only changelog.
+SNAPSHOT_SUFFIX = "s"
+
+
 class AppendOnlyTable:
     """An insert-only table below ``root``: one folder per committed batch.
 
@@ -133,16 +137,30 @@ class AppendOnlyTable:
         done = self.committed_batches()
         return bool(done is not None and done.where(F.col("batch") == self.tag(batch_id)).limit(1).count())
 
-    def read(self, keep_batch: bool = False) -> DataFrame | None:
-        """Rows of all committed batches; with ``keep_batch`` also their ``batch`` id."""
+    def read(self, keep_batch: bool = False, from_tag: str | None = None) -> DataFrame | None:
+        """Rows of all committed batches (from ``from_tag`` on); with ``keep_batch`` also their ``batch`` tag."""
         done = self.committed_batches()
         if done is None:
             return None
+        if from_tag is not None:
+            done = done.where(F.col("batch") >= from_tag)
         data = self.spark.read.option("basePath", self.data_root).parquet(self.data_root)
         data = data.withColumn("batch", F.col("batch").cast("string"))
         rows = data.join(F.broadcast(done), "batch", "left_semi")
         return rows if keep_batch else rows.drop("batch")
 
+    def latest_snapshot(self) -> str | None:
+        """Tag of the newest committed snapshot batch (see ``snapshot_id``), or None."""
+        done = self.committed_batches()
+        if done is None:
+            return None
+        return done.where(F.col("batch").endswith(SNAPSHOT_SUFFIX)).agg(F.max("batch")).first()[0]
+
+    @staticmethod
+    def snapshot_id(batch_id: str) -> str:
+        """Id of a snapshot covering batches up to ``batch_id``: its tag sorts right after that batch's."""
+        return f"{batch_id}{SNAPSHOT_SUFFIX}"
+
     def append(self, df: DataFrame, batch_id: str) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.data_root, f"batch={self.tag(batch_id)}"))
         row = [(0, dt.datetime.now().replace(microsecond=0), self.tag(batch_id))]

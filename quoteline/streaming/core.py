@@ -36,20 +36,32 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
 
 
-def append_batches(changelog: AppendOnlyTable):
-    """A ``foreachBatch`` function that appends each batch's rows to ``changelog`` once."""
+def append_batches(changelog: AppendOnlyTable, compact=None, compact_every: int = 50):
+    """A ``foreachBatch`` function that appends each batch's rows to ``changelog`` once.
+
+    With ``compact`` (a function of the changelog returning the current rows)
+    every ``compact_every``-th batch also writes a snapshot of the current
+    rows, so later reads start from the snapshot instead of the first batch.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         name = f"{batch_id:012d}"
         if not changelog.is_committed(name):
             changelog.append(batch, name)
+        snapshot = changelog.snapshot_id(name)
+        if compact is not None and (batch_id + 1) % compact_every == 0 and not changelog.is_committed(snapshot):
+            changelog.append(compact(changelog), snapshot)
 
     return apply
 
 
 def latest_per_key(changelog: AppendOnlyTable, keys: list[str]) -> DataFrame | None:
-    """The newest changelog row of every key (NULL is a key value of its own)."""
-    rows = changelog.read(keep_batch=True)
+    """The newest changelog row of every key (NULL is a key value of its own).
+
+    Reading starts at the newest snapshot, which already holds the newest row
+    of every key up to its batch.
+    """
+    rows = changelog.read(keep_batch=True, from_tag=changelog.latest_snapshot())
     if rows is None:
         return None
     values = [c for c in rows.columns if c not in keys and c != "batch"]
@@ -57,6 +69,11 @@ def latest_per_key(changelog: AppendOnlyTable, keys: list[str]) -> DataFrame | N
     return newest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
 
 
+def compact_latest(keys: list[str]):
+    """A compaction function for changelogs read as the newest row per key."""
+    return lambda changelog: latest_per_key(changelog, keys)
+
+
 def run_to_end(query_writer, checkpoint: str) -> None:
     """Start a stream that processes everything available, then stops."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

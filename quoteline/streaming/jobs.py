@@ -18,14 +18,15 @@ from quoteline.functions.predicates import CANCELLED, COMPLETED, PENDING
 from quoteline.operators.ledger import ACCUMULATE, WITHDRAW
 from quoteline.plans.ingest import merge_changes
 from quoteline.sources.sinks import AppendOnlyTable
-from quoteline.streaming.core import append_batches, read_stream, result_or_empty, run_to_end
+from quoteline.streaming.core import append_batches, compact_latest, read_stream, result_or_empty, run_to_end
 
 MILESTONES_SCHEMA = "counsel_id bigint, pending_at timestamp_ntz, completed_at timestamp_ntz, cancelled_at timestamp_ntz, log_rows bigint"
 BALANCES_SCHEMA = "user_id bigint, point_balance bigint, points_used bigint, points_earned bigint"
 CHANNEL_SCHEMA = "day date, channel_path string, consultations bigint"
 
 
-def stream_status_milestones(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_status_milestones(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
+                             compact_every: int = 50) -> DataFrame:
     table = AppendOnlyTable(spark, os.path.join(work, "changelog"))
     log = read_stream(spark, source, "counsel_status_log", files_per_batch).dropDuplicates(["log_id"])
     status = F.col("new_counsel_status")
@@ -35,12 +36,13 @@ def stream_status_milestones(spark: SparkSession, source: str, work: str, files_
         F.max(F.when(status == CANCELLED, F.col("created_at"))).alias("cancelled_at"),
         F.count("*").alias("log_rows"),
     )
-    writer = milestones.writeStream.outputMode("update").foreachBatch(append_batches(table))
+    writer = milestones.writeStream.outputMode("update").foreachBatch(append_batches(table, compact_latest(["counsel_id"]), compact_every))
     run_to_end(writer, os.path.join(work, "checkpoint"))
     return result_or_empty(spark, table, ["counsel_id"], MILESTONES_SCHEMA)
 
 
-def stream_point_balances(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_point_balances(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
+                          compact_every: int = 50) -> DataFrame:
     table = AppendOnlyTable(spark, os.path.join(work, "changelog"))
     ledger = read_stream(spark, source, "ad_point_transactions", files_per_batch).dropDuplicates(["id"])
     kind = F.col("type")
@@ -49,30 +51,45 @@ def stream_point_balances(spark: SparkSession, source: str, work: str, files_per
         F.coalesce(F.sum(F.when(kind == WITHDRAW, F.col("amount"))), F.lit(0)).cast("bigint").alias("points_used"),
         F.coalesce(F.sum(F.when(kind == ACCUMULATE, F.col("amount"))), F.lit(0)).cast("bigint").alias("points_earned"),
     )
-    writer = balances.writeStream.outputMode("update").foreachBatch(append_batches(table))
+    writer = balances.writeStream.outputMode("update").foreachBatch(append_batches(table, compact_latest(["user_id"]), compact_every))
     run_to_end(writer, os.path.join(work, "checkpoint"))
     return result_or_empty(spark, table, ["user_id"], BALANCES_SCHEMA)
 
 
-def stream_daily_channel_counts(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_daily_channel_counts(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
+                                compact_every: int = 50) -> DataFrame:
     table = AppendOnlyTable(spark, os.path.join(work, "changelog"))
     apps = read_stream(spark, source, "counsel_application", files_per_batch).dropDuplicates(["counsel_id"])
     counts = apps.groupBy(F.to_date("created_at").alias("day"), "channel_path").agg(F.count("*").alias("consultations"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(append_batches(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(append_batches(table, compact_latest(["day", "channel_path"]), compact_every))
     run_to_end(writer, os.path.join(work, "checkpoint"))
     return result_or_empty(spark, table, ["day", "channel_path"], CHANNEL_SCHEMA)
 
 
-def stream_change_merge(spark: SparkSession, start: DataFrame, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def merged_table(changelog: AppendOnlyTable, start: DataFrame) -> DataFrame:
+    """The consultation table: the newest snapshot (or ``start``) with every later change merged in."""
+    snapshot = changelog.latest_snapshot()
+    rows = changelog.read(keep_batch=True, from_tag=snapshot)
+    if rows is None:
+        return start
+    if snapshot is None:
+        return merge_changes(start, rows.drop("batch"))
+    base = rows.where(F.col("batch") == snapshot).drop("batch")
+    return merge_changes(base, rows.where(F.col("batch") > snapshot).drop("batch"))
+
+
+def stream_change_merge(spark: SparkSession, start: DataFrame, source: str, work: str, files_per_batch: int = 1,
+                        compact_every: int = 50) -> DataFrame:
     """Upsert the change feed, as it arrives, into a table that starts as ``start``.
 
     Each batch of change rows is appended once to the job's changelog; the
-    current table is ``merge_changes`` of the starting table and every
-    committed change, which gives the same result for any split or repetition
-    of the feed.
+    current table is ``merge_changes`` of the newest snapshot (at first the
+    starting table) and every later change, which gives the same result for
+    any split or repetition of the feed. Every ``compact_every``-th batch
+    writes a snapshot of the merged table.
     """
     changelog = AppendOnlyTable(spark, os.path.join(work, "changelog"))
     changes = read_stream(spark, source, "counsel_application_changes", files_per_batch)
-    run_to_end(changes.writeStream.foreachBatch(append_batches(changelog)), os.path.join(work, "checkpoint"))
-    applied = changelog.read()
-    return start if applied is None else merge_changes(start, applied)
+    sink = append_batches(changelog, lambda cl: merged_table(cl, start), compact_every)
+    run_to_end(changes.writeStream.foreachBatch(sink), os.path.join(work, "checkpoint"))
+    return merged_table(changelog, start)

@@ -76,16 +76,17 @@ def test_history_append_replays_and_splits(spark, sf001, scratch):
     ("stream_status_milestones", "counsel_status_log", "status_milestones", "counsel_id"),
     ("stream_point_balances", "ad_point_transactions", "point_balances", "user_id"),
 ])
-def test_stream_equals_batch_after_restart(spark, sf001, scratch, job, name, batch_sql, key):
+@pytest.mark.parametrize("compact_every", [50, 3])
+def test_stream_equals_batch_after_restart(spark, sf001, scratch, job, name, batch_sql, key, compact_every):
     parts = 4
     split = split_into_files(read_table(spark, sf001, name), scratch, name, parts)
     files = [os.path.join(split, f"part={i:03d}") for i in range(parts)]
     work = os.path.join(scratch, "work")
     fn = getattr(ST, job)
     # First run sees half the files; the restart sees all of them.
-    fn(spark, flat_folder(spark, os.path.join(scratch, "a"), name, files[:2]), work)
+    fn(spark, flat_folder(spark, os.path.join(scratch, "a"), name, files[:2]), work, compact_every=compact_every)
     source = flat_folder(spark, os.path.join(scratch, "a"), name, files[2:])
-    result = fn(spark, source, work)
+    result = fn(spark, source, work, compact_every=compact_every)
     assert result.groupBy(key).count().where("count > 1").count() == 0
     con = compare.duck(sf001)
     problem = compare.diff(result, con, reference_sql(batch_sql))
@@ -104,15 +105,17 @@ def test_stream_daily_channel_counts_match_batch(spark, sf001, scratch):
     assert sorted_rows(result) == sorted_rows(expected)
 
 
-def test_stream_change_merge_equals_batch_merge(spark, sf001, scratch):
+@pytest.mark.parametrize("compact_every", [50, 2])
+def test_stream_change_merge_equals_batch_merge(spark, sf001, scratch, compact_every):
     changes = read_table(spark, sf001, "counsel_application_changes")
     split = split_into_files(changes, scratch, "counsel_application_changes", 3)
     files = [os.path.join(split, f"part={i:03d}") for i in range(3)]
     work = os.path.join(scratch, "work")
     start = read_table(spark, sf001, "counsel_application")
-    ST.stream_change_merge(spark, start, flat_folder(spark, os.path.join(scratch, "a"), "counsel_application_changes", files[:1]), work)
+    ST.stream_change_merge(spark, start, flat_folder(spark, os.path.join(scratch, "a"), "counsel_application_changes", files[:1]), work,
+                           compact_every=compact_every)
     source = flat_folder(spark, os.path.join(scratch, "a"), "counsel_application_changes", files[1:])
-    streamed = ST.stream_change_merge(spark, start, source, work)
+    streamed = ST.stream_change_merge(spark, start, source, work, compact_every=compact_every)
     batch = IN.merge_changes(start, changes)
     key_time = "counsel_id", F.coalesce("updated_at", "created_at").alias("t")
     assert sorted_rows(streamed.select(*key_time)) == sorted_rows(batch.select(*key_time))
