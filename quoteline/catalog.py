@@ -437,6 +437,13 @@ def verdict_summary_monthly(spark: SparkSession, root: str) -> DataFrame:
     return R.verdict_summary_monthly(_src(spark, root))
 
 
+def renewal_conversion_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per policy-expiry month and channel: expiring completed contracts, renewed ones and the rate."""
+    apps = _src(spark, root).applications(["counsel_id", "counsel_status", "insurance_end_dt", "channel_path",
+                                           "renewal_origin_counsel_id", "is_deleted"])
+    return D.renewal_conversion_monthly(apps)
+
+
 def active_dealers_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Dealers with a contract in the 60 days before 2026-01-01, with their count and latest deal."""
     src = _src(spark, root)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteline.functions.labels import channel_label
 from quoteline.functions.predicates import is_live, is_true, same_insurer
 from quoteline.functions.times import days_between, month_start
 
@@ -187,3 +188,23 @@ def renewal_candidates(applications: DataFrame, vehicles: DataFrame, start, days
         F.coalesce("vehicles", F.lit(0)).cast("bigint").alias("vehicles"),
         F.coalesce("premium", F.lit(0)).cast("bigint").alias("premium"),
     )
+
+
+def renewal_conversion_monthly(applications: DataFrame) -> DataFrame:
+    """Per policy-expiry month and channel: completed contracts expiring, and how many were renewed.
+
+    A contract counts as renewed when some live consultation names it as its
+    renewal origin. The renewals are reduced to distinct origin ids before the
+    join, so a contract renewed several times counts once.
+    """
+    live_apps = applications.where(is_live("is_deleted"))
+    expiring = live_apps.where((F.col("counsel_status") == "JOIN_COMPLETED") & F.col("insurance_end_dt").isNotNull())
+    renewed = live_apps.where(F.col("renewal_origin_counsel_id").isNotNull()).select(
+        F.col("renewal_origin_counsel_id").alias("counsel_id"), F.lit(True).alias("renewed")
+    ).distinct()
+    rows = expiring.join(renewed, "counsel_id", "left").select(
+        F.trunc("insurance_end_dt", "month").alias("month"), channel_label("channel_path").alias("channel"), "renewed"
+    )
+    return rows.groupBy("month", "channel").agg(
+        F.count("*").alias("expiring"), F.count_if(F.coalesce("renewed", F.lit(False))).alias("renewed")
+    ).withColumn("renewal_rate", F.col("renewed") / F.col("expiring"))
