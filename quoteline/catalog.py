@@ -372,9 +372,9 @@ def customer_phone_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def mask_customer_pii(spark: SparkSession, root: str) -> DataFrame:
     """Customers with masked names and phone numbers; the masked table is written below the shared folder."""
-    masked = CU.mask_customer_pii(_src(spark, root).customers())
-    masked.write.mode("overwrite").parquet(_work(spark, "masked_customers", root))
-    return masked
+    path = _work(spark, "masked_customers", root)
+    CU.mask_customer_pii(_src(spark, root).customers()).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def resolve_code_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -490,9 +490,9 @@ def append_status_log(spark: SparkSession, root: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Repeated or NULL keys, unknown codes and orphaned references; the report is written below the shared folder."""
-    report = QA.integrity_report(_src(spark, root))
-    report.write.mode("overwrite").parquet(_work(spark, "integrity_report", root))
-    return report
+    path = _work(spark, "integrity_report", root)
+    QA.integrity_report(_src(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scheduled_report_run(spark: SparkSession, root: str) -> DataFrame:
