@@ -466,11 +466,15 @@ RUN_ID_CONF = "quoteline.run.id"
 LAYOUT_VERSION = "layout-2"
 
 
-def _work(spark: SparkSession, job: str, root: str) -> str:
+def output_folder(spark: SparkSession, job: str, root: str) -> str:
+    """Where the jobs keep the output named ``job`` for the extracts in ``root``."""
     key = os.path.abspath(root) + "|" + (spark.conf.get(RUN_ID_CONF, "") or "")
     return work_path(spark, LAYOUT_VERSION, job, hashlib.sha1(key.encode("utf-8")).hexdigest()[:16])
 
 
+_work = output_folder
+
+
 def conform_sources(spark: SparkSession, root: str) -> DataFrame:
     """Write conformed, de-duplicated copies of the twelve extracts; rows read and written."""
     return IN.conform_sources(spark, root, _work(spark, "conformed", root))

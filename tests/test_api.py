@@ -132,3 +132,13 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert problem is None, problem
+
+
+def test_download_jobs_write_csv_with_display_headers(spark, two_dealers):
+    rows = catalog.contract_download(spark, two_dealers).count()
+    folder = os.path.join(catalog.output_folder(spark, "downloads", two_dealers), "contract_download")
+    written = [row for f in glob.glob(os.path.join(folder, "*.csv")) for row in csv.DictReader(open(f, encoding="utf-8"))]
+    assert len(written) == rows == 2
+    assert {"영업채널", "고객명", "담당자상이", "유치회원유형"} <= set(written[0])
+    # The download holds masked customer data only.
+    assert all(r["고객명"] != "김가나" for r in written)
