@@ -133,4 +133,4 @@ def contamination(docs: DataFrame, tests: DataFrame, window: int = WINDOW, key:
 def drop_contaminated(docs: DataFrame, tests: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that contain a test passage; rows without a key stay."""
     found = stored(contamination(docs, tests, key=key, text=text).where("n_hit > 0").select(F.col(key).alias("_found")).distinct())
-    return docs.join(hinted(found), docs[key] == F.col("_found"), "left_anti")
+    return docs.join(hinted(found), docs[key] == found["_found"], "left_anti")

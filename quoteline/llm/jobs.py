@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from quoteline.llm.decontamination import contamination
 from quoteline.llm.exact_dedup import exact_groups
+from quoteline.llm.language_model import text_scores
+from quoteline.llm.line_dedup import repeated_lines
 from quoteline.llm.near_dedup import near_groups
 from quoteline.llm.packing import pack_documents
+from quoteline.llm.passage_dedup import repeated_passages
+from quoteline.llm.personal_data import KINDS, labelled_texts, personal_data, train
 from quoteline.llm.quality import quality_scores, train_ranking
 
 TOKENIZER = "word_bpe_49k.json"
@@ -66,3 +70,33 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document goes in sequences of 4096 tokens, with a checksum of its ids."""
     return pack_documents(table(spark, folder, "documents"), tokenizer_file()).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of each document under a model of nine of ten folds; the tenth is held out."""
+    found = text_scores(table(spark, folder, "documents"), fold("doc_id", 10) != 0)
+    return found.withColumn("held_out", fold("doc_id", 10) == 0)
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has personal data: pattern matches by kind, and all spans with those the random field adds."""
+    docs = table(spark, folder, "documents")
+    found = personal_data(docs, train(labelled_texts(docs)))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def passages_in_other_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share, and in which document each stays."""
+    return repeated_passages(table(spark, folder, "documents"))
+
+
+def lines_repeated(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that occur more than once, alike, and which of them stays."""
+    return repeated_lines(table(spark, folder, "documents"))

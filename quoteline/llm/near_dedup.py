@@ -8,9 +8,7 @@ distance, one of the 12 chunks has at most one differing value (pigeonhole).
 So each chunk is indexed five times, each time without one of its values, and
 all pairs within the distance share a key.
 
-Pairs that are compared beyond the first round must also be near by a longer
-signature of 4-bit values. Links are confirmed on the full shingle sets, and
-every document is labelled with the smallest id that it is linked to,
+Links are confirmed on the full shingle sets, and every document is labelled with the smallest id that it is linked to,
 directly or through others. Documents with equal sets are one node, by a
 64-bit digest of the set.
 """
@@ -24,62 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteline.llm.minhash import distinct_sets, leave_one_out_keys, long_lists, min_hashes
 from quoteline.llm.similar import similar_components
 from quoteline.llm.stored import hinted, stored
-from quoteline.llm.words import BLANKS, find_words, mixed, text_slices
+from quoteline.llm.words import BLANKS, find_words, text_slices
 
 SHINGLE = 3
 PERCENT = 85
 CHUNKS, WIDTH = 12, 5
-SKETCH, SKETCH_BITS, SKETCH_LIMIT = 128, 4, 42
-
-_FACTORS = np.random.default_rng(11).integers(1, 2**63, SKETCH, dtype=np.uint64) | np.uint64(1)
-_SHIFTS = np.random.default_rng(12).integers(1, 2**63, SKETCH, dtype=np.uint64)
-
-
-def min_hashes(values: np.ndarray, first: np.ndarray, count: int) -> np.ndarray:
-    """``count`` MinHash values for each segment of ``values``; ``first`` has where the segments (none empty) begin."""
-    out = np.empty((len(first), count), np.uint64)
-    for k in range(count):
-        out[:, k] = np.minimum.reduceat((values ^ _SHIFTS[k]) * _FACTORS[k], first)
-    return mixed(out)
-
-
-def distinct_sets(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct values of each row: rows that have any, where each begins, the values, and a digest of each set."""
-    order = np.lexsort((value, row))
-    row, value = row[order], value[order]
-    new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
-    row, value = row[new], value[new]
-    first = np.flatnonzero(np.diff(row, prepend=-1))
-    digest = mixed(np.add.reduceat(mixed(value), first)) if len(first) else value[:0]
-    return row[first], first, value, digest
-
-
-def leave_one_out_keys(signature: np.ndarray, chunks: int, width: int) -> np.ndarray:
-    """For each chunk and each of its places, a key of the chunk's other values."""
-    keys = []
-    for chunk in range(chunks):
-        for out in range(width):
-            key = np.full(len(signature), chunk * width + out + 1, np.uint64)
-            for place in range(width):
-                if place != out:
-                    key = mixed(key * np.uint64(31) + (signature[:, chunk * width + place] & np.uint64(0xFFFF)))
-            keys.append(key)
-    return np.stack(keys, 1)
-
-
-def packed_bits(signature: np.ndarray, bits: int) -> np.ndarray:
-    """The lowest ``bits`` of each value, packed into 64-bit numbers."""
-    per = 64 // bits
-    low = (signature >> np.uint64(20)) & np.uint64(2**bits - 1)
-    return np.stack([sum(low[:, k + j] << np.uint64(bits * j) for j in range(per)) for k in range(0, low.shape[1], per)], 1)
-
-
-def long_lists(table: np.ndarray) -> pa.Array:
-    flat = pa.array(np.ascontiguousarray(table).view(np.int64).ravel())
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]), flat)
 
 
 def _shingle_sets(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -96,11 +46,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.full(len(ids), -1)
             place[rows] = np.arange(len(rows))
             at = pa.array(place, mask=place < 0)
-            signature = min_hashes(values, first, SKETCH)
+            signature = min_hashes(values, first, CHUNKS * WIDTH)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(sizes), pa.array(digests.view(np.int64)).take(at),
-                 long_lists(leave_one_out_keys(signature, CHUNKS, WIDTH)).take(at),
-                 long_lists(packed_bits(signature, SKETCH_BITS)).take(at)], ["id", "n_shingles", "node", "keys", "sketch"])
+                 long_lists(leave_one_out_keys(signature, CHUNKS, WIDTH)).take(at)], ["id", "n_shingles", "node", "keys"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +68,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     the smallest id; a row with a NULL key is linked with nothing.
     """
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    described = stored(plain.mapInArrow(_describe, "id long, n_shingles long, node long, keys array<long>, sketch array<long>"))
+    described = stored(plain.mapInArrow(_describe, "id long, n_shingles long, node long, keys array<long>"))
     known = described.where("id is not null and node is not null")
     nodes = stored(known.groupBy("node").agg(F.min("id").alias("id")))
 
@@ -128,8 +77,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         sets = plain.join(reps, "id", "left_semi").mapInArrow(_full_sets, "node long, set array<long>")
         return sets.dropDuplicates(["node"])
 
-    parts = similar_components(known.select(F.explode("keys").alias("key"), "node"),
-                               known.select("node", "sketch").dropDuplicates(["node"]), SKETCH_LIMIT, sets_of, PERCENT)
+    parts = similar_components(known.select(F.explode("keys").alias("key"), "node"), sets_of, PERCENT)
     linked = stored(nodes.join(parts, "node", "left").select("node", "id", F.coalesce("component", "node").alias("part")))
     smallest = linked.groupBy("part").agg(F.min("id").alias("component_id"))
     labels = linked.join(smallest, "part").select("node", "component_id", F.lit(True).alias("known"))
@@ -141,4 +89,4 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that of the smallest key; rows without a key stay."""
     dropped = stored(near_groups(docs, key, text).where("not kept").select(F.col(key).alias("_dropped")).distinct())
-    return docs.join(hinted(dropped), docs[key] == F.col("_dropped"), "left_anti")
+    return docs.join(hinted(dropped), docs[key] == dropped["_dropped"], "left_anti")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteline.llm.near_dedup import distinct_sets
+from quoteline.llm.minhash import distinct_sets
 from quoteline.llm.words import BLANKS, find_words, separators, text_slices
 
 SAMPLE = 20_000
@@ -113,9 +113,9 @@ def train_ranking(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key:
     """Fit on at most ``sample`` rows of ``labels`` (``key``, ``quality`` 0 or 1), chosen by a hash of the key."""
     chosen = labels.where(F.col("quality").isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias("_id"), F.col("quality").alias("_good")).orderBy(F.xxhash64("_id"), "_id").limit(sample)
-    rows = docs.join(F.broadcast(chosen), docs[key] == F.col("_id")).select(features(docs[text]).alias("x"), "_good").toPandas()
+    rows = docs.join(F.broadcast(chosen), docs[key] == chosen["_id"]).select(features(docs[text]).alias("x"), chosen["_good"].alias("good")).toPandas()
     values = np.array(rows["x"].tolist(), float).reshape(-1, len(FEATURES))
-    return fit_ranking(values, rows["_good"].to_numpy() == 1)
+    return fit_ranking(values, rows["good"].to_numpy() == 1)
 
 
 def quality_scores(docs: DataFrame, ranking: Ranking, text: str = "text", name: str = "score") -> DataFrame:

@@ -16,7 +16,7 @@ Every comparison is made on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteline.llm.components import connected_components
+from quoteline.llm.minhash import long_lists, min_hashes, packed_bits
 from quoteline.llm.stored import hinted, stored
 
 BLOCK = 512
 NODES = 2048
 TASK_ROWS = 20_000
+SKETCH = 128
 
 
 def _overlapping(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -104,15 +106,26 @@ def _near_pairs(limit: int) -> Callable[[pa.Table], pa.Table]:
     return compare
 
 
-def similar_components(members: DataFrame, sketches: DataFrame, limit: int, sets_of: Callable[[DataFrame], DataFrame],
-                       percent: int) -> DataFrame:
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low in range(0, len(batch), 256):
+            part = batch.slice(low, 256)
+            lists = part.column("set")
+            starts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+            signature = min_hashes(lists.flatten().to_numpy().view(np.uint64), starts, SKETCH)
+            yield pa.RecordBatch.from_arrays([part.column("node"), long_lists(packed_bits(signature, 4))], ["node", "sketch"])
+
+
+def similar_components(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(``node``, ``component``) of all nodes that are linked with another one.
 
-    ``members`` has ``key`` and ``node``, ``sketches`` one ``sketch`` for each
-    ``node``: packed 4-bit signature values, of which similar sets differ in
-    at most ``limit``. ``sets_of`` takes a table of nodes and returns ``node``
-    and ``set`` (distinct longs) for these or more.
+    ``members`` has ``key`` and ``node``. ``sets_of`` takes a table of nodes
+    and returns ``node`` and ``set`` (distinct longs, none empty) for these.
+    Sketches of 128 4-bit MinHash values only rule out pairs that are more
+    than 5.5 standard deviations away from the wanted similarity.
     """
+    differ = (1 - percent / 100) * 15 / 16
+    limit = int(SKETCH * differ + 5.5 * (SKETCH * differ * (1 - differ)) ** 0.5)
     busy = members.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     busy = stored(busy.select("key", "hub"))
     crowd = stored(members.join(hinted(busy), "key").distinct())
@@ -127,6 +140,7 @@ def similar_components(members: DataFrame, sketches: DataFrame, limit: int, sets
 
     # Blocks of one key are compared two by two, so a crowded key is many small pieces of work.
     blocks = F.ceil(F.col("size") / BLOCK)
+    sketches = stored(sets.join(rest.select("node").distinct(), "node", "left_semi").mapInArrow(_sketches, "node long, sketch array<long>"))
     rest = rest.join(sketches, "node").withColumn("own", F.pmod(F.xxhash64("node"), blocks))
     rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     rest = rest.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "part", "sketch")

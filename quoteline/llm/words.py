@@ -120,6 +120,14 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         first = end
 
 
+def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes in each range [start, end)."""
+    up, down = _Powers.to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * up[:len(data)], out=sums[1:])
+    return mixed((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> Words:
     """The words of one slice."""
     n = len(data)
@@ -136,8 +144,4 @@ def find_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> Wor
     before[edges] = False
     after[edges - 1] = False
     start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    up, down = _Powers.to(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[low] * up[:n], out=sums[1:])
-    hashes = mixed((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
-    return Words(np.searchsorted(offsets, start, "right") - 1, start, end, hashes)
+    return Words(np.searchsorted(offsets, start, "right") - 1, start, end, range_hashes(low, start, end))
