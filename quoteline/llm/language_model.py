@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from quoteline.llm.stored import stored
 from quoteline.llm.words import _LOWER, BLANKS, Words, find_words, mixed, text_slices
 
-FREQUENT = 1 << 18
+FREQUENT = 1 << 17
 SHARD_EVENTS = 1_000_000
 STRENGTH = 100.0
 STEP = 1 / 12  # of log10, in the 8-bit probabilities
@@ -189,17 +189,20 @@ def _events(frequent: tuple[np.ndarray, np.ndarray], spelling: np.ndarray, total
                 seen = np.bincount(row[many & (count > 0)], minlength=rows)
                 before = (before >> np.uint64(32)).astype(np.uint32)
                 shard = (mixed(np.where(many, mixed(context) ^ before, context)) % np.uint64(shards)).astype(np.int64)
-                order = np.lexsort((before, context, shard))
+                order = np.lexsort((before, context, ~many, shard))
                 bounds = np.searchsorted(shard[order], np.arange(shards + 1))
                 ids, size = batch.column("id").slice(low, rows), np.bincount(row, minlength=rows)
+                number = np.full(n + rows, len(known), np.uint32)
+                number[place] = at
                 for s in range(shards):
                     own = order[bounds[s]:bounds[s + 1]]
                     if s and not len(own):
                         continue
                     texts_, local = (np.arange(rows), row[own]) if not s else np.unique(row[own], return_inverse=True)
                     zero = np.zeros(len(texts_))
-                    packed = [context[own], count[own].astype(np.int64) * many[own] - ~many[own], before[own],
-                              np.clip(np.rint(-chance[own] * 8), 0, 255).astype(np.uint8), local.astype(np.uint32), learn[low + texts_]]
+                    few = local.astype(np.uint16 if len(texts_) <= 65536 else np.uint32)
+                    packed = [number[own[many[own]]], context[own[~many[own]]], before[own],
+                              np.clip(np.rint(-chance[own] * 8), 0, 255).astype(np.uint8), few, learn[low + texts_]]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([s], pa.int32()), *(pa.array([x], t) for x, t in (
                             (ids.take(pa.array(texts_)).to_numpy(zero_copy_only=False), pa.list_(pa.int64())),
@@ -209,42 +212,43 @@ def _events(frequent: tuple[np.ndarray, np.ndarray], spelling: np.ndarray, total
     return spread
 
 
-EVENT_COLUMNS = ["shard", "ids", "size", "seen", "base", "context", "total", "before", "prior", "text", "learn"]
-EVENT_TYPES = ("shard int, ids array<long>, size array<double>, seen array<double>, base array<double>, context binary, total binary, "
+EVENT_COLUMNS = ["shard", "ids", "size", "seen", "base", "common", "rare", "before", "prior", "text", "learn"]
+EVENT_TYPES = ("shard int, ids array<long>, size array<double>, seen array<double>, base array<double>, common binary, rare binary, "
                "before binary, prior binary, text binary, learn binary")
 
 
-def _score(table: pa.Table) -> pa.Table:
-    """Build the shard's trie from the events to learn, look all events up, and add up by text."""
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-
-    lists = {c: table[c].combine_chunks() for c in ("ids", "size", "seen", "base")}
-    sizes = np.diff(np.append(0, np.cumsum([len(x) for x in lists["ids"]])))
-    ids, size, seen, base = (lists[c].flatten().to_numpy() for c in ("ids", "size", "seen", "base"))
-    context, total, before, prior, text, learn = (joined(c, t) for c, t in zip(
-        EVENT_COLUMNS[5:], (np.uint64, np.int64, np.uint32, np.uint8, np.uint32, bool), strict=True))
-    events = [len(x) // 4 for x in table["text"].to_pylist()]
-    text = text + np.repeat(np.cumsum(sizes) - sizes, events)
-    use = learn[text]
-    known, first = np.unique(context, return_index=True)
-    given = total[first]
-
-    def totals(contexts: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        own = given[np.searchsorted(known, contexts)]
-        return np.where(own >= 0, own, counted)
-
-    with tempfile.TemporaryDirectory() as folder:
-        share = BigramTrie(context[use], before[use], totals, folder).share(context, before)
-    # contexts that are not among the commonest words are all here: count them
-    counted = np.bincount(np.searchsorted(known, context), use, len(known))[np.searchsorted(known, context)]
-    rare = total < 0
-    count = np.where(rare, counted, total)
-    weight = prior_weight(count)
-    chance = np.log10(share + weight / (count + weight) * 10 ** (prior / -8.0))
-    n = len(ids)
-    return pa.table({"id": ids, "size": size, "seen": seen + np.bincount(text[rare & (count > 0)], minlength=n),
-                     "base": base + np.bincount(text[rare], np.log10(count[rare] + 0.1), n), "score": np.bincount(text, chance, n)})
+def _scorer(uses: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """Build a shard's trie from its events to learn, look all events up, and add up by text; ``uses``: of the common contexts."""
+    def score(table: pa.Table) -> pa.Table:
+        blobs = {c: table[c].to_pylist() for c in EVENT_COLUMNS[5:]}
+        lists = {c: table[c].combine_chunks() for c in ("ids", "size", "seen", "base")}
+        sizes = np.array([len(x) for x in lists["ids"]])
+        ids, size, seen, base = (lists[c].flatten().to_numpy() for c in ("ids", "size", "seen", "base"))
+        before, prior, learn = (np.frombuffer(b"".join(blobs[c]), t) for c, t in (("before", np.uint32), ("prior", np.uint8), ("learn", bool)))
+        common, others = (np.frombuffer(b"".join(blobs[c]), t) for c, t in (("common", np.uint32), ("rare", np.uint64)))
+        text = np.concatenate([np.frombuffer(x, np.uint16 if n <= 65536 else np.uint32).astype(np.int64) + at for x, n, at in zip(
+            blobs["text"], sizes, np.cumsum(sizes) - sizes, strict=True)])
+        runs = np.array([(len(c) // 4, len(o) // 8) for c, o in zip(blobs["common"], blobs["rare"], strict=True)]).ravel()
+        rare = np.repeat(np.arange(len(runs)) % 2 == 1, runs)
+        context = np.empty(len(rare), np.uint64)
+        context[~rare], context[rare] = common, others
+        use = learn[text]
+
+        def totals(contexts: np.ndarray, counted: np.ndarray) -> np.ndarray:
+            given = contexts < len(uses)  # numbers of common words; all others are hashes
+            return np.where(given, uses[np.where(given, contexts, 0).astype(np.int64)], counted)
+
+        with tempfile.TemporaryDirectory() as folder:
+            share = BigramTrie(context[use], before[use], totals, folder).share(context, before)
+        known, back = np.unique(context, return_inverse=True)
+        count = totals(known, np.bincount(back, use, len(known)))[back]
+        weight = prior_weight(count)
+        chance = np.log10(share + weight / (count + weight) * 10 ** (prior / -8.0))
+        n = len(ids)
+        return pa.table({"id": ids, "size": size, "seen": seen + np.bincount(text[rare & (count > 0)], minlength=n),
+                         "base": base + np.bincount(text[rare], np.log10(count[rare] + 0.1), n), "score": np.bincount(text, chance, n)})
+
+    return score
 
 
 def text_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -261,7 +265,10 @@ def text_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     words = counts.where("word")
     total, kinds, once = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*"), F.count_if(F.col("uses") == 1)).first()
     texts = plain.where("learn").count()
-    top = words.orderBy(F.desc("uses"), "code").limit(FREQUENT).select("code", "uses").toPandas()
+    sizes = words.groupBy("uses").count().orderBy(F.desc("uses")).limit(FREQUENT).toPandas()
+    common = sizes["uses"][sizes["count"].cumsum() <= FREQUENT]  # never more than FREQUENT words
+    least = int(common.min()) if len(common) else 2**62
+    top = words.where(F.col("uses") >= least).select("code", "uses").toPandas()
     code = top["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(code)
     pairs = counts.where("not word").toPandas()
@@ -269,8 +276,9 @@ def text_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     spelling[pairs["code"].to_numpy(np.int64)] += pairs["uses"].to_numpy(float)
     spelling = np.log10(spelling.reshape(256, 256) / spelling.reshape(256, 256).sum(1, keepdims=True)).ravel()
     shards = 1 + (total + texts) // SHARD_EVENTS
-    events = plain.mapInArrow(_events((code[order], top["uses"].to_numpy(np.int64)[order]), spelling, total, once, texts, shards), EVENT_TYPES)
-    parts = events.groupBy("shard").applyInArrow(_score, "id long, size double, seen double, base double, score double")
+    uses = top["uses"].to_numpy(np.int64)[order]
+    events = plain.mapInArrow(_events((code[order], uses), spelling, total, once, texts, shards), EVENT_TYPES)
+    parts = events.groupBy("shard").applyInArrow(_scorer(np.append(uses, texts)), "id long, size double, seen double, base double, score double")
     kinds += texts > 0  # the end is a token too
     train = total + texts
     scale = float(np.log10(train + 0.1 * (kinds + 1)))

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from quoteline.llm.words import mixed
 
-MOST = 128
+MOST = 512
 _FACTORS = np.random.default_rng(11).integers(1, 2**32, MOST, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = np.random.default_rng(12).integers(1, 2**32, MOST, dtype=np.uint32)
 

@@ -8,8 +8,9 @@ similar sets share at least one of them.
 2. On every other key, each node is compared with one hub: as many pairs as
    rows. The confirmed links are contracted to components.
 3. Nodes that share a key but still are in different components are compared
-   by their signatures, in blocks, and the near ones on their sets, so no link
-   between components is lost.
+   by their signatures, in blocks. First each is linked with its nearest one if
+   their sets agree, which joins most groups. Then all near pairs that are left
+   are compared on their sets, so no link between components is lost.
 
 Every comparison is made on the full sets.
 """
@@ -30,7 +31,7 @@ from quoteline.llm.stored import hinted, stored
 BLOCK = 512
 NODES = 2048
 TASK_ROWS = 20_000
-SKETCH = 128
+SKETCH, FIRST_LOOK = 512, 128
 
 
 def _overlapping(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -70,13 +71,30 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     blocks = F.lit(1 + sets.count() // NODES)
     dealt = pairs.withColumn("i", F.pmod(F.xxhash64("a"), blocks)).withColumn("j", F.pmod(F.xxhash64("b"), blocks))
-    needed = dealt.select(F.col("i").alias("p"), F.col("j").alias("q"), F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = dealt.select("i", "j", "a").distinct().union(dealt.select("i", "j", "b").distinct()).toDF("p", "q", "node").distinct()
     return dealt.groupBy("i", "j").cogroup(needed.join(sets, "node").groupBy("p", "q")).applyInArrow(_overlapping(percent), "a long, b long")
 
 
-def _near_pairs(limit: int) -> Callable[[pa.Table], pa.Table]:
-    """Compare the rows of each (key, low, high) block pair by their packed 4-bit signature values."""
-    ones = np.uint64(0x1111111111111111)
+def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many of the 4-bit values in two packed numbers differ."""
+    x = a ^ b
+    x |= x >> np.uint64(1)
+    x |= x >> np.uint64(2)
+    return np.bitwise_count(x & np.uint64(0x1111111111111111))
+
+
+def _most_differing(percent: int, values: int) -> int:
+    """So many of ``values`` differ for sets of this similarity at most, but for five standard deviations."""
+    share = (1 - percent / 100) * 15 / 16
+    return int(values * share + 5 * (values * share * (1 - share)) ** 0.5)
+
+
+def _near_pairs(percent: int, nearest: bool) -> Callable[[pa.Table], pa.Table]:
+    """Compare the rows of each (key, low, high) block pair by their packed 4-bit signature values.
+
+    Returns all near pairs of different parts, or each row's nearest one only.
+    """
+    limit, first_limit, look = _most_differing(percent, SKETCH), _most_differing(percent, FIRST_LOOK), FIRST_LOOK // 16
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending")]).combine_chunks()
@@ -92,12 +110,19 @@ def _near_pairs(limit: int) -> Callable[[pa.Table], pa.Table]:
             if not len(left) or not len(right) or (low[start] == high[start] and len(left) < 2):
                 continue
             apart = np.zeros((len(left), len(right)), np.uint8)
-            for k in range(sketch.shape[1]):
-                x = sketch[left, k][:, None] ^ sketch[right, k][None, :]
-                x |= x >> np.uint64(1)
-                x |= x >> np.uint64(2)
-                apart += np.bitwise_count(x & ones)
-            i, j = np.nonzero((apart <= limit) & (part[left][:, None] != part[right][None, :]))
+            for k in range(look):
+                apart += _differing(sketch[left, k][:, None], sketch[right, k][None, :])
+            apart[part[left][:, None] == part[right][None, :]] = 255
+            if nearest:
+                i, j = np.append(np.arange(len(left)), apart.argmin(0)), np.append(apart.argmin(1), np.arange(len(right)))
+                use = apart[i, j] <= first_limit
+                i, j = i[use], j[use]
+            else:
+                i, j = np.nonzero(apart <= first_limit)
+            total = apart[i, j].astype(np.int64)
+            for k in range(look, sketch.shape[1]):
+                total += _differing(sketch[left[i], k], sketch[right[j], k])
+            i, j = i[total <= limit], j[total <= limit]
             a, b = node[left[i]], node[right[j]]
             found.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist(), strict=True))
         pairs = np.array(list(found), np.int64).reshape(-1, 2)
@@ -121,30 +146,33 @@ def similar_components(members: DataFrame, sets_of: Callable[[DataFrame], DataFr
 
     ``members`` has ``key`` and ``node``. ``sets_of`` takes a table of nodes
     and returns ``node`` and ``set`` (distinct longs, none empty) for these.
-    Sketches of 128 4-bit MinHash values only rule out pairs that are more
-    than 5.5 standard deviations away from the wanted similarity.
+    Sketches of 4-bit MinHash values only rule out pairs that are more than
+    five standard deviations away from the wanted similarity.
     """
-    differ = (1 - percent / 100) * 15 / 16
-    limit = int(SKETCH * differ + 5.5 * (SKETCH * differ * (1 - differ)) ** 0.5)
     busy = members.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     busy = stored(busy.select("key", "hub"))
     crowd = stored(members.join(hinted(busy), "key").distinct())
     sets = stored(sets_of(crowd.select("node").distinct()))
     links = stored(confirmed(crowd.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(),
                              sets, percent))
-    parts = stored(connected_components(links))
+    sketches = stored(sets.mapInArrow(_sketches, "node long, sketch array<long>"))
+    for nearest in (True, False):
+        links = stored(links.union(confirmed(_open_pairs(crowd, connected_components(links), sketches, percent, nearest), sets, percent)))
+    return connected_components(links)
+
+
+def _open_pairs(crowd: DataFrame, parts: DataFrame, sketches: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Near pairs that share a key but still are in different components.
+
+    Blocks of one key are compared two by two, so a crowded key is many small pieces of work.
+    """
     labelled = crowd.where("node != hub").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     still = labelled.groupBy("key").agg(F.min("part").alias("first"), F.max("part").alias("final"), F.count("*").alias("size"))
     rest = stored(labelled.join(still.where("first != final"), "key").select("key", "node", "part", "size"))
     rows = rest.agg(F.sum(F.ceil(F.col("size") / BLOCK))).first()[0] or 0
-
-    # Blocks of one key are compared two by two, so a crowded key is many small pieces of work.
     blocks = F.ceil(F.col("size") / BLOCK)
-    sketches = stored(sets.join(rest.select("node").distinct(), "node", "left_semi").mapInArrow(_sketches, "node long, sketch array<long>"))
     rest = rest.join(sketches, "node").withColumn("own", F.pmod(F.xxhash64("node"), blocks))
     rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     rest = rest.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "part", "sketch")
-    tasks = 1 + rows // TASK_ROWS
-    pairs = rest.withColumn("task", F.pmod(F.xxhash64("key", "low", "high"), F.lit(tasks))).groupBy("task").applyInArrow(
-        _near_pairs(limit), "a long, b long")
-    return connected_components(links.union(confirmed(stored(pairs.distinct()), sets, percent)))
+    dealt = rest.withColumn("task", F.pmod(F.xxhash64("key", "low", "high"), F.lit(1 + rows // TASK_ROWS)))
+    return stored(dealt.groupBy("task").applyInArrow(_near_pairs(percent, nearest), "a long, b long").distinct())

@@ -26,6 +26,6 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def hinted(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+def hinted(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """``df`` (a stored table of narrow rows) with a broadcast hint if it is small; otherwise Spark shuffles it."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
