@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteline.llm.minhash import distinct_sets
 from quoteline.llm.words import BLANKS, find_words, separators, text_slices
@@ -67,7 +68,7 @@ def _runs(sets: tuple) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.diff(np.append(first, len(values)))
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def features(texts: pd.Series) -> pd.Series:
     return pd.Series(list(text_features(pa.array(texts, pa.large_string(), from_pandas=True))))
 
