@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ from quoteline.plans import quality as QA
 from quoteline.plans import scheduled as SC
 from quoteline.plans import reports as R
 from quoteline.plans.headers import DISPLAY_HEADERS
-from quoteline.session import work_path
+from quoteline.session import output_root
 from quoteline.sources.sinks import write_report
 from quoteline.sources.tables import CONTRACT_COLUMNS, read_table, sources
 from quoteline.streaming import jobs as ST
@@ -51,9 +52,13 @@ def _src(spark: SparkSession, root: str):
 
 
 def _publish(spark: SparkSession, job: str, root: str, report: DataFrame) -> DataFrame:
-    """Write ``report`` as a CSV download with display headers below the shared folder; return it."""
-    write_report(report, os.path.join(_work(spark, "downloads", root), job), fmt="csv", header_names=DISPLAY_HEADERS.get(job))
-    return report
+    """Write ``report`` once, with its types and row order, make the CSV download from that, and return what was written."""
+    folder = _work(spark, "downloads", root)
+    typed = os.path.join(folder, f"{job}.parquet")
+    report.withColumn("_place", F.monotonically_increasing_id()).write.mode("overwrite").parquet(typed)
+    written = spark.read.parquet(typed).orderBy("_place").drop("_place")
+    write_report(written, os.path.join(folder, job), fmt="csv", header_names=DISPLAY_HEADERS.get(job))
+    return written
 
 
 # Lifecycle and contracts -------------------------------------------------
@@ -406,7 +411,7 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_customers_by_dealer(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers per dealer."""
-    return AP.approx_distinct_customers_by_dealer(_src(spark, root).applications())
+    return AP.approx_distinct_customers_by_dealer(_src(spark, root).applications(["counsel_id", "user_id", "customer_id", "is_deleted"]))
 
 
 def approx_premium_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -469,7 +474,7 @@ LAYOUT_VERSION = "layout-2"
 def output_folder(spark: SparkSession, job: str, root: str) -> str:
     """Where the jobs keep the output named ``job`` for the extracts in ``root``."""
     key = os.path.abspath(root) + "|" + (spark.conf.get(RUN_ID_CONF, "") or "")
-    return work_path(spark, LAYOUT_VERSION, job, hashlib.sha1(key.encode("utf-8")).hexdigest()[:16])
+    return os.path.join(output_root(spark), "quoteline", LAYOUT_VERSION, job, hashlib.sha1(key.encode("utf-8")).hexdigest()[:16])
 
 
 _work = output_folder
@@ -488,8 +493,7 @@ def incremental_merge(spark: SparkSession, root: str) -> DataFrame:
 def append_status_log(spark: SparkSession, root: str) -> DataFrame:
     """Append the delivered status log to the insert-only history; the history."""
     batch = read_table(spark, root, "counsel_status_log")
-    batch_id = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:16]
-    return IN.append_status_log(spark, batch, _work(spark, "status_log_history", root), batch_id)
+    return IN.append_status_log(spark, batch, _work(spark, "status_log_history", root), uuid.uuid4().hex)
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
@@ -499,9 +503,9 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scheduled_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """Write the three reports for May 2026 (run date 2026-06-01); rows per report."""
-    return SC.scheduled_report_run(spark, _src(spark, root), dt.date(2026, 6, 1), _work(spark, "reports", root))
+def scheduled_report_run(spark: SparkSession, root: str, run_date: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """Write the three reports for the month before ``run_date``; rows per report."""
+    return SC.scheduled_report_run(spark, _src(spark, root), run_date, _work(spark, "reports", root))
 
 
 def stream_status_milestones(spark: SparkSession, root: str) -> DataFrame:

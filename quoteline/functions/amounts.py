@@ -19,7 +19,15 @@ DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parsed(text: str | Column) -> Column:
-    return F.try_parse_json(col_of(text))
+    """The text's one JSON value; NULL for invalid text, also if only what follows the value is wrong.
+
+    The parser stops after the first value, so the text is read as the first
+    of exactly two elements of a list.
+    """
+    c = col_of(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"end"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "string").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_json_object(text: str | Column) -> Column:

@@ -1,10 +1,8 @@
 """Masking of personal data and normalisation of phone numbers.
 
-Masking keeps the first character and replaces every later letter or digit
-(Hangul, Latin, any script) with ``*``. Where that would leave the value
-unchanged (nothing maskable after the first character) only the first
-character is kept, so a masked value never contains an original of two or
-more characters. Results are cut to 40 characters; NULL stays NULL.
+Masking replaces every character with ``*``. A value that is made of stars
+already becomes a single one, so a masked value never contains an original of
+two or more characters. Results are cut to 40 characters; NULL stays NULL.
 """
 
 from __future__ import annotations
@@ -20,11 +18,8 @@ MASK_MAX_LEN = 40
 
 def mask_text(value: str | Column) -> Column:
     c = col_of(value)
-    head = F.substring(c, 1, 1)
-    tail = F.regexp_replace(F.substring(c, 2, 1 << 30), r"[\p{L}\p{N}]", MASK_CHAR)
-    masked = F.concat(head, tail)
-    safe = F.when(masked == c, head).otherwise(masked)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.substring(safe, 1, MASK_MAX_LEN))
+    stars = F.repeat(F.lit(MASK_CHAR), F.least(F.length(c), F.lit(MASK_MAX_LEN)))
+    return F.when(c.rlike(r"^\*+$"), F.lit(MASK_CHAR)).otherwise(stars)
 
 
 def normalize_phone(value: str | Column) -> Column:

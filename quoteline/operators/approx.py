@@ -26,10 +26,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by_dealer(applications: DataFrame) -> DataFrame:
+    """Per dealer; ``applications`` has one row for each consultation."""
     rows = applications.where(is_live("is_deleted") & F.col("user_id").isNotNull())
     return rows.groupBy("user_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_LG_K)).cast("double").alias("approx_customers"),
-        F.count_distinct("counsel_id").alias("consultations"),
+        F.count("counsel_id").alias("consultations"),
     )
 
 

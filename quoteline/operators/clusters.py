@@ -49,7 +49,7 @@ def connected_labels(edges: DataFrame, node: str = "customer_id", via: str = "ph
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
-    labels = connected_labels(phone_edges(customers))
+    labels = connected_labels(phone_edges(customers).checkpoint())
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
     return labels.join(sizes, "label").where(F.col("cluster_size") >= 2).select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size"

@@ -41,7 +41,7 @@ def contract_features(applications: DataFrame, log: DataFrame, vehicles: DataFra
         F.min(F.when(status == "ACCUMULATE_PENDING", F.col("created_at"))).alias("pending_at"),
         F.max(status.isin(*CONTRACT_STATUSES)).alias("reached"),
     ).where("reached")
-    apps = applications.where(is_live("is_deleted")).join(reached, "counsel_id", "inner")
+    apps = applications.where(is_live("is_deleted")).join(reached, "counsel_id", "inner").distinct()
     veh = live_vehicles(vehicles).select("counsel_id", "contract_amount", "exist_insurer_code")
     fleet = apps.select("counsel_id", "join_insurer_code").join(veh, "counsel_id", "inner").groupBy("counsel_id").agg(
         F.count("*").alias("vehicles"),

@@ -85,14 +85,17 @@ CANCELLATION_REPORT = {
     "grade": "유치회원유형",
 }
 
+# The downloads name the channel and the new insurer differently.
+DOWNLOAD = {**CANCELLATION_REPORT, "channel": "유입채널", "new_insurer": "새가입보험사"}
+
 DISPLAY_HEADERS = {
     "dealer_report": DEALER_REPORT,
     "dealer_download": DEALER_REPORT,
     "legacy_dealer_report": DEALER_REPORT,
     "contract_report": CONTRACT_REPORT,
     "cancellation_report": CANCELLATION_REPORT,
-    "contract_download": CANCELLATION_REPORT,
-    "cancellation_download": CANCELLATION_REPORT,
+    "contract_download": DOWNLOAD,
+    "cancellation_download": DOWNLOAD,
     "legacy_contract_report": CANCELLATION_REPORT,
     "legacy_cancellation_report": CANCELLATION_REPORT,
 }

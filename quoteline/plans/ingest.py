@@ -4,9 +4,9 @@
   distinct rows and writes one conformed table per extract, replacing earlier
   output.
 * ``merge_changes`` is the upsert rule: per consultation, the version with the
-  greatest ``coalesce(updated_at, created_at)``; at equal time a change beats
-  the current row, and distinct tied changes are ordered by a hash of the row,
-  so the result is the same for any split or repetition of the feed.
+  greatest ``coalesce(updated_at, created_at)``; at equal time a later source
+  beats an earlier one. Splitting or repeating the feed changes nothing but
+  which of several distinct changes with the same time is taken.
 * ``append_status_log`` appends only log ids not yet in the history.
 
 The merge writes through ``VersionedTable`` and the history through
@@ -73,18 +73,19 @@ def conform_sources(spark: SparkSession, root: str, out: str, tables=EXTRACTS) -
     return spark.createDataFrame(summary, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def merge_changes(current: DataFrame, changes: DataFrame, key: str = "counsel_id",
+def merge_changes(current: DataFrame, *changes: DataFrame, key: str = "counsel_id",
                   time_columns=("updated_at", "created_at")) -> DataFrame:
-    """Upsert ``changes`` into ``current``: one row per ``key``, its latest version.
+    """Upsert each of ``changes`` into ``current``: one row per ``key``, its latest version.
 
-    ``max_by`` over (version time, source, row hash) is a partial aggregate,
-    so the merge is one shuffle on the key and never sorts a key's versions.
+    Versions of the same time go to the last source that has one. ``max_by``
+    over (version time, source, row hash) is a partial aggregate, so the merge
+    is one shuffle on the key.
     """
     cols = current.columns
     row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    both = current.select(*cols, F.lit(0).alias("source")).unionByName(
-        changes.select(*cols, F.lit(1).alias("source"))
-    )
+    both = current.select(*cols, F.lit(0).alias("source"))
+    for number, source in enumerate(changes, 1):
+        both = both.unionByName(source.select(*cols, F.lit(number).alias("source")))
     rank = F.struct(version_time(time_columns).alias("t"), F.col("source"), row_hash.alias("h"))
     best = both.groupBy(key).agg(F.max_by(F.struct(*cols), rank).alias("row"))
     return best.select("row.*")
@@ -95,22 +96,22 @@ def merge_table(name: str, current: DataFrame, changes: DataFrame) -> DataFrame:
     if name in INSERT_ONLY_KEYS:
         return current.unionByName(append_new_log_rows(current, changes, INSERT_ONLY_KEYS[name]))
     key = current.columns[0]
-    return merge_changes(current, changes, key, VERSION_COLUMNS.get(name, ("updated_at", "created_at")))
+    return merge_changes(current, changes, key=key, time_columns=VERSION_COLUMNS.get(name, ("updated_at", "created_at")))
 
 
 def incremental_merge(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Merge the change feed in ``root`` into the consultation table kept at ``target``.
 
-    The first run starts from the consultation extract; later runs start from
-    the last committed version. The high-water mark of merged change times is
-    recorded with each version.
+    Every run merges the consultation extract as it is now, the last committed
+    version and the feed, so consultations that only a later delivery has are
+    taken, too. The high-water mark of merged change times is recorded with
+    each version.
     """
     table = VersionedTable(spark, target)
-    current = table.read()
-    if current is None:
-        current = read_table(spark, root, "counsel_application")
+    extract = read_table(spark, root, "counsel_application")
     changes = read_table(spark, root, "counsel_application_changes")
-    merged = merge_changes(current, changes)
+    committed = table.read()
+    merged = merge_changes(extract, *([] if committed is None else [committed]), changes)
     mark = changes.agg(F.max(version_time())).first()[0]
     return table.commit(merged, table.next_version(), {"high_water_mark": mark})
 

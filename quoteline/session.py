@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+OUTPUT_CONF = "quoteline.output.dir"
 
 # Settings the jobs are tuned for. AQE re-plans joins from runtime sizes
 # (broadcasting a side only when it is measured small), coalesces small
@@ -55,12 +56,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = fallback
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return spark.conf.get(CHECKPOINT_CONF, None) or root
+        spark.sparkContext.setCheckpointDir(root or fallback)
+    return checkpoint_root(spark)
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs keep their results: the folder that ``quoteline.output.dir`` names, else the checkpoint folder."""
+    return spark.conf.get(OUTPUT_CONF, None) or checkpoint_root(spark)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -67,7 +67,7 @@ def stream_daily_channel_counts(spark: SparkSession, source: str, work: str, fil
 
 
 def merged_table(changelog: AppendOnlyTable, start: DataFrame) -> DataFrame:
-    """The consultation table: the newest snapshot (or ``start``) with every later change merged in."""
+    """The consultation table: ``start``, the newest snapshot and every later change, merged."""
     snapshot = changelog.latest_snapshot()
     rows = changelog.read(keep_batch=True, from_tag=snapshot)
     if rows is None:
@@ -75,7 +75,7 @@ def merged_table(changelog: AppendOnlyTable, start: DataFrame) -> DataFrame:
     if snapshot is None:
         return merge_changes(start, rows.drop("batch"))
     base = rows.where(F.col("batch") == snapshot).drop("batch")
-    return merge_changes(base, rows.where(F.col("batch") > snapshot).drop("batch"))
+    return merge_changes(start, base, rows.where(F.col("batch") > snapshot).drop("batch"))
 
 
 def stream_change_merge(spark: SparkSession, start: DataFrame, source: str, work: str, files_per_batch: int = 1,
@@ -83,8 +83,8 @@ def stream_change_merge(spark: SparkSession, start: DataFrame, source: str, work
     """Upsert the change feed, as it arrives, into a table that starts as ``start``.
 
     Each batch of change rows is appended once to the job's changelog; the
-    current table is ``merge_changes`` of the newest snapshot (at first the
-    starting table) and every later change, which gives the same result for
+    current table is ``merge_changes`` of the starting table, the newest
+    snapshot and every later change, which gives the same result for
     any split or repetition of the feed. Every ``compact_every``-th batch
     writes a snapshot of the merged table.
     """

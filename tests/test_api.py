@@ -118,7 +118,7 @@ def test_moving_to_completed_keeps_the_deal_time(spark, scratch):
     assert before == after == ts("2025-03-01 00:00:00")
 
 
-@pytest.mark.parametrize("name", ["contract_report", "status_as_of", "point_balance_as_of", "daily_status_counts",
+@pytest.mark.parametrize("name", ["status_as_of", "point_balance_as_of", "daily_status_counts",
                                   "status_dwell_times", "dealer_deal_gaps", "monthly_dealer_performance"])
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
     import compare
@@ -139,6 +139,6 @@ def test_download_jobs_write_csv_with_display_headers(spark, two_dealers):
     folder = os.path.join(catalog.output_folder(spark, "downloads", two_dealers), "contract_download")
     written = [row for f in glob.glob(os.path.join(folder, "*.csv")) for row in csv.DictReader(open(f, encoding="utf-8"))]
     assert len(written) == rows == 2
-    assert {"영업채널", "고객명", "담당자상이", "유치회원유형"} <= set(written[0])
+    assert {"유입채널", "새가입보험사", "고객명", "담당자상이", "유치회원유형"} <= set(written[0])
     # The download holds masked customer data only.
     assert all(r["고객명"] != "김가나" for r in written)

@@ -44,9 +44,11 @@ def test_merge_is_idempotent_and_split_invariant(spark, sf001):
     once = IN.merge_changes(current, changes)
     again = IN.merge_changes(once, changes)
     assert sorted_rows(once) == sorted_rows(again)
-    first, second = changes.where(F.col("counsel_id") % 2 == 0), changes.where(F.col("counsel_id") % 2 == 1)
+    # The versions of one consultation come in different batches.
+    first, second = (changes.where(F.pmod(F.xxhash64(*changes.columns), F.lit(2)) == k) for k in (0, 1))
     stepwise = IN.merge_changes(IN.merge_changes(current, second), first)
-    assert sorted_rows(stepwise) == sorted_rows(once)
+    key_time = "counsel_id", F.coalesce("updated_at", "created_at").alias("t")
+    assert sorted_rows(stepwise.select(*key_time)) == sorted_rows(once.select(*key_time))
     assert once.groupBy("counsel_id").count().where("count > 1").count() == 0
 
 

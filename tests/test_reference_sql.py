@@ -11,11 +11,7 @@ from quoteline import catalog
 from quoteline.plans import reference_sql, reference_sql_names
 
 # Jobs whose reference SQL fixes the row order as well as the rows.
-ORDERED = {
-    "dealer_report", "dealer_download", "contract_report", "contract_download", "cancellation_report",
-    "cancellation_download", "legacy_dealer_report", "legacy_contract_report", "legacy_cancellation_report",
-    "vehicles_per_contract", "code_lookup", "balance_mismatches",
-}
+ORDERED = {"vehicles_per_contract", "code_lookup", "balance_mismatches"}
 
 
 # Jobs where distinct rows tied on the ordering key may resolve either way; on
