@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -164,6 +165,7 @@ def _events(frequent: tuple[np.ndarray, np.ndarray], spelling: np.ndarray, total
     rest = max(total + once - int(uses.sum()), 1) / max(tokens, 1)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             learn = batch.column("learn").to_numpy(zero_copy_only=False)
             for low, high, data, offsets, words in _tokens(batch):
@@ -194,36 +196,36 @@ def _events(frequent: tuple[np.ndarray, np.ndarray], spelling: np.ndarray, total
                 ids, size = batch.column("id").slice(low, rows), np.bincount(row, minlength=rows)
                 number = np.full(n + rows, len(known), np.uint32)
                 number[place] = at
+                block += 1
                 for s in range(shards):
                     own = order[bounds[s]:bounds[s + 1]]
                     if s and not len(own):
                         continue
                     texts_, local = (np.arange(rows), row[own]) if not s else np.unique(row[own], return_inverse=True)
-                    zero = np.zeros(len(texts_))
                     few = local.astype(np.uint16 if len(texts_) <= 65536 else np.uint32)
                     packed = [number[own[many[own]]], context[own[~many[own]]], before[own],
-                              np.clip(np.rint(-chance[own] * 8), 0, 255).astype(np.uint8), few, learn[low + texts_]]
+                              np.clip(np.rint(-chance[own] * 8), 0, 255).astype(np.uint8), few, learn[low + texts_], texts_.astype(np.uint32)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([s], pa.int32()), *(pa.array([x], t) for x, t in (
-                            (ids.take(pa.array(texts_)).to_numpy(zero_copy_only=False), pa.list_(pa.int64())),
-                            (size if not s else zero, pa.list_(pa.float64())), (seen if not s else zero, pa.list_(pa.float64())),
-                            (base if not s else zero, pa.list_(pa.float64())))),
+                        [pa.array([s], pa.int32()), pa.array([block]), pa.array([ids.to_pylist() if not s else []], pa.list_(pa.int64())),
+                         *(pa.array([x if not s else []], pa.list_(pa.float64())) for x in (size, seen, base)),
                          *(pa.array([x.tobytes()], pa.binary()) for x in packed)], EVENT_COLUMNS)
     return spread
 
 
-EVENT_COLUMNS = ["shard", "ids", "size", "seen", "base", "common", "rare", "before", "prior", "text", "learn"]
-EVENT_TYPES = ("shard int, ids array<long>, size array<double>, seen array<double>, base array<double>, common binary, rare binary, "
-               "before binary, prior binary, text binary, learn binary")
+EVENT_COLUMNS = ["shard", "block", "ids", "size", "seen", "base", "common", "rare", "before", "prior", "text", "learn", "rows"]
+EVENT_TYPES = ("shard int, block long, ids array<long>, size array<double>, seen array<double>, base array<double>, common binary, rare binary, "
+               "before binary, prior binary, text binary, learn binary, rows binary")
+PART_TYPES = "block long, ids array<long>, size array<double>, seen array<double>, base array<double>, rows binary, more binary"
 
 
 def _scorer(uses: np.ndarray) -> Callable[[pa.Table], pa.Table]:
-    """Build a shard's trie from its events to learn, look all events up, and add up by text; ``uses``: of the common contexts."""
+    """Build a shard's trie from its events to learn, look all events up, and add up by text of each block.
+
+    ``uses`` has the counts of the common contexts.
+    """
     def score(table: pa.Table) -> pa.Table:
-        blobs = {c: table[c].to_pylist() for c in EVENT_COLUMNS[5:]}
-        lists = {c: table[c].combine_chunks() for c in ("ids", "size", "seen", "base")}
-        sizes = np.array([len(x) for x in lists["ids"]])
-        ids, size, seen, base = (lists[c].flatten().to_numpy() for c in ("ids", "size", "seen", "base"))
+        blobs = {c: table[c].to_pylist() for c in EVENT_COLUMNS[6:]}
+        sizes = np.array([len(x) // 4 for x in blobs["rows"]])
         before, prior, learn = (np.frombuffer(b"".join(blobs[c]), t) for c, t in (("before", np.uint32), ("prior", np.uint8), ("learn", bool)))
         common, others = (np.frombuffer(b"".join(blobs[c]), t) for c, t in (("common", np.uint32), ("rare", np.uint64)))
         text = np.concatenate([np.frombuffer(x, np.uint16 if n <= 65536 else np.uint32).astype(np.int64) + at for x, n, at in zip(
@@ -244,13 +246,24 @@ def _scorer(uses: np.ndarray) -> Callable[[pa.Table], pa.Table]:
         count = totals(known, np.bincount(back, use, len(known)))[back]
         weight = prior_weight(count)
         chance = np.log10(share + weight / (count + weight) * 10 ** (prior / -8.0))
-        n = len(ids)
-        return pa.table({"id": ids, "size": size, "seen": seen + np.bincount(text[rare & (count > 0)], minlength=n),
-                         "base": base + np.bincount(text[rare], np.log10(count[rare] + 0.1), n), "score": np.bincount(text, chance, n)})
+        sums = np.stack([np.bincount(text[rare & (count > 0)], minlength=len(learn)),
+                         np.bincount(text[rare], np.log10(count[rare] + 0.1), len(learn)), np.bincount(text, chance, len(learn))], 1)
+        more = [part.tobytes() for part in np.split(sums.astype(float), np.cumsum(sizes)[:-1])]
+        return table.select(["block", "ids", "size", "seen", "base", "rows"]).append_column("more", pa.array(more, pa.binary()))
 
     return score
 
 
+def _joined(table: pa.Table) -> pa.Table:
+    """Add up what the shards found for the texts of one block."""
+    parts = table.to_pylist()
+    whole = next(x for x in parts if x["ids"])
+    total = np.stack([whole["seen"], whole["base"], np.zeros(len(whole["ids"]))], 1)
+    for part in parts:
+        total[np.frombuffer(part["rows"], np.uint32)] += np.frombuffer(part["more"]).reshape(-1, 3)
+    return pa.table({"id": pa.array(whole["ids"], pa.int64()), "size": whole["size"], "seen": total[:, 0], "base": total[:, 1], "score": total[:, 2]})
+
+
 def text_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score all texts with a model of those where ``learn`` is true.
 
@@ -278,7 +291,8 @@ def text_scores(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     shards = 1 + (total + texts) // SHARD_EVENTS
     uses = top["uses"].to_numpy(np.int64)[order]
     events = plain.mapInArrow(_events((code[order], uses), spelling, total, once, texts, shards), EVENT_TYPES)
-    parts = events.groupBy("shard").applyInArrow(_scorer(np.append(uses, texts)), "id long, size double, seen double, base double, score double")
+    parts = events.groupBy("shard").applyInArrow(_scorer(np.append(uses, texts)), PART_TYPES)
+    parts = parts.groupBy("block").applyInArrow(_joined, "id long, size double, seen double, base double, score double")
     kinds += texts > 0  # the end is a token too
     train = total + texts
     scale = float(np.log10(train + 0.1 * (kinds + 1)))
