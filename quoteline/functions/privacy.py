@@ -19,7 +19,7 @@ MASK_MAX_LEN = 40
 def mask_text(value: str | Column) -> Column:
     c = col_of(value)
     stars = F.repeat(F.lit(MASK_CHAR), F.least(F.length(c), F.lit(MASK_MAX_LEN)))
-    return F.when(c.rlike(r"^\*+$"), F.lit(MASK_CHAR)).otherwise(stars)
+    return F.when(c.rlike(r"^\*+$"), F.lit(MASK_CHAR)).when(c.isNotNull(), stars)
 
 
 def normalize_phone(value: str | Column) -> Column:
