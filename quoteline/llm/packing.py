@@ -23,15 +23,20 @@ from quoteline.llm.stored import stored
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
+JOINED_WORDS = 500
+BAR = "|"
+CLOSING = ".,;:!?#$&*"
 BUCKET_ROWS = 200_000
 
 
 class WordTokens:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    For tokenizers whose tokens never span white space. Ids of words that were
-    seen lately are kept, so most words are looked up instead of tokenised.
+    For tokenizers that drop white space and split letters from the symbols
+    after them. Ids of words that were seen lately are kept, so most words are
+    looked up instead of tokenised. New words are tokenised many at a time,
+    with BAR between them to tell where each one's ids end.
     """
 
     def __init__(self, model: str):
@@ -39,15 +44,36 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {"": b""}
+        self.bar, = self._ids(BAR)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if BAR not in w]
+        for low in range(0, len(plain), JOINED_WORDS):
+            part = plain[low:low + JOINED_WORDS]
+            ids = self._ids(f" {BAR} ".join([*part, ""]))
+            data, start = ids.tobytes(), 0
+            for word, end in zip(part, (4 * np.flatnonzero(ids == self.bar)).tolist(), strict=True):
+                self.known[word] = data[start:end]
+                start = end + 4
+        for word in set(words).difference(plain):
+            self.known[word] = self._ids(word).tobytes()
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            if len(self.known) > CACHED_WORDS:
-                self.known = {"": b""}
-            new = [w for w in set(words) if w not in self.known]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        new = [w for w in set().union(*split) if w not in self.known]
+        stems = [w.rstrip(CLOSING) for w in new]
+        stems = [stem if stem[-1:].lower().isalnum() else w for w, stem in zip(new, stems, strict=True)]
+        ends = [w[len(stem):] for w, stem in zip(new, stems, strict=True)]
+        self._learn([w for w in {*stems, *ends} if w not in self.known])
+        for word, stem, end in zip(new, stems, ends, strict=True):
+            if end:
+                self.known[word] = self.known[stem] + self.known[end]
+        for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
 
