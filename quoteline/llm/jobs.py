@@ -17,7 +17,7 @@ from quoteline.llm.exact_dedup import exact_groups
 from quoteline.llm.language_model import text_scores
 from quoteline.llm.line_dedup import repeated_lines
 from quoteline.llm.near_dedup import near_groups
-from quoteline.llm.packing import pack_documents
+from quoteline.llm.packing import packed, token_pieces
 from quoteline.llm.passage_dedup import repeated_passages
 from quoteline.llm.personal_data import KINDS, labelled_texts, personal_data, train
 from quoteline.llm.quality import quality_scores, train_ranking
@@ -68,8 +68,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document goes in sequences of 4096 tokens, with a checksum of its ids."""
-    return pack_documents(table(spark, folder, "documents"), tokenizer_file()).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = token_pieces(table(spark, folder, "documents"), tokenizer_file())
+    return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -224,15 +224,18 @@ def placements(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         _placer(plan), "row long, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, model: str, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """All pieces with their place: the columns of ``token_pieces``, ``sequence_id`` and ``offset``."""
-    pieces = stored(token_pieces(docs, model, capacity, key, text).withColumn("row", F.monotonically_increasing_id()))
+def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pieces`` (any columns, and ``length``) with their place: ``sequence_id`` and ``offset``.
+
+    The columns go through a shuffle, so leave out what is not needed.
+    """
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()))
     return pieces.join(placements(pieces.select("row", "length"), capacity), "row").drop("row")
 
 
 def training_sequences(docs: DataFrame, model: str, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each sequence: ``sequence_id``, ``doc_ids``, ``lengths`` and the joined ``ids`` (32-bit little-endian)."""
     part = F.struct("offset", F.col(key).alias("doc"), "length", "ids")
-    rows = pack_documents(docs, model, capacity, key, text).groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    rows = packed(token_pieces(docs, model, capacity, key, text), capacity).groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     return rows.select("sequence_id", F.col("parts.doc").alias("doc_ids"), F.col("parts.length").alias("lengths"),
                        F.aggregate("parts", F.lit(b""), lambda all_, x: F.concat(all_, x["ids"])).alias("ids"))

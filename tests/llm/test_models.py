@@ -13,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 from quoteline.llm.jobs import document_quality, tokenizer_file
 from quoteline.llm.language_model import EliasFano, text_scores
-from quoteline.llm.packing import pack_documents, packing_plan, training_sequences
+from quoteline.llm.packing import WordTokens, packed, packing_plan, token_pieces, training_sequences
 from quoteline.llm.personal_data import all_spans, labelled_texts, pattern_spans, train
 from quoteline.llm.quality import drop_poor
 from quoteline.llm.secret_scan import find_secrets, train_forest
+from tokenizers import Tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -47,12 +48,10 @@ def test_plans_fill_sequences_and_place_every_piece():
 
 
 def test_packed_tokens_give_the_texts_ids(spark, odd):
-    from tokenizers import Tokenizer
-
     model = tokenizer_file()
     texts = [None, "", "Hello  World's\tend", "<|endoftext|> x", "é" * 50, "a b " * 3000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    pieces = sorted((r["doc_id"], r["piece"], bytes(r["ids"])) for r in pack_documents(docs, model).collect())
+    pieces = sorted((r["doc_id"], r["piece"], bytes(r["ids"])) for r in packed(token_pieces(docs, model)).collect())
     tokenizer = Tokenizer.from_str(model)
     for k, t in enumerate(texts):
         ids = np.frombuffer(b"".join(p[2] for p in pieces if p[0] == k), "<u4").tolist()
@@ -62,6 +61,14 @@ def test_packed_tokens_give_the_texts_ids(spark, odd):
     assert all(len(r["ids"]) == 4 * sum(r["lengths"]) <= 4 * 4096 for r in rows)
 
 
+def test_words_are_tokenised_as_in_their_text():
+    model = tokenizer_file()
+    plain, tokens = Tokenizer.from_str(model), WordTokens(model)
+    texts = ["", None, "It's here, isn't it?.. a|b | c", "İ!# İİ& 9$ x²:", "tabs\tand\r\nlines", "<|endoftext|>, #!a", "a, a. a A, é́!"]
+    wanted = [np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(tokens(texts)) == wanted == list(tokens(texts))
+
+
 def test_language_model_base_and_gain(spark):
     draw = random.Random(4)
     pairs = {f"a{k}": f"b{k}" for k in range(50)}
