@@ -74,8 +74,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         reps = hinted(stored(nodes.join(wanted, "node", "left_semi").select("id").distinct()))
-        sets = plain.join(reps, "id", "left_semi").mapInArrow(_full_sets, "node long, set array<long>")
-        return sets.dropDuplicates(["node"])
+        return plain.join(reps, "id", "left_semi").mapInArrow(_full_sets, "node long, set array<long>")
 
     parts = similar_components(known.select(F.explode("keys").alias("key"), "node"), sets_of, PERCENT)
     linked = stored(nodes.join(parts, "node", "left").select("node", "id", F.coalesce("component", "node").alias("part")))

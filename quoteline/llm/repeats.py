@@ -54,20 +54,24 @@ def repeated_units(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], Uni
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(1)):
+            for low, high, data, offsets in text_slices(batch.column(1)):
                 units = find(data, offsets)
                 sizes = np.diff(np.append(units.starts, len(units.values)))
                 _, first, values, _ = distinct_sets(np.repeat(np.arange(len(sizes)), sizes), units.values)
-                yield pa.RecordBatch.from_arrays([pa.array(units.node.view(np.int64)), pa.ListArray.from_arrays(
-                    pa.array(np.append(first, len(values)).astype(np.int32)), pa.array(values.view(np.int64)))], ["node", "set"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(low, high - low).take(pa.array(units.row)), pa.array(units.first.astype(np.int32)),
+                     pa.array(units.node.view(np.int64)), pa.ListArray.from_arrays(
+                         pa.array(np.append(first, len(values)).astype(np.int32)), pa.array(values.view(np.int64)))],
+                    ["id", "first", "node", "set"])
 
     units = stored(plain.mapInArrow(describe, "id long, first int, end int, node long, keys array<long>"))
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        wanted = hinted(stored(wanted))
-        ids = hinted(stored(units.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct()))
-        sets = plain.join(ids, "id", "left_semi").mapInArrow(full_sets, "node long, set array<long>")
-        return sets.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+        places = units.join(hinted(stored(wanted)), "node", "left_semi").groupBy("node").agg(F.min(F.struct("id", "first")).alias("place"))
+        places = hinted(stored(places.select("node", "place.*")))
+        sets = plain.join(hinted(stored(places.select("id").distinct())), "id", "left_semi").mapInArrow(
+            full_sets, "id long, first int, node long, set array<long>")
+        return sets.join(places, ["id", "first", "node"], "left_semi").select("node", "set")
 
     parts = similar_components(units.select(F.explode("keys").alias("key"), "node"), sets_of, percent)
     again = units.groupBy("node").agg(F.count("*").alias("times")).join(parts, "node", "left").where("times > 1 or component is not null")

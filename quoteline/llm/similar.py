@@ -145,7 +145,8 @@ def similar_components(members: DataFrame, sets_of: Callable[[DataFrame], DataFr
     """(``node``, ``component``) of all nodes that are linked with another one.
 
     ``members`` has ``key`` and ``node``. ``sets_of`` takes a table of nodes
-    and returns ``node`` and ``set`` (distinct longs, none empty) for these.
+    and returns ``node`` and ``set`` (distinct longs, none empty) for these,
+    better once each, since the sets are large to shuffle.
     Sketches of 4-bit MinHash values only rule out pairs that are more than
     five standard deviations away from the wanted similarity.
     """
@@ -153,6 +154,8 @@ def similar_components(members: DataFrame, sets_of: Callable[[DataFrame], DataFr
     busy = stored(busy.select("key", "hub"))
     crowd = stored(members.join(hinted(busy), "key").distinct())
     sets = stored(sets_of(crowd.select("node").distinct()))
+    if sets.groupBy("node").count().where("count > 1").limit(1).count():  # rows that repeat a key
+        sets = stored(sets.dropDuplicates(["node"]))
     links = stored(confirmed(crowd.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(),
                              sets, percent))
     sketches = stored(sets.mapInArrow(_sketches, "node long, sketch array<long>"))
