@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,9 +49,11 @@ def test_phrases(tests: DataFrame, window: int = WINDOW, key: str = "item_id", t
 
 def _postings(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = TaskContext.get().partitionId() << 40
         for batch in batches:
             for low, high, data, offsets in text_slices(batch.column(1)):
-                ids = batch.column(0).slice(low, high - low)
+                ids, numbers = batch.column(0).slice(low, high - low), count + np.arange(high - low)
+                count += high - low
                 words = find_words(data, offsets, NOT_ALPHANUMERIC)
                 bounds = words.bounds(high - low)
                 use = np.flatnonzero(wanted[(words.hash & np.uint64(len(wanted) - 1)).astype(np.int64)])
@@ -61,16 +64,17 @@ def _postings(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 first = np.flatnonzero(new)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(use)).astype(np.int32)),
                                                  pa.array((use - bounds[row]).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(row[first])), pa.array(term[first].view(np.int64)), lists,
-                                                  pa.nulls(len(first), pa.int64())], ["doc", "term", "positions", "n_words"])
-                yield pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.list_(pa.int32())),
-                                                  pa.array(np.diff(bounds))], ["doc", "term", "positions", "n_words"])
+                yield pa.RecordBatch.from_arrays([pa.array(numbers[row[first]]), ids.take(pa.array(row[first])), pa.array(term[first].view(np.int64)), lists,
+                                                  pa.nulls(len(first), pa.int64())], ["row", "doc", "term", "positions", "n_words"])
+                yield pa.RecordBatch.from_arrays([pa.array(numbers), ids, pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.list_(pa.int32())),
+                                                  pa.array(np.diff(bounds))], ["row", "doc", "term", "positions", "n_words"])
     return index
 
 
 def positional_index(docs: DataFrame, terms: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Store the postings (``doc``, ``term``, ``positions``) and one row for each document with its ``n_words``.
+    """Store the postings (``row``, ``doc``, ``term``, ``positions``) and one row for each document with its ``n_words``.
 
+    ``row`` numbers the texts, so texts with the same key are never mixed up.
     ``terms`` says which terms matter. They are sent to the tasks as a bit
     filter of fixed size, so a few other terms may be stored as well.
     """
@@ -78,11 +82,11 @@ def positional_index(docs: DataFrame, terms: DataFrame, key: str = "doc_id", tex
     wanted = np.zeros(2**FILTER_BITS, bool)
     wanted[bits.to_numpy(np.int64)] = True
     return stored(docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(
-        _postings(wanted), "doc long, term long, positions array<int>, n_words long"))
+        _postings(wanted), "row long, doc long, term long, positions array<int>, n_words long"))
 
 
 def phrase_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Every exact occurrence: ``phrase``, ``doc``, ``start`` and ``size`` in words.
+    """Every exact occurrence: ``phrase``, ``row``, ``doc``, ``start`` and ``size`` in words.
 
     ``index`` and ``phrases`` (``phrase``, ``terms``, no phrase twice) are stored tables.
     """
@@ -94,14 +98,14 @@ def phrase_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
         "found", F.count("*").over(Window.partitionBy("phrase")))
     ranked = stored(ranked.where("found = size").drop("found", "uses"))  # a term without postings rules its phrase out
     first = hinted(stored(ranked.where("rank = 1").drop("rank")))
-    starts = index.join(first, "term").select("phrase", "size", "doc", "offset", F.explode("positions").alias("at"))
-    starts = starts.select("phrase", "size", "doc", (F.col("at") - F.col("offset")).alias("start")).where("start >= 0")
+    starts = index.where("doc is not null").join(first, "term").select("phrase", "size", "row", "doc", "offset", F.explode("positions").alias("at"))
+    starts = starts.select("phrase", "size", "row", "doc", (F.col("at") - F.col("offset")).alias("start")).where("start >= 0")
     for low, high in ((2, 2), (3, 10**6)):
         starts = stored(starts)
         terms = ranked.where(F.col("rank").between(low, high)).select("phrase", "term", "offset")
         asked = stored(starts.join(hinted(stored(terms)), "phrase").withColumn("at", (F.col("start") + F.col("offset")).cast("int")))
-        met = index.join(hinted(asked), ["doc", "term"]).where("array_contains(positions, at)")
-        met = met.groupBy("phrase", "size", "doc", "start").agg(F.count("*").alias("met"))
+        met = index.drop("doc").join(hinted(asked), ["row", "term"]).where("array_contains(positions, at)")
+        met = met.groupBy("phrase", "size", "row", "doc", "start").agg(F.count("*").alias("met"))
         starts = met.where(F.col("met") == F.least("size", F.lit(high)) - (low - 1)).drop("met").union(starts.where(F.col("size") < low))
     return stored(starts)
 

@@ -109,6 +109,14 @@ def test_contamination(spark):
     assert {r["doc_id"] for r in drop_contaminated(docs, items.where("item_id < 3")).collect()} == {3, 4, 8, 9, 10, 11, 12}
 
 
+def test_contamination_of_repeated_rows(spark):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(1, f"so {passage} it is")] * 2 + [(2, passage), (2, "one two"), (3, "one two three four five"), (3, "a b c d e six seven eight nine ten")]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, passage)], "item_id long, text string")
+    found = sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in contamination(docs, items).collect())
+    assert found == [(1, 13, 10, ["7"])] * 2 + [(2, 2, 10, ["7"]), (2, 10, 10, ["7"]), (3, 5, 0, []), (3, 10, 0, [])]
+
+
 def test_passages_shared_by_documents_are_found_and_others_left(spark):
     draw = random.Random(5)
 
