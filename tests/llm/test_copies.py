@@ -8,11 +8,12 @@ import re
 from itertools import combinations
 
 import pytest
+from corpus_pipeline import near_copies
 from quoteline.llm.components import connected_components
 from quoteline.llm.decontamination import contamination, drop_contaminated
 from quoteline.llm.exact_dedup import drop_copies, exact_groups
 from quoteline.llm.line_dedup import drop_repeated_lines, repeated_lines
-from quoteline.llm.near_dedup import drop_near_copies, near_groups
+from quoteline.llm.near_dedup import chunks_for, drop_near_copies, near_groups
 from quoteline.llm.passage_dedup import repeated_passages
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -78,6 +79,19 @@ def test_near_groups(docs, rows):
     assert drop_near_copies(docs).count() == len(set(label.values()))
 
 
+def test_training_texts_keep_no_copy_with_a_sixth_added(spark):
+    draw = random.Random(12)
+    names = [f"n{k}" for k in range(5000)]
+    texts = []
+    for _ in range(20):  # 496 of 596 shingles are shared: 83%
+        source = " ".join(draw.sample(names, 500))
+        texts += [source, f"{source} {' '.join(draw.sample(names, 100))}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in near_copies(spark, docs, "").collect()) == list(range(0, 40, 2))
+    assert drop_near_copies(docs).count() == 40
+    assert chunks_for(85) == (12, 5)
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 102), (102, 101), (5, 5), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
