@@ -1,6 +1,7 @@
 """Lines that repeat, as a whole or nearly, across and within documents.
 
-A line is the set of its 8-character shingles (over UTF-8 bytes). Ten MinHash
+A line is the set of its 8-character shingles (over UTF-8 bytes); a line that
+is too short for them is alike only to its exact copies. Ten MinHash
 bands of three values find 99.9% of the pairs with a similarity of 0.8, which
 are confirmed by exact Jaccard similarity. Union-find over the confirmed links
 leaves one line of each component.
@@ -18,11 +19,11 @@ from quoteline.llm.words import mixed, range_hashes
 SHINGLE = 8
 PERCENT = 80
 BANDS, ROWS = 10, 3
-LEAST_CHARACTERS = 10
+LEAST_SHINGLED = 10
 
 
 def lines(data: np.ndarray, offsets: np.ndarray) -> Units:
-    """All lines of LEAST_CHARACTERS bytes or more; ``first`` is the line's number in its text."""
+    """All lines but empty ones, with shingles from LEAST_SHINGLED bytes on; ``first`` is the line's number in its text."""
     inner = offsets[1:-1]
     cuts = np.flatnonzero(data == 10)
     first = np.append(offsets[:1], np.append(cuts + 1, inner))
@@ -31,11 +32,12 @@ def lines(data: np.ndarray, offsets: np.ndarray) -> Units:
     end = np.append(first[1:], len(data))
     row = np.searchsorted(offsets, first, "right") - 1
     size = end - first - (data[np.maximum(end, 1) - 1] == 10 if len(data) else 0)
-    use = (size >= LEAST_CHARACTERS) & (row < len(offsets) - 1)
+    empty = (size <= 0) | ((size == 1) & (np.append(data, 0)[first] == 13))  # 13: the rest of a Windows line break
+    use = ~empty & (row < len(offsets) - 1)
     first, size, row = first[use], size[use], row[use]
     breaks = np.append(0, np.cumsum(data == 10))
     number = breaks[first] - breaks[offsets[row]]
-    count = size - SHINGLE + 1
+    count = np.where(size >= LEAST_SHINGLED, size - SHINGLE + 1, 0)
     starts = np.append(0, np.cumsum(count))[:-1]
     at = np.repeat(first - starts, count) + np.arange(count.sum())
     return Units(row, number, number + 1, mixed(range_hashes(data, first, first + size)), starts, range_hashes(data, at, at + SHINGLE))
@@ -44,8 +46,8 @@ def lines(data: np.ndarray, offsets: np.ndarray) -> Units:
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every line that is repeated: ``key``, ``line`` (its number, from 0), ``kept``, and the kept one's ``keep_id`` and ``keep_line``.
 
-    The line of the smallest key, then number, is kept. Lines shorter than
-    LEAST_CHARACTERS are never touched.
+    The line of the smallest key, then number, is kept. Empty lines are
+    never touched.
     """
     units = repeated_units(docs, lines, BANDS, ROWS, PERCENT, key, text)
     groups = units.groupBy("part").agg(F.min(F.struct("id", "first")).alias("stays"))

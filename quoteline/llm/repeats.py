@@ -23,7 +23,10 @@ from quoteline.llm.words import text_slices
 
 @dataclass
 class Units:
-    """Units of some texts: row, first and end position, digest; ``values[starts[k]:starts[k + 1]]`` are the shingles of unit k."""
+    """Units of some texts: row, first and end position, digest; ``values[starts[k]:starts[k + 1]]`` are the shingles of unit k.
+
+    A unit without shingles is alike only to those with its digest.
+    """
 
     row: np.ndarray
     first: np.ndarray
@@ -46,10 +49,12 @@ def repeated_units(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], Uni
         for batch in batches:
             for low, high, data, offsets in text_slices(batch.column(1)):
                 units = find(data, offsets)
-                keys = band_keys(min_hashes(units.values, units.starts, bands * rows), bands, rows)
+                full = np.diff(np.append(units.starts, len(units.values))) > 0
+                keys = band_keys(min_hashes(units.values, units.starts[full], bands * rows), bands, rows)
+                at = pa.array(np.cumsum(full) - 1, mask=~full)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low).take(pa.array(units.row)), pa.array(units.first.astype(np.int32)),
-                     pa.array(units.end.astype(np.int32)), pa.array(units.node.view(np.int64)), long_lists(keys)],
+                     pa.array(units.end.astype(np.int32)), pa.array(units.node.view(np.int64)), long_lists(keys).take(at)],
                     ["id", "first", "end", "node", "keys"])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,10 +62,10 @@ def repeated_units(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], Uni
             for low, high, data, offsets in text_slices(batch.column(1)):
                 units = find(data, offsets)
                 sizes = np.diff(np.append(units.starts, len(units.values)))
-                _, first, values, _ = distinct_sets(np.repeat(np.arange(len(sizes)), sizes), units.values)
+                own, first, values, _ = distinct_sets(np.repeat(np.arange(len(sizes)), sizes), units.values)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low).take(pa.array(units.row)), pa.array(units.first.astype(np.int32)),
-                     pa.array(units.node.view(np.int64)), pa.ListArray.from_arrays(
+                    [batch.column(0).slice(low, high - low).take(pa.array(units.row[own])), pa.array(units.first[own].astype(np.int32)),
+                     pa.array(units.node[own].view(np.int64)), pa.ListArray.from_arrays(
                          pa.array(np.append(first, len(values)).astype(np.int32)), pa.array(values.view(np.int64)))],
                     ["id", "first", "node", "set"])
 

@@ -149,9 +149,16 @@ def test_lines(spark):
     texts = [f"{line}\nfirst text has more to say here", f"second text\n{line}.\n\nshort\nshort", None, "", f"{line}\n{line}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r["doc_id"], r["line"], r["kept"]) for r in repeated_lines(docs).collect()} == {
-        (0, 0, True), (1, 1, False), (4, 0, False), (4, 1, False)}
+        (0, 0, True), (1, 1, False), (1, 3, True), (1, 4, False), (4, 0, False), (4, 1, False)}
     assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == {
-        0: texts[0], 1: "second text\n\nshort\nshort", 2: None, 3: "", 4: ""}
+        0: texts[0], 1: "second text\n\nshort", 2: None, 3: "", 4: ""}
+
+
+def test_short_lines_match_only_as_a_whole(spark):
+    texts = ["早上好\n\nyes", "早上好\nyes!\n\n", "a\nyes\n\r\n\r\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {(r["doc_id"], r["line"], r["kept"], r["keep_id"], r["keep_line"]) for r in repeated_lines(docs).collect()} == {
+        (0, 0, True, 0, 0), (1, 0, False, 0, 0), (0, 2, True, 0, 2), (2, 1, False, 0, 2)}
 
 
 def test_empty_tables(spark, docs):
