@@ -24,24 +24,28 @@ COMMON_WORDS = ("access", "account", "address", "admin", "build", "cache", "clie
 # Words that announce a secret.
 ANNOUNCING = "(?i)pass(word|wd|phrase)?|token|secret|credential|auth|api|key|bearer|private"
 
-VALUE = "[A-Za-z0-9+/_-]{12,}"
+# A whole run of 12 characters or more with a digit and a letter in it.
+VALUE = "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{12,}"
 FEATURES = ("length", "digits", "capitals", "transitions", "distinct", "covered", "separators", "path_like", "announced", "assigned")
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``position`` (word number), ``word``, ``value`` and ``before`` (the two words before it) of every candidate.
+    """Every candidate: ``key``, ``position`` (word number), ``place``, ``word``, ``value`` and ``before`` (the two words before it).
 
-    NULL and empty texts have none.
+    A word can hold several, as in JSON or URLs: ``place`` counts them from 0,
+    and ``word`` reaches only to the neighbouring ones. NULL and empty texts have none.
     """
     words = F.split(F.regexp_replace(docs[text], "[\\t\\n\\x0B\\f\\r]", " "), " ", -1)
     split = docs.where(docs[text].rlike("[0-9]")).select(docs[key].alias("id"), words.alias("words"))
     likely = F.filter(F.transform("words", lambda word, at: F.struct(at.alias("position"), word.alias("word"))),
                       lambda x: (F.length(x["word"]) >= 12) & x["word"].rlike("[0-9]") & x["word"].rlike(VALUE))
     found = split.withColumn("found", F.explode(likely)).select(
-        F.col("id").alias(key), "found.*", F.regexp_extract_all("found.word", F.lit(VALUE), F.lit(0)).alias("values"),
+        F.col("id").alias(key), "found.position", F.regexp_extract_all("found.word", F.lit(VALUE), F.lit(0)).alias("value"), F.split("found.word", VALUE, -1).alias("left"),
         F.concat_ws(" ", F.get("words", F.col("found.position") - 2), F.get("words", F.col("found.position") - 1)).alias("before"))
-    value = F.array_max(F.transform("values", lambda v: F.struct(F.regexp_count(v, F.lit("[0-9]")).alias("n"), v.alias("v"))))["v"]
-    return found.withColumn("value", value).drop("values").where("value rlike '[0-9]' and value rlike '[A-Za-z]'")
+    parts = found.withColumn("right", F.slice("left", 2, F.size("left"))).select(
+        key, "position", "before", F.posexplode(F.arrays_zip("value", "left", "right")).alias("place", "part")).where("part.value is not null")
+    return parts.select(key, "position", "place", F.concat("part.left", "part.value", F.coalesce("part.right", F.lit(""))).alias("word"),
+                        "before", "part.value")
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def train_forest(labelled: DataFrame, trees: int = 20, depth: int = 6) -> Pipeli
 
 
 def find_secrets(docs: DataFrame, forest: PipelineModel, least: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Candidates that the forest takes for secrets: ``key``, ``position``, ``value``, ``before`` and ``chance``."""
+    """Candidates that the forest takes for secrets: ``key``, ``position``, ``place``, ``value``, ``before`` and ``chance``."""
     scored = forest.transform(with_features(candidates(docs, key, text)))
     return scored.withColumn("chance", vector_to_array("probability")[1]).where(F.col("chance") >= least).select(
-        key, "position", "value", "before", "chance")
+        key, "position", "place", "value", "before", "chance")

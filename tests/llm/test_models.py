@@ -16,7 +16,7 @@ from quoteline.llm.language_model import EliasFano, text_scores
 from quoteline.llm.packing import WordTokens, packed, packing_plan, token_pieces, training_sequences
 from quoteline.llm.personal_data import all_spans, labelled_texts, pattern_spans, train
 from quoteline.llm.quality import drop_poor
-from quoteline.llm.secret_scan import find_secrets, train_forest
+from quoteline.llm.secret_scan import candidates, find_secrets, train_forest
 from tokenizers import Tokenizer
 
 
@@ -113,3 +113,13 @@ def test_secrets(spark):
     docs = spark.createDataFrame([(1, 'set token = "9f8e7d6c5b4a39281706f5e4" now'), (2, "open report-data-2024-77 first"), (3, None), (4, "")],
                                  "doc_id long, text string")
     assert [(r["doc_id"], r["value"]) for r in find_secrets(docs, forest).collect()] == [(1, "9f8e7d6c5b4a39281706f5e4")]
+
+
+def test_every_secret_of_a_word_is_a_candidate(spark):
+    # Made-up credentials.
+    word = '{"key":"9f8e7d6c5b4a39281706f5e4","id":123456789012345,"token":"a1b2c3d4e5f6+a7b8","long_name_only":"a1b2c3d4e5f6+a7b8"}'
+    docs = spark.createDataFrame([(1, f"see this {word} now"), (2, "plain words, 2024")], "doc_id long, text string")
+    found = candidates(docs).orderBy("place").collect()
+    assert [(r["doc_id"], r["position"], r["place"], r["value"], r["before"]) for r in found] == [
+        (1, 2, k, v, "see this") for k, v in enumerate(["9f8e7d6c5b4a39281706f5e4", "a1b2c3d4e5f6+a7b8", "a1b2c3d4e5f6+a7b8"])]
+    assert found[0]["word"].startswith('{"key":') and found[2]["word"] == '","long_name_only":"a1b2c3d4e5f6+a7b8"}'
