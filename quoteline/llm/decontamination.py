@@ -4,6 +4,8 @@ The index holds, for each document and term, the positions of the term, for
 all terms that the test set uses. Every test passage is looked up from its
 rarest terms: their positions, less the term's offset in the passage, must
 meet in one start. The remaining terms are then checked only at these starts.
+Passages with words changed, put in or moved are found on the same index, by
+how many of their terms lie near each other.
 
 Words are runs of letters, digits and non-ASCII characters, lower-cased for
 A-Z. Terms are 64-bit hashes of words.
@@ -24,6 +26,7 @@ from quoteline.llm.words import NOT_ALPHANUMERIC, find_words, run_hashes, text_s
 
 WINDOW = 10
 FILTER_BITS = 20
+SPAN, LEAST_TERMS = 15, 8
 
 
 def test_phrases(tests: DataFrame, window: int = WINDOW, key: str = "item_id", text: str = "text") -> DataFrame:
@@ -110,6 +113,29 @@ def phrase_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
     return stored(starts)
 
 
+def proximity_matches(index: DataFrame, phrases: DataFrame, span: int = SPAN, least: int = LEAST_TERMS) -> DataFrame:
+    """Where ``least`` different terms of a phrase (all, if it has fewer) lie within ``span`` words, in any order.
+
+    Returns ``phrase``, ``row``, ``doc``, ``start``, ``end`` and ``met`` (how many terms) of every such stretch that begins with
+    a term of the phrase; stretches can overlap. The tables are those of ``phrase_matches``.
+    """
+    kinds = F.array_distinct("terms")
+    words = phrases.select("phrase", F.size(kinds).alias("kinds"), F.explode(kinds).alias("term")).withColumn("need", F.least("kinds", F.lit(least)))
+    postings = index.where("term is not null and doc is not null").drop("n_words")
+    counts = postings.join(hinted(stored(words.select("term").distinct())), "term", "left_semi").groupBy("term").agg(
+        F.sum(F.size("positions")).alias("uses"))
+    rarity = Window.partitionBy("phrase").orderBy(F.coalesce("uses", F.lit(0)), "term")
+    ranked = stored(words.join(counts, "term", "left").withColumn("rank", F.row_number().over(rarity)))
+    # no more than kinds - need terms may be missing, so one of the rarest kinds - need + 1 is there
+    rare = hinted(stored(ranked.where("rank <= kinds - need + 1").select("phrase", "term")))
+    likely = stored(postings.join(rare, "term").select("phrase", "row").distinct())
+    asked = hinted(stored(likely.join(hinted(stored(ranked.select("phrase", "term", "need"))), "phrase")))
+    places = postings.join(asked, ["row", "term"]).select("phrase", "need", "row", "doc", "term", F.explode("positions").alias("start"))
+    near = Window.partitionBy("phrase", "row").orderBy("start").rangeBetween(0, span - 1)
+    found = places.withColumn("end", F.max("start").over(near) + 1).withColumn("met", F.size(F.collect_set("term").over(near)))
+    return stored(found.where("met >= need").select("phrase", "row", "doc", "start", "end", "met"))
+
+
 def contamination(docs: DataFrame, tests: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text",
                   item: str = "item_id", item_text: str = "text") -> DataFrame:
     """For every document: ``key``, ``n_words``, ``n_hit`` (words inside test phrases) and ``items`` (sorted, as text).

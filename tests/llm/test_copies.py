@@ -9,12 +9,15 @@ from itertools import combinations
 
 import pytest
 from corpus_pipeline import near_copies
+from pyspark.sql import functions as F
 from quoteline.llm.components import connected_components
-from quoteline.llm.decontamination import contamination, drop_contaminated
+from quoteline.llm.decontamination import contamination, drop_contaminated, phrase_matches, positional_index, proximity_matches
+from quoteline.llm.decontamination import test_phrases as find_phrases
 from quoteline.llm.exact_dedup import drop_copies, exact_groups
 from quoteline.llm.line_dedup import drop_repeated_lines, repeated_lines
 from quoteline.llm.near_dedup import chunks_for, drop_near_copies, near_groups
 from quoteline.llm.passage_dedup import repeated_passages
+from quoteline.llm.stored import stored
 
 WORDS = [f"w{k}" for k in range(400)]
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -131,6 +134,20 @@ def test_contamination_of_repeated_rows(spark):
     assert found == [(1, 13, 10, ["7"])] * 2 + [(2, 2, 10, ["7"]), (2, 10, 10, ["7"]), (3, 5, 0, []), (3, 10, 0, [])]
 
 
+def test_changed_test_passages_are_found_by_proximity(spark):
+    passage = [f"p{k}" for k in range(10)]
+    changed, longer = ["new" if k == 4 else w for k, w in enumerate(passage)], [x for w in passage for x in ((w, "and") if w in ("p2", "p6") else (w,))]
+    apart = [x for w in passage for x in (w, "a", "b", "c")]
+    texts = [" ".join(["so", "it", "is", *own, "at", "last"]) for own in (changed, longer, passage[::-1], apart, passage[:7])] + [None, ""]
+    docs, items = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(
+        [(1, " ".join(passage)), (2, "is it")], "item_id long, text string")
+    phrases = stored(find_phrases(items).select("item", "phrase", "terms"))
+    index = positional_index(docs, phrases.select(F.explode("terms").alias("term")))
+    found = proximity_matches(index, phrases).join(phrases, "phrase").groupBy("item", "doc").agg(F.max("met").alias("met"), F.min("start").alias("start"))
+    assert {tuple(r) for r in found.collect()} == {("1", 0, 9, 3), ("1", 1, 10, 3), ("1", 2, 10, 3), *(("2", k, 2, 1) for k in range(5))}
+    assert {r["doc"] for r in phrase_matches(index, phrases).collect()} == set()
+
+
 def test_passages_shared_by_documents_are_found_and_others_left(spark):
     draw = random.Random(5)
 
