@@ -161,6 +161,21 @@ def test_passages_shared_by_documents_are_found_and_others_left(spark):
     assert {r["doc_id"] for r in found if r["kept"]} == {0} and all(r["copy_of"] == 0 for r in found)
 
 
+def test_passages_in_short_lines_and_inside_sentences(spark):
+    draw = random.Random(9)
+    names = [f"n{k}" for k in range(20000)]
+    verse = "\n".join(" ".join(draw.sample(names, draw.randint(1, 4))) for _ in range(30))
+    inside = " ".join(draw.sample(names, 55))
+    texts = [f"{' '.join(draw.sample(names, 20 + 7 * k))}{gap}{part}{gap}{' '.join(draw.sample(names, 30))}"
+             for part, gap in ((verse, "\n"), (inside, " ")) for k in range(4)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    longest = {r["doc_id"]: r for r in sorted(found, key=lambda r: r["n_words"])}  # a few words at the ends can be a passage of their own
+    assert {(k, r["copy_of"], r["kept"]) for k, r in longest.items()} == {(k, k // 4 * 4, k % 4 == 0) for k in range(8)}
+    for k, r in longest.items():
+        start, size = 20 + 7 * (k % 4), len((verse, inside)[k // 4].split())
+        assert start - 4 <= r["first_word"] and r["end_word"] <= start + size + 4 and r["n_words"] > size / 2
+
+
 def test_lines(spark):
     line = "All of this line is said again and again in other places"
     texts = [f"{line}\nfirst text has more to say here", f"second text\n{line}.\n\nshort\nshort", None, "", f"{line}\n{line}"]
