@@ -204,7 +204,7 @@ def _events(frequent: tuple[np.ndarray, np.ndarray], spelling: np.ndarray, total
                     texts_, local = (np.arange(rows), row[own]) if not s else np.unique(row[own], return_inverse=True)
                     few = local.astype(np.uint16 if len(texts_) <= 65536 else np.uint32)
                     packed = [number[own[many[own]]], context[own[~many[own]]], before[own],
-                              np.clip(np.rint(-chance[own] * 8), 0, 255).astype(np.uint8), few, learn[low + texts_], texts_.astype(np.uint32)]
+                              chance[own].astype(np.float32), few, learn[low + texts_], texts_.astype(np.uint32)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([s], pa.int32()), pa.array([block]), pa.array([ids.to_pylist() if not s else []], pa.list_(pa.int64())),
                          *(pa.array([x if not s else []], pa.list_(pa.float64())) for x in (size, seen, base)),
@@ -226,7 +226,7 @@ def _scorer(uses: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     def score(table: pa.Table) -> pa.Table:
         blobs = {c: table[c].to_pylist() for c in EVENT_COLUMNS[6:]}
         sizes = np.array([len(x) // 4 for x in blobs["rows"]])
-        before, prior, learn = (np.frombuffer(b"".join(blobs[c]), t) for c, t in (("before", np.uint32), ("prior", np.uint8), ("learn", bool)))
+        before, prior, learn = (np.frombuffer(b"".join(blobs[c]), t) for c, t in (("before", np.uint32), ("prior", np.float32), ("learn", bool)))
         common, others = (np.frombuffer(b"".join(blobs[c]), t) for c, t in (("common", np.uint32), ("rare", np.uint64)))
         text = np.concatenate([np.frombuffer(x, np.uint16 if n <= 65536 else np.uint32).astype(np.int64) + at for x, n, at in zip(
             blobs["text"], sizes, np.cumsum(sizes) - sizes, strict=True)])
@@ -245,7 +245,8 @@ def _scorer(uses: np.ndarray) -> Callable[[pa.Table], pa.Table]:
         known, back = np.unique(context, return_inverse=True)
         count = totals(known, np.bincount(back, use, len(known)))[back]
         weight = prior_weight(count)
-        chance = np.log10(share + weight / (count + weight) * 10 ** (prior / -8.0))
+        with np.errstate(divide="ignore"):  # in log space, as the prior of a long new token is below the smallest float
+            chance = np.logaddexp(np.log(share), np.log(weight / (count + weight)) + prior * np.log(10)) / np.log(10)
         sums = np.stack([np.bincount(text[rare & (count > 0)], minlength=len(learn)),
                          np.bincount(text[rare], np.log10(count[rare] + 0.1), len(learn)), np.bincount(text, chance, len(learn))], 1)
         more = [part.tobytes() for part in np.split(sums.astype(float), np.cumsum(sizes)[:-1])]

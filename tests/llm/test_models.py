@@ -85,6 +85,14 @@ def test_language_model_base_and_gain(spark):
     assert sum(found[k]["score"] - found[k]["base_score"] for k in range(0, 200, 10)) > 20  # the pairs are learnt
 
 
+def test_long_new_tokens_get_their_full_improbability(spark):
+    texts = ["ab ba"] * 50 + ["z" * 100, "z" * 200, "z" * 800]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    short, middle, long = (r["score"] for r in text_scores(docs, F.col("doc_id") < 50).orderBy("doc_id").collect()[50:])
+    assert middle - short == pytest.approx(100 * math.log10(1 / 256), abs=0.1)  # no pair with z is known: all bytes are as likely
+    assert long - middle == pytest.approx(600 * math.log10(1 / 256), abs=0.1)
+
+
 def test_elias_fano_returns_its_numbers():
     for top in (10, 2**20, 2**63):
         values = np.sort(np.random.default_rng(top % 97).integers(0, top, 1000, dtype=np.uint64))
