@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteline.llm.decontamination import contamination
 from quoteline.llm.exact_dedup import exact_groups
+from quoteline.llm.language_id import fit_languages, languages_of
 from quoteline.llm.language_model import text_scores
 from quoteline.llm.line_dedup import repeated_lines
 from quoteline.llm.near_dedup import near_groups
@@ -21,6 +22,7 @@ from quoteline.llm.packing import packed, token_pieces
 from quoteline.llm.passage_dedup import repeated_passages
 from quoteline.llm.personal_data import KINDS, labelled_texts, personal_data, train
 from quoteline.llm.quality import quality_scores, train_ranking
+from quoteline.llm.whitening import COMPONENTS, fit_whitening, identity_error, usable, whitened
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -100,3 +102,21 @@ def passages_in_other_documents(spark: SparkSession, folder: str) -> DataFrame:
 def lines_repeated(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that occur more than once, alike, and which of them stays."""
     return repeated_lines(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector in up to 32 whitened components, with their share of the variance and a check of the result."""
+    vectors = usable(table(spark, folder, "embeddings"))
+    model = fit_whitening(vectors)
+    found = whitened(vectors, model)
+    shares = F.array(*[F.lit(float(v)) for v in model.explained[:COMPONENTS]]).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), F.expr("try_cast(deviation as long)").alias("deviation"),
+        "whitened", F.get(shares, "place").alias("explained"), F.lit(identity_error(vectors, model)).alias("identity_error"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from four of five folds of the labelled ones; the fifth is held out."""
+    docs = table(spark, folder, "documents")
+    learnt = fit_languages(docs.where(fold("doc_id", 5) != 0))
+    return languages_of(docs, learnt).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
