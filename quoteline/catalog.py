@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +34,7 @@ from quoteline.plans import diffs as DF
 from quoteline.plans import downloads as DW
 from quoteline.plans import ingest as IN
 from quoteline.plans import legacy as LG2
+from quoteline.plans import loading as LD
 from quoteline.plans import quality as QA
 from quoteline.plans import scheduled as SC
 from quoteline.plans import reports as R
@@ -468,7 +468,7 @@ RUN_ID_CONF = "quoteline.run.id"
 
 # Layout version of the written tables and stream checkpoints; a new layout
 # starts new folders instead of resuming state written in an older one.
-LAYOUT_VERSION = "layout-2"
+LAYOUT_VERSION = "layout-3"
 
 
 def output_folder(spark: SparkSession, job: str, root: str) -> str:
@@ -485,15 +485,25 @@ def conform_sources(spark: SparkSession, root: str) -> DataFrame:
     return IN.conform_sources(spark, root, _work(spark, "conformed", root))
 
 
+def incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the extracts as a delivery into the current copies of all source tables; rows and high-water mark of each."""
+    return LD.load_delivery(spark, root, _work(spark, "warehouse", root))
+
+
 def incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the change feed into the consultation table; the merged table."""
-    return IN.incremental_merge(spark, root, _work(spark, "consultations", root))
+    return _loaded(spark, root, "consultations", "counsel_application", "counsel_application_changes")
 
 
 def append_status_log(spark: SparkSession, root: str) -> DataFrame:
     """Append the delivered status log to the insert-only history; the history."""
-    batch = read_table(spark, root, "counsel_status_log")
-    return IN.append_status_log(spark, batch, _work(spark, "status_log_history", root), uuid.uuid4().hex)
+    return _loaded(spark, root, "status_log_history", "counsel_status_log")
+
+
+def _loaded(spark: SparkSession, root: str, job: str, *feeds: str) -> DataFrame:
+    warehouse = _work(spark, job, root)
+    LD.load_table(spark, warehouse, feeds[0], *[read_table(spark, root, feed) for feed in feeds])
+    return LD.current_copy(spark, warehouse, feeds[0])
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:

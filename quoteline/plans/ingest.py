@@ -1,4 +1,4 @@
-"""Loading jobs: conformed extracts, the consultation upsert and the status-log history.
+"""Conformed extracts, and the rules by which changes are merged.
 
 * ``conform_sources`` reads each extract with its declared schema, keeps its
   distinct rows and writes one conformed table per extract, replacing earlier
@@ -7,12 +7,9 @@
   greatest ``coalesce(updated_at, created_at)``; at equal time a later source
   beats an earlier one. Splitting or repeating the feed changes nothing but
   which of several distinct changes with the same time is taken.
-* ``append_status_log`` appends only log ids not yet in the history.
+* ``merge_table`` applies it, or the append of keys not yet held, to any table.
 
-The merge writes through ``VersionedTable`` and the history through
-``AppendOnlyTable``: a stop before the commit leaves the previous state
-current, and running again repeats the same deterministic step, so nothing is
-lost or duplicated.
+``quoteline.plans.loading`` keeps stored copies current by the same rules.
 """
 
 from __future__ import annotations
@@ -24,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteline.sources.schemas import EXTRACTS, SCHEMAS
-from quoteline.sources.sinks import AppendOnlyTable, VersionedTable
 from quoteline.sources.tables import read_table
 
 # Independent table jobs submitted at the same time.
@@ -99,39 +95,9 @@ def merge_table(name: str, current: DataFrame, changes: DataFrame) -> DataFrame:
     return merge_changes(current, changes, key=key, time_columns=VERSION_COLUMNS.get(name, ("updated_at", "created_at")))
 
 
-def incremental_merge(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Merge the change feed in ``root`` into the consultation table kept at ``target``.
-
-    Every run merges the consultation extract as it is now, the last committed
-    version and the feed, so consultations that only a later delivery has are
-    taken, too. The high-water mark of merged change times is recorded with
-    each version.
-    """
-    table = VersionedTable(spark, target)
-    extract = read_table(spark, root, "counsel_application")
-    changes = read_table(spark, root, "counsel_application_changes")
-    committed = table.read()
-    merged = merge_changes(extract, *([] if committed is None else [committed]), changes)
-    mark = changes.agg(F.max(version_time())).first()[0]
-    return table.commit(merged, table.next_version(), {"high_water_mark": mark})
-
-
 def append_new_log_rows(history: DataFrame | None, batch: DataFrame, key: str = "log_id") -> DataFrame:
     """Rows of ``batch`` whose ``key`` is not yet in ``history``, one per key."""
     fresh = batch.dropDuplicates([key])
     if history is not None:
         fresh = fresh.join(history.select(key), key, "left_anti")
     return fresh
-
-
-def append_status_log(spark: SparkSession, batch: DataFrame, target: str, batch_id: str) -> DataFrame:
-    """Append one delivered batch to the history at ``target``; returns the whole history.
-
-    Only log ids not yet committed are written, as a new batch folder. A
-    batch id that is already committed is not applied again, and a batch that
-    stopped before its commit is rewritten from scratch.
-    """
-    table = AppendOnlyTable(spark, target)
-    if not table.is_committed(batch_id):
-        table.append(append_new_log_rows(table.read(), batch), batch_id)
-    return table.read()

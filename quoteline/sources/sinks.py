@@ -1,89 +1,9 @@
-"""Writing tables and reports.
-
-``VersionedTable`` keeps a table as numbered versions below one folder and an
-append-only commit log next to them. A version is first written in full
-(overwriting any partial attempt of the same number), then committed by
-appending one row to the log; readers only see committed versions. So a job
-that stops at any point and is started again either finds its version
-committed or rewrites it, and never exposes half a table. Old versions stay
-readable (nothing is deleted).
-
-Every write goes through the DataFrame writer, so data is written by the
-executors in parallel and never passes through the driver.
-"""
+"""Writing reports for download."""
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import os
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
-        T.StructField("meta", T.StringType()),
-    ]
-)
-
-
-class VersionedTable:
-    """A table stored as committed versions below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.log_path = os.path.join(root, "_commits")
-
-    def data_path(self, version: int) -> str:
-        return os.path.join(self.root, "data", f"v={version:012d}")
-
-    def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
-
-    def latest(self) -> tuple[int, dict] | None:
-        """(version, metadata) of the newest committed version, or None."""
-        log = self.commits()
-        if log is None:
-            return None
-        row = log.agg(F.max_by(F.struct("version", "meta"), "version").alias("last")).first()["last"]
-        if row is None:
-            return None
-        return int(row["version"]), json.loads(row["meta"] or "{}")
-
-    def has_version(self, version: int) -> bool:
-        log = self.commits()
-        return bool(log is not None and log.where(F.col("version") == version).limit(1).count())
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        if version is None:
-            last = self.latest()
-            if last is None:
-                return None
-            version = last[0]
-        return self.spark.read.parquet(self.data_path(version))
-
-    def commit(self, df: DataFrame, version: int, meta: dict | None = None, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as ``version`` and commit it; returns the written table."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.data_path(version))
-        row = [(version, dt.datetime.now().replace(microsecond=0), json.dumps(meta or {}, default=str))]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        return self.spark.read.parquet(self.data_path(version))
-
-    def next_version(self) -> int:
-        last = self.latest()
-        return 0 if last is None else last[0] + 1
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", header_names: dict | None = None) -> None:
@@ -100,68 +20,3 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", header_names: d
         writer.option("header", True).option("escape", '"').csv(path)
     else:
         writer.parquet(path)
-
-
-# Suffix of snapshot batches in an append-only changelog.
-SNAPSHOT_SUFFIX = "s"
-
-
-class AppendOnlyTable:
-    """An insert-only table below ``root``: one folder per committed batch.
-
-    A batch is written under ``data/batch=<id>`` (overwriting a partial
-    attempt), then committed in the log. Reads keep only committed batches, so
-    a stopped batch is invisible until it is written again and committed.
-    Appending costs the size of the batch, not of the table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.log_path = os.path.join(root, "_commits")
-        self.data_root = os.path.join(root, "data")
-
-    @staticmethod
-    def tag(batch_id: str) -> str:
-        """Folder tag of a batch; the letter keeps partition discovery from reading it as a number."""
-        return f"b{batch_id}"
-
-    def committed_batches(self) -> DataFrame | None:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
-        return log.select(F.col("meta").alias("batch")).distinct()
-
-    def is_committed(self, batch_id: str) -> bool:
-        done = self.committed_batches()
-        return bool(done is not None and done.where(F.col("batch") == self.tag(batch_id)).limit(1).count())
-
-    def read(self, keep_batch: bool = False, from_tag: str | None = None) -> DataFrame | None:
-        """Rows of all committed batches (from ``from_tag`` on); with ``keep_batch`` also their ``batch`` tag."""
-        done = self.committed_batches()
-        if done is None:
-            return None
-        if from_tag is not None:
-            done = done.where(F.col("batch") >= from_tag)
-        data = self.spark.read.option("basePath", self.data_root).parquet(self.data_root)
-        data = data.withColumn("batch", F.col("batch").cast("string"))
-        rows = data.join(F.broadcast(done), "batch", "left_semi")
-        return rows if keep_batch else rows.drop("batch")
-
-    def latest_snapshot(self) -> str | None:
-        """Tag of the newest committed snapshot batch (see ``snapshot_id``), or None."""
-        done = self.committed_batches()
-        if done is None:
-            return None
-        return done.where(F.col("batch").endswith(SNAPSHOT_SUFFIX)).agg(F.max("batch")).first()[0]
-
-    @staticmethod
-    def snapshot_id(batch_id: str) -> str:
-        """Id of a snapshot covering batches up to ``batch_id``: its tag sorts right after that batch's."""
-        return f"{batch_id}{SNAPSHOT_SUFFIX}"
-
-    def append(self, df: DataFrame, batch_id: str) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.data_root, f"batch={self.tag(batch_id)}"))
-        row = [(0, dt.datetime.now().replace(microsecond=0), self.tag(batch_id))]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)

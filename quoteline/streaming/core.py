@@ -2,24 +2,23 @@
 
 Streams read an extract's files as they arrive (the Parquet file source, one
 file per micro-batch by default) and keep a result current through
-``foreachBatch``. Each micro-batch appends only the rows it changed to an
-append-only changelog (``AppendOnlyTable``), one folder per batch id, so a
-batch costs its own size, never the size of the result. The current result is
-the newest changelog row per key, one grouped aggregate at read time. A
-replayed batch id that is already committed is skipped, and a batch that
-stopped half-way is rewritten. Together with the query checkpoint (source
-offsets and operator state) a restart neither loses nor repeats rows.
+``foreachBatch``. Each micro-batch writes only the rows it changed, to a folder
+named after the batch, so it costs its own size, never that of the result. The
+current result is the newest row of each key, one grouped aggregate at read
+time. Spark's checkpoint keeps track of finished batches: after a stop it runs
+the unfinished one again, which replaces that batch's folder.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteline.sources.schemas import SCHEMAS
-from quoteline.sources.sinks import AppendOnlyTable
 
 
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -36,42 +35,48 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
 
 
-def append_batches(changelog: AppendOnlyTable, compact=None, compact_every: int = 50):
-    """A ``foreachBatch`` function that appends each batch's rows to ``changelog`` once.
+def write_batches(folder: str, keys: list[str], every: int = 50):
+    """A ``foreachBatch`` function that writes each batch's rows to a folder of its own.
 
-    With ``compact`` (a function of the changelog returning the current rows)
-    every ``compact_every``-th batch also writes a snapshot of the current
-    rows, so later reads start from the snapshot instead of the first batch.
+    A batch that is run again replaces its folder. Every ``every``-th batch
+    holds the newest row of all keys so far, so reads start there.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:012d}"
-        if not changelog.is_committed(name):
-            changelog.append(batch, name)
-        snapshot = changelog.snapshot_id(name)
-        if compact is not None and (batch_id + 1) % compact_every == 0 and not changelog.is_committed(snapshot):
-            changelog.append(compact(changelog), snapshot)
+        rows = batch
+        if (batch_id + 1) % every == 0:
+            earlier = _batches(batch.sparkSession, folder, batch.schema, every, batch_id)
+            rows = _newest(earlier.unionByName(batch.withColumn("batch", F.lit(batch_id))), keys)
+        rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
 
     return apply
 
 
-def latest_per_key(changelog: AppendOnlyTable, keys: list[str]) -> DataFrame | None:
-    """The newest changelog row of every key (NULL is a key value of its own).
-
-    Reading starts at the newest snapshot, which already holds the newest row
-    of every key up to its batch.
-    """
-    rows = changelog.read(keep_batch=True, from_tag=changelog.latest_snapshot())
-    if rows is None:
-        return None
-    values = [c for c in rows.columns if c not in keys and c != "batch"]
+def _batches(spark: SparkSession, folder: str, schema, every: int, before: int | None = None) -> DataFrame:
+    """Rows of the batches (before ``before``), from the last one that is complete and holds all keys."""
+    schema = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
+    try:
+        rows = spark.read.schema(schema).option("basePath", folder).parquet(folder)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], schema)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    # A batch is complete once a later one has begun.
+    last = rows.agg(F.max("batch")).first()[0] or 0
+    return rows.where(F.col("batch") >= last // every * every - 1)
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("row"))
     return newest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
 
 
-def compact_latest(keys: list[str]):
-    """A compaction function for changelogs read as the newest row per key."""
-    return lambda changelog: latest_per_key(changelog, keys)
+def latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: str, every: int = 50) -> DataFrame:
+    """The newest row of every key (NULL is a key value of its own)."""
+    return _newest(_batches(spark, folder, T.StructType.fromDDL(schema), every), keys)
 
 
 def run_to_end(query_writer, checkpoint: str) -> None:
@@ -81,9 +86,3 @@ def run_to_end(query_writer, checkpoint: str) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-def result_or_empty(spark: SparkSession, changelog: AppendOnlyTable, keys: list[str], schema: str) -> DataFrame:
-    out = latest_per_key(changelog, keys)
-    return out if out is not None else spark.createDataFrame([], schema)
-

@@ -3,8 +3,8 @@
 No watermark is set: rows may arrive late by any amount and none may be
 dropped, so de-duplication and aggregation state is kept for all keys (the
 RocksDB state store keeps it off the heap). Aggregates are emitted in update
-mode, i.e. only the keys a batch changed, and appended to the job's changelog;
-the change feed is appended as it arrives and merged at read time.
+mode, i.e. only the keys a batch changed; the change feed is loaded into the
+current copy of its table.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from quoteline.functions.predicates import CANCELLED, COMPLETED, PENDING
 from quoteline.operators.ledger import ACCUMULATE, WITHDRAW
-from quoteline.plans.ingest import merge_changes
-from quoteline.sources.sinks import AppendOnlyTable
-from quoteline.streaming.core import append_batches, compact_latest, read_stream, result_or_empty, run_to_end
+from quoteline.plans.loading import current_copy, load_table
+from quoteline.streaming.core import latest_per_key, read_stream, run_to_end, write_batches
 
 MILESTONES_SCHEMA = "counsel_id bigint, pending_at timestamp_ntz, completed_at timestamp_ntz, cancelled_at timestamp_ntz, log_rows bigint"
 BALANCES_SCHEMA = "user_id bigint, point_balance bigint, points_used bigint, points_earned bigint"
@@ -27,7 +26,7 @@ CHANNEL_SCHEMA = "day date, channel_path string, consultations bigint"
 
 def stream_status_milestones(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
                              compact_every: int = 50) -> DataFrame:
-    table = AppendOnlyTable(spark, os.path.join(work, "changelog"))
+    result = os.path.join(work, "result")
     log = read_stream(spark, source, "counsel_status_log", files_per_batch).dropDuplicates(["log_id"])
     status = F.col("new_counsel_status")
     milestones = log.groupBy("counsel_id").agg(
@@ -36,14 +35,14 @@ def stream_status_milestones(spark: SparkSession, source: str, work: str, files_
         F.max(F.when(status == CANCELLED, F.col("created_at"))).alias("cancelled_at"),
         F.count("*").alias("log_rows"),
     )
-    writer = milestones.writeStream.outputMode("update").foreachBatch(append_batches(table, compact_latest(["counsel_id"]), compact_every))
+    writer = milestones.writeStream.outputMode("update").foreachBatch(write_batches(result, ["counsel_id"], compact_every))
     run_to_end(writer, os.path.join(work, "checkpoint"))
-    return result_or_empty(spark, table, ["counsel_id"], MILESTONES_SCHEMA)
+    return latest_per_key(spark, result, ["counsel_id"], MILESTONES_SCHEMA, compact_every)
 
 
 def stream_point_balances(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
                           compact_every: int = 50) -> DataFrame:
-    table = AppendOnlyTable(spark, os.path.join(work, "changelog"))
+    result = os.path.join(work, "result")
     ledger = read_stream(spark, source, "ad_point_transactions", files_per_batch).dropDuplicates(["id"])
     kind = F.col("type")
     balances = ledger.where(F.col("status") == "COMPLETED").groupBy("user_id").agg(
@@ -51,45 +50,35 @@ def stream_point_balances(spark: SparkSession, source: str, work: str, files_per
         F.coalesce(F.sum(F.when(kind == WITHDRAW, F.col("amount"))), F.lit(0)).cast("bigint").alias("points_used"),
         F.coalesce(F.sum(F.when(kind == ACCUMULATE, F.col("amount"))), F.lit(0)).cast("bigint").alias("points_earned"),
     )
-    writer = balances.writeStream.outputMode("update").foreachBatch(append_batches(table, compact_latest(["user_id"]), compact_every))
+    writer = balances.writeStream.outputMode("update").foreachBatch(write_batches(result, ["user_id"], compact_every))
     run_to_end(writer, os.path.join(work, "checkpoint"))
-    return result_or_empty(spark, table, ["user_id"], BALANCES_SCHEMA)
+    return latest_per_key(spark, result, ["user_id"], BALANCES_SCHEMA, compact_every)
 
 
 def stream_daily_channel_counts(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
                                 compact_every: int = 50) -> DataFrame:
-    table = AppendOnlyTable(spark, os.path.join(work, "changelog"))
+    result = os.path.join(work, "result")
     apps = read_stream(spark, source, "counsel_application", files_per_batch).dropDuplicates(["counsel_id"])
     counts = apps.groupBy(F.to_date("created_at").alias("day"), "channel_path").agg(F.count("*").alias("consultations"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(append_batches(table, compact_latest(["day", "channel_path"]), compact_every))
+    writer = counts.writeStream.outputMode("update").foreachBatch(write_batches(result, ["day", "channel_path"], compact_every))
     run_to_end(writer, os.path.join(work, "checkpoint"))
-    return result_or_empty(spark, table, ["day", "channel_path"], CHANNEL_SCHEMA)
+    return latest_per_key(spark, result, ["day", "channel_path"], CHANNEL_SCHEMA, compact_every)
 
 
-def merged_table(changelog: AppendOnlyTable, start: DataFrame) -> DataFrame:
-    """The consultation table: ``start``, the newest snapshot and every later change, merged."""
-    snapshot = changelog.latest_snapshot()
-    rows = changelog.read(keep_batch=True, from_tag=snapshot)
-    if rows is None:
-        return start
-    if snapshot is None:
-        return merge_changes(start, rows.drop("batch"))
-    base = rows.where(F.col("batch") == snapshot).drop("batch")
-    return merge_changes(start, base, rows.where(F.col("batch") > snapshot).drop("batch"))
-
-
-def stream_change_merge(spark: SparkSession, start: DataFrame, source: str, work: str, files_per_batch: int = 1,
-                        compact_every: int = 50) -> DataFrame:
+def stream_change_merge(spark: SparkSession, start: DataFrame, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
     """Upsert the change feed, as it arrives, into a table that starts as ``start``.
 
-    Each batch of change rows is appended once to the job's changelog; the
-    current table is ``merge_changes`` of the starting table, the newest
-    snapshot and every later change, which gives the same result for
-    any split or repetition of the feed. Every ``compact_every``-th batch
-    writes a snapshot of the merged table.
+    Each batch of changes is loaded into the current copy like any delivery, so
+    it writes only the key ranges that it touches, and any split or repetition of
+    the feed gives the same table. Rows that ``start`` has gained are taken on
+    each run.
     """
-    changelog = AppendOnlyTable(spark, os.path.join(work, "changelog"))
+    copy = os.path.join(work, "copy")
+    load_table(spark, copy, "counsel_application", start)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        load_table(batch.sparkSession, copy, "counsel_application", batch.limit(0), batch)
+
     changes = read_stream(spark, source, "counsel_application_changes", files_per_batch)
-    sink = append_batches(changelog, lambda cl: merged_table(cl, start), compact_every)
-    run_to_end(changes.writeStream.foreachBatch(sink), os.path.join(work, "checkpoint"))
-    return merged_table(changelog, start)
+    run_to_end(changes.writeStream.foreachBatch(apply), os.path.join(work, "checkpoint"))
+    return current_copy(spark, copy, "counsel_application")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
 from builders import consultation, customer, dealer, log_row, staff, ts, vehicle, write_extracts
 from quoteline import catalog
 from quoteline.operators.quotes import invalid_estimates
@@ -27,14 +26,13 @@ def test_a_folder_delivered_again_with_more_rows_loses_none(spark, scratch):
     assert merged == {1: "CONSULTING", 2: "CLOSED", 3: "CONSULTING", 4: "CONSULTING", 5: "CONSULTING", 6: "CONSULTING"}
 
 
-@pytest.mark.parametrize("compact_every", [1, 50])
-def test_the_change_stream_takes_new_rows_of_its_starting_table(spark, scratch, compact_every):
+def test_the_change_stream_takes_new_rows_of_its_starting_table(spark, scratch):
     changes = [consultation(2, "CLOSED", updated_at=ts("2025-01-03 00:00:00"))]
     apps = [consultation(k, "CONSULTING") for k in (1, 2, 3)]
     write_extracts(spark, scratch, counsel_application=apps, counsel_application_changes=changes)
     start, work = read_table(spark, scratch, "counsel_application"), os.path.join(scratch, "work")
-    ST.stream_change_merge(spark, start.where("counsel_id < 3"), scratch, work, compact_every=compact_every)
-    merged = ST.stream_change_merge(spark, start, scratch, work, compact_every=compact_every)
+    ST.stream_change_merge(spark, start.where("counsel_id < 3"), scratch, work)
+    merged = ST.stream_change_merge(spark, start, scratch, work)
     assert {r["counsel_id"]: r["counsel_status"] for r in merged.collect()} == {1: "CONSULTING", 2: "CLOSED", 3: "CONSULTING"}
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteline import catalog
 from quoteline.plans import ingest as IN
+from quoteline.plans import loading as LD
 from quoteline.plans import reference_sql
 from quoteline.sources.tables import read_table
 from quoteline.streaming import jobs as ST
@@ -65,11 +66,10 @@ def test_merge_keeps_newer_current_rows_and_prefers_changes_on_ties(spark):
 
 def test_history_append_replays_and_splits(spark, sf001, scratch):
     log = read_table(spark, sf001, "counsel_status_log")
-    target = os.path.join(scratch, "history")
     halves = [log.where(F.col("log_id") % 2 == 0), log.where(F.col("log_id") % 2 == 1)]
-    IN.append_status_log(spark, halves[1], target, "b1")
-    IN.append_status_log(spark, halves[0].unionByName(halves[1].limit(50)), target, "b2")
-    history = IN.append_status_log(spark, halves[0], target, "b2")  # replay of b2
+    for batch in halves[1], halves[0].unionByName(halves[1].limit(50)), halves[0]:
+        LD.load_table(spark, scratch, "counsel_status_log", batch)
+    history = LD.current_copy(spark, scratch, "counsel_status_log")
     assert history.count() == log.dropDuplicates(["log_id"]).count()
     assert sorted_rows(history) == sorted_rows(log.distinct())
 
@@ -107,17 +107,15 @@ def test_stream_daily_channel_counts_match_batch(spark, sf001, scratch):
     assert sorted_rows(result) == sorted_rows(expected)
 
 
-@pytest.mark.parametrize("compact_every", [50, 2])
-def test_stream_change_merge_equals_batch_merge(spark, sf001, scratch, compact_every):
+def test_stream_change_merge_equals_batch_merge(spark, sf001, scratch):
     changes = read_table(spark, sf001, "counsel_application_changes")
     split = split_into_files(changes, scratch, "counsel_application_changes", 3)
     files = [os.path.join(split, f"part={i:03d}") for i in range(3)]
     work = os.path.join(scratch, "work")
     start = read_table(spark, sf001, "counsel_application")
-    ST.stream_change_merge(spark, start, flat_folder(spark, os.path.join(scratch, "a"), "counsel_application_changes", files[:1]), work,
-                           compact_every=compact_every)
+    ST.stream_change_merge(spark, start, flat_folder(spark, os.path.join(scratch, "a"), "counsel_application_changes", files[:1]), work)
     source = flat_folder(spark, os.path.join(scratch, "a"), "counsel_application_changes", files[1:])
-    streamed = ST.stream_change_merge(spark, start, source, work, compact_every=compact_every)
+    streamed = ST.stream_change_merge(spark, start, source, work)
     batch = IN.merge_changes(start, changes)
     key_time = "counsel_id", F.coalesce("updated_at", "created_at").alias("t")
     assert sorted_rows(streamed.select(*key_time)) == sorted_rows(batch.select(*key_time))
