@@ -32,10 +32,15 @@ from quoteline.operators import risk as RK
 from quoteline.plans import checks as CK
 from quoteline.plans import diffs as DF
 from quoteline.plans import downloads as DW
+from quoteline.plans import erasure as ER
 from quoteline.plans import ingest as IN
 from quoteline.plans import legacy as LG2
 from quoteline.plans import loading as LD
+from quoteline.plans import masking as MA
+from quoteline.plans import mart as MT
+from quoteline.plans import nightly as NI
 from quoteline.plans import quality as QA
+from quoteline.plans import repairs as RP
 from quoteline.plans import scheduled as SC
 from quoteline.plans import reports as R
 from quoteline.plans.headers import DISPLAY_HEADERS
@@ -458,6 +463,50 @@ def active_dealers_as_of(spark: SparkSession, root: str) -> DataFrame:
     return A.active_dealers_as_of(contracts, AS_OF)
 
 
+def dealer_grade_report(spark: SparkSession, root: str) -> DataFrame:
+    """The dealer report's members with their grade on 2026-10-01."""
+    return R.dealer_grade_report(_src(spark, root))
+
+
+def center_judgement_list(spark: SparkSession, root: str) -> DataFrame:
+    """The judged contract list with the centre's final judgements; also written as a CSV download."""
+    return _publish(spark, "center_judgement_list", root, R.center_judgement_list(_src(spark, root)))
+
+
+def dealer_point_liability_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month end: points owed to dealers and overdrawn by them."""
+    return LG.point_liability_monthly(_src(spark, root).ledger())
+
+
+def cancelled_point_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Points credited for consultations that are now cancelled."""
+    src = _src(spark, root)
+    apps = src.applications(["counsel_id", "counsel_status", "is_deleted"], distinct=False)
+    return LG.cancelled_point_credits(src.ledger(), LC.cancelled_consultations(apps, src.log_events(), require_log=False))
+
+
+def quoted_premium_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per contracted vehicle: the joined insurer's latest quote against the premium."""
+    _amount_settings(spark)
+    src = _src(spark, root)
+    contracts = LC.contracts(src.applications(CONTRACT_COLUMNS, distinct=False), src.log_events())
+    return Q.quoted_premium_gaps(contracts, src.vehicles(), src.request_vehicles(), src.estimates())
+
+
+def renewal_conversion_by_dealer(spark: SparkSession, root: str) -> DataFrame:
+    """Per dealer: expired contracts and those renewed within 60 days of expiry, as of 2026-10-01."""
+    src = _src(spark, root)
+    apps = src.applications([*CONTRACT_COLUMNS, "renewal_origin_counsel_id"])
+    return D.renewal_conversion_by_dealer(apps, LC.contracts(apps, src.log_events()), dt.date(2026, 10, 1))
+
+
+def closed_month_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Per deal month: contracts and premium at the month's close, and what has changed since."""
+    src = _src(spark, root)
+    apps = src.applications(["counsel_id", "counsel_status", "join_completed_at", "is_deleted"], distinct=False)
+    return D.closed_month_restatement(apps, src.log_events(), src.vehicles())
+
+
 # Loading, writing and streaming jobs --------------------------------------
 # These write below the session's shared checkpoint folder, in a folder
 # derived from the input folder (and the session's ``quoteline.run.id`` when
@@ -506,11 +555,40 @@ def _loaded(spark: SparkSession, root: str, job: str, *feeds: str) -> DataFrame:
     return LD.current_copy(spark, warehouse, feeds[0])
 
 
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the change feed, publish the three reports together, and list the members whose figures moved."""
+    return NI.nightly_refresh(_src(spark, root), _work(spark, "nightly_warehouse", root), _work(spark, "nightly_reports", root))
+
+
+def masked_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write masked copies of the tables with personal data; rows and masked values of each masked column."""
+    return MA.masked_export(_src(spark, root), _work(spark, "masked_export", root))
+
+
+def consultation_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Write the analysts' table, one wide row for each consultation, and return it."""
+    return _written(spark, "consultation_mart", root, MT.consultation_mart(_src(spark, root)))
+
+
+def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tables without deleted customers' personal data; the changed rows."""
+    return ER.erase_deleted_customers(_src(spark, root), _work(spark, "erased", root))
+
+
+def source_repair_list(spark: SparkSession, root: str) -> DataFrame:
+    """Write the list of source rows that break a declared rule, and return it."""
+    return _written(spark, "source_repair_list", root, RP.source_repair_list(_src(spark, root)))
+
+
+def _written(spark: SparkSession, job: str, root: str, rows: DataFrame) -> DataFrame:
+    path = _work(spark, job, root)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Repeated or NULL keys, unknown codes and orphaned references; the report is written below the shared folder."""
-    path = _work(spark, "integrity_report", root)
-    QA.integrity_report(_src(spark, root)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _written(spark, "integrity_report", root, QA.integrity_report(_src(spark, root)))
 
 
 def scheduled_report_run(spark: SparkSession, root: str, run_date: dt.date = dt.date(2026, 6, 1)) -> DataFrame:

@@ -48,3 +48,25 @@ def resolve_code_labels(applications: DataFrame, codes: DataFrame, as_of) -> Dat
         )
         out = out.join(dim, F.col(col) == F.col(f"{label}__code"), "left").drop(f"{label}__code")
     return out.select("counsel_id", *LABELLED_COLUMNS)
+
+
+def code_periods(codes: DataFrame, group: str, name: str) -> DataFrame:
+    """One row per code of ``group``: ``code`` and, as ``name``, its names with the days on which they hold, the preferred first."""
+    usable = codes.where(is_live("is_delete") & is_true("is_active") & (F.col("group_code") == group))
+    period = F.struct("sort_number", "code_id", "active_start_dt", "active_end_dt", "common_code_name")
+    return usable.groupBy(F.col("common_code").alias("code")).agg(F.array_sort(F.collect_list(period)).alias(name))
+
+
+def label_on(periods: str, day) -> F.Column:
+    """The first of ``periods`` (see ``code_periods``) that holds on ``day``, a column; NULL if none does."""
+    valid = F.filter(periods, lambda p: (p["active_start_dt"].isNull() | (p["active_start_dt"] <= day)) & (p["active_end_dt"].isNull() | (p["active_end_dt"] >= day)))
+    return F.get(valid, F.lit(0))["common_code_name"]
+
+
+def with_dated_labels(rows: DataFrame, codes: DataFrame, labelled: dict[str, tuple[str, str]], day) -> DataFrame:
+    """``rows`` with a label column for each entry of ``labelled`` (label: (code group, code column)), as the code was named on the row's own ``day``."""
+    for label, (group, column) in labelled.items():
+        periods = code_periods(codes, group, f"{label}__periods").withColumnRenamed("code", f"{label}__code")
+        rows = rows.join(periods, F.col(column) == F.col(f"{label}__code"), "left").withColumn(label, label_on(f"{label}__periods", day))
+        rows = rows.drop(f"{label}__periods", f"{label}__code")
+    return rows

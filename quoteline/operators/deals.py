@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteline.functions.labels import channel_label
-from quoteline.functions.predicates import is_live, is_true, same_insurer
+from quoteline.functions.predicates import CONTRACT_STATUSES, is_live, is_true, same_insurer
 from quoteline.functions.times import days_between, month_start
 
 
@@ -208,3 +208,46 @@ def renewal_conversion_monthly(applications: DataFrame) -> DataFrame:
     return rows.groupBy("month", "channel").agg(
         F.count("*").alias("expiring"), F.count_if(F.coalesce("renewed", F.lit(False))).alias("renewed")
     ).withColumn("renewal_rate", F.col("renewed") / F.col("expiring"))
+
+
+def renewal_conversion_by_dealer(applications: DataFrame, contracts: DataFrame, before, days: int = 60) -> DataFrame:
+    """Per dealer: completed contracts whose time to renew ended before ``before``, and those renewed within ``days`` of expiry.
+
+    A renewal is another contract that names this one as its origin, with a
+    deal from ``days`` before to ``days`` after the expiry date, both included;
+    several renewals of one contract count once, whoever referred them.
+    """
+    due = applications.where(
+        is_live("is_deleted") & (F.col("counsel_status") == "JOIN_COMPLETED") & F.col("user_id").isNotNull()
+        & (F.date_add("insurance_end_dt", days) < F.lit(before).cast("date"))
+    ).select("counsel_id", "user_id", "insurance_end_dt")
+    renewals = contracts.where(F.col("renewal_origin_counsel_id").isNotNull() & (F.col("renewal_origin_counsel_id") != F.col("counsel_id"))).select(
+        F.col("renewal_origin_counsel_id").alias("counsel_id"), F.to_date("deal_at").alias("renewed_on"))
+    in_time = F.abs(F.date_diff("renewed_on", "insurance_end_dt")) <= days
+    once = due.join(renewals, "counsel_id", "left").groupBy("counsel_id", "user_id").agg(F.max(F.coalesce(in_time, F.lit(False)).cast("int")).alias("renewed"))
+    return once.groupBy("user_id").agg(F.count("*").alias("expiring"), F.sum("renewed").alias("renewed")).withColumn(
+        "renewal_rate", F.col("renewed") / F.col("expiring"))
+
+
+def closed_month_restatement(applications: DataFrame, log: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per deal month: contracts and premium as they stood when the month closed, those lost and added since, and today's.
+
+    A month closes when the next begins. How a consultation stood then is its
+    last status before the close, in the order of time and log id; premiums are today's.
+    """
+    pending = F.min(F.when(F.col("new_counsel_status") == "ACCUMULATE_PENDING", F.col("created_at"))).alias("pending_at")
+    live = applications.where(is_live("is_deleted")).select("counsel_id", "counsel_status", "join_completed_at").distinct()
+    dated = live.join(log.groupBy("counsel_id").agg(pending), "counsel_id").select(
+        "counsel_id", F.col("counsel_status").isin(*CONTRACT_STATUSES).alias("current"),
+        F.trunc(F.coalesce("pending_at", "join_completed_at"), "month").alias("month")).where("month is not null")
+    closing = F.add_months("month", 1).cast("timestamp_ntz")
+    before_close = F.when(F.col("created_at") < closing, F.struct("created_at", "log_id"))
+    status = F.max_by("new_counsel_status", before_close)
+    stood = dated.join(log.select("counsel_id", "new_counsel_status", "created_at", "log_id"), "counsel_id").groupBy("counsel_id", "month", "current").agg(
+        F.coalesce(status.isin(*CONTRACT_STATUSES), F.lit(False)).alias("closed"))
+    premium = live_vehicles(vehicles).groupBy("counsel_id").agg(F.sum("contract_amount").alias("premium"))
+    rows = stood.where("closed or current").join(premium, "counsel_id", "left")
+    kinds = {"closed": "closed", "lost": "closed and not current", "added": "current and not closed", "current": "current"}
+    counts = [F.count_if(F.expr(rule)).alias(f"{kind}_contracts") for kind, rule in kinds.items()]
+    sums = [F.coalesce(F.sum(F.when(F.expr(rule), F.col("premium"))), F.lit(0)).cast("bigint").alias(f"{kind}_premium") for kind, rule in kinds.items()]
+    return rows.groupBy("month").agg(*counts, *sums)

@@ -88,3 +88,42 @@ def dealer_point_flows_monthly(ledger: DataFrame) -> DataFrame:
         total(status == "PENDING").alias("pending"),
         total(status == "REJECTED").alias("rejected"),
     )
+
+
+def point_liability_monthly(ledger: DataFrame) -> DataFrame:
+    """Per month end: the balance of all dealers, split into what is owed to dealers and what they have overdrawn.
+
+    Each dealer's months with completed entries give the changes of the
+    positive and of the negative part of their balance. Adding up the changes
+    gives every month end, so no row per dealer and month is ever made.
+    """
+    kind = F.col("type")
+    net = F.coalesce(F.sum(F.when(kind == ACCUMULATE, F.col("amount")).when(kind == WITHDRAW, -F.col("amount"))), F.lit(0))
+    months = completed(ledger).groupBy("user_id", month_start("created_at").alias("month")).agg(net.alias("net"))
+    after = F.sum("net").over(Window.partitionBy("user_id").orderBy("month"))
+    moves = months.select("month", "net", after.alias("after")).withColumn("before", F.col("after") - F.col("net"))
+
+    def change(part) -> F.Column:
+        return F.sum(part(F.col("after")) - part(F.col("before")))
+
+    per_month = moves.groupBy("month").agg(
+        change(lambda b: F.greatest(b, F.lit(0))).alias("owed"), change(lambda b: F.least(b, F.lit(0))).alias("overdrawn"),
+        change(lambda b: (b > 0).cast("int")).alias("dealers_owed"))
+    calendar = per_month.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first is not null").select(
+        F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    so_far = Window.orderBy("month")  # one row for each month
+    ends = calendar.join(per_month, "month", "left").select(
+        "month", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(c) for c in ("owed", "overdrawn", "dealers_owed")])
+    return ends.select("month", (F.col("owed") + F.col("overdrawn")).alias("balance"), "owed", "overdrawn", "dealers_owed")
+
+
+def cancelled_point_credits(ledger: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """Per cancelled consultation and credited member: points credited so far, to be reclaimed.
+
+    ``cancelled`` has ``counsel_id`` and ``cancelled_at``. Credits are added up
+    before the join, so repeated consultation rows can't change a sum.
+    """
+    credits = completed(ledger).where((F.col("type") == ACCUMULATE) & F.col("counsel_id").isNotNull()).groupBy("counsel_id", "user_id").agg(
+        F.count("*").alias("credits"), F.sum("amount").alias("credited_points"), F.max("created_at").alias("last_credited_at"))
+    once = cancelled.groupBy("counsel_id").agg(F.max("cancelled_at").alias("cancelled_at"))
+    return credits.join(once, "counsel_id").select("counsel_id", "user_id", "credits", "credited_points", "last_credited_at", "cancelled_at")

@@ -80,3 +80,21 @@ def quote_turnaround(requests: DataFrame, request_vehicles: DataFrame, estimates
         hours_between("created_at", "first_estimate_at").alias("hours_to_first_estimate"),
         F.col("estimates").cast("bigint").alias("estimates"),
     )
+
+
+def quoted_premium_gaps(contracts: DataFrame, vehicles: DataFrame, request_vehicles: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Per contracted vehicle: the joined insurer's latest quote and the premium agreed.
+
+    The latest estimate that quotes the joined insurer counts; a newer one
+    without that insurer doesn't hide it. Vehicles never quoted by it are left out.
+    """
+    agreed = vehicles.where(is_live("is_deleted") & F.col("contract_amount").isNotNull()).select(
+        "counsel_vehicle_id", "counsel_id", F.col("contract_amount").alias("premium"))
+    agreed = agreed.join(contracts.select("counsel_id", F.col("join_insurer_code").alias("insurer")), "counsel_id")
+    quotes = explode_amounts(estimates, keep=["estimate_id", "request_vehicle_id", "created_at"])
+    quotes = quotes.join(request_vehicles.select("request_vehicle_id", "counsel_vehicle_id").distinct(), "request_vehicle_id")
+    latest = quotes.groupBy("counsel_vehicle_id", "insurer").agg(
+        F.max_by(F.struct("estimate_id", "amount"), F.struct("created_at", "estimate_id")).alias("quote"))
+    return agreed.join(latest, ["counsel_vehicle_id", "insurer"]).select(
+        "counsel_vehicle_id", "counsel_id", "insurer", F.col("quote.estimate_id").alias("estimate_id"), F.col("quote.amount").alias("quoted_amount"), "premium",
+        (F.col("premium") - F.col("quote.amount")).alias("gap"))

@@ -7,7 +7,7 @@ repeated rows. Below the warehouse folder lie
   folder for each load and key range. Rows are only ever added.
 * ``current/<table>``: one row for each key. Only key ranges with new arrivals
   are written again, always from all their arrivals.
-* ``loads``: for each finished load its number and the table's high-water mark,
+* ``loads/<table>``: for each finished load its number and the high-water mark,
   the greatest row time so far. The next load starts from it: rows above the
   mark are new, only the others are compared with the current copy.
 
@@ -41,7 +41,7 @@ CHANGE_FEEDS = {"counsel_application": "counsel_application_changes"}
 
 COPIES = tuple(name for name in EXTRACTS if name not in CHANGE_FEEDS.values())
 
-LOADS = "table_name string, load bigint, high_water_mark timestamp_ntz"
+LOADS = "load bigint, high_water_mark timestamp_ntz"
 SUMMARY = "table_name string, row_count bigint, high_water_mark timestamp_ntz"
 CONCURRENT_LOADS = 4
 
@@ -76,13 +76,13 @@ def current_copy(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 def last_load(spark: SparkSession, warehouse: str, name: str):
     """Number and high-water mark of the last finished load of ``name``; (0, NULL) before the first."""
-    loads = _read(spark, os.path.join(warehouse, "loads"), LOADS).where(F.col("table_name") == name)
+    loads = _read(spark, os.path.join(warehouse, "loads", name), LOADS)
     last = loads.agg(F.max("load").alias("load"), F.max_by("high_water_mark", "load").alias("mark")).first()
     return last["load"] or 0, last["mark"]
 
 
 def _finish(spark: SparkSession, warehouse: str, name: str, load: int, mark) -> None:
-    spark.createDataFrame([(name, load, mark)], LOADS).coalesce(1).write.mode("append").parquet(os.path.join(warehouse, "loads"))
+    spark.createDataFrame([(load, mark)], LOADS).coalesce(1).write.mode("append").parquet(os.path.join(warehouse, "loads", name))
 
 
 def _rank(name: str, load: Column | None = None) -> Column:

@@ -1,8 +1,7 @@
 """Data-quality report over the source extracts.
 
-Four kinds of check, each a grouped aggregate or anti-join over one or two
-extracts, stacked into one (check, target, violations) table that keeps only
-failing checks:
+Four kinds of check, in one (check, target, violations) table that keeps only
+failing ones:
 
 * ``null_key``: rows whose key (first column) is NULL;
 * ``repeated_key``: rows beyond the first per key, after exact repeats are dropped;
@@ -57,25 +56,41 @@ KNOWN_CODES = {
 }
 
 
-def _row(check: str, target: str, violations) -> list:
-    return [F.lit(check).alias("check"), F.lit(target).alias("target"), violations.cast("bigint").alias("violations")]
+def _notes(src: Sources, table: str) -> DataFrame:
+    """What the distinct rows of ``table`` say: (``about`` table, ``key``, ``check``, ``target``, ``n``).
+
+    Every row notes its own key, the keys that it refers to, and codes that are
+    unknown. Rows are told apart by a hash, so only keys and codes are shuffled.
+    """
+    rows, own = src.raw(table), KEYED_TABLES[table]
+    links = [link for link in REFERENCES if link[0] == table]
+    codes = {column: values for (name, column), values in KNOWN_CODES.items() if name == table}
+    used = list(dict.fromkeys([own, *[link[1] for link in links], *codes]))
+    distinct = rows.groupBy(*used, F.xxhash64(*rows.columns).alias("row")).agg(F.count("*").alias("copies"))
+
+    def note(about: str, key, check: str, target: str, n=None, where=True):
+        return F.when(where, F.struct(F.lit(about).alias("about"), key.cast("bigint").alias("key"), F.lit(check).alias("check"), F.lit(target).alias("target"),
+                                      (F.lit(1) if n is None else n).cast("bigint").alias("n")))
+
+    none = F.lit(None)
+    notes = [note(table, F.col(own), "repeated_key", table, where=F.col(own).isNotNull()),
+             note(table, none, "null_key", table, F.col("copies"), F.col(own).isNull())]
+    notes += [note(parent, F.col(c), "orphan", f"{table}.{c}->{parent}.{key}", where=F.col(c).isNotNull()) for _, c, parent, key in links]
+    notes += [note(table, none, "unknown_code", f"{table}.{c}", where=F.col(c).isNotNull() & ~F.col(c).isin(*values)) for c, values in codes.items()]
+    return distinct.select(F.explode(F.array_compact(F.array(*notes))).alias("note")).select("note.*")
 
 
 def integrity_report(src: Sources) -> DataFrame:
-    parts = []
-    for table, key in KEYED_TABLES.items():
-        raw = src.raw(table)
-        parts.append(raw.agg(*_row("null_key", table, F.count_if(F.col(key).isNull()))))
-        distinct = raw.where(F.col(key).isNotNull()).distinct()
-        parts.append(distinct.agg(*_row("repeated_key", table, F.count("*") - F.count_distinct(key))))
-    for child, col, parent, pkey in REFERENCES:
-        rows = src.raw(child).distinct().where(F.col(col).isNotNull())
-        keys = src.raw(parent).select(F.col(pkey).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
-        orphans = rows.join(keys, F.col(col) == F.col("__parent_key"), "left_anti")
-        parts.append(orphans.agg(*_row("orphan", f"{child}.{col}->{parent}.{pkey}", F.count("*"))))
-    for (table, col), values in KNOWN_CODES.items():
-        rows = src.raw(table).distinct()
-        bad = F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*values))
-        parts.append(rows.agg(*_row("unknown_code", f"{table}.{col}", bad)))
-    report = reduce(DataFrame.unionByName, parts)
-    return report.where(F.col("violations") > 0)
+    """(``check``, ``target``, ``violations``) for every check that fails.
+
+    Each extract is de-duplicated once. What all of them note about a key then
+    meets in one aggregate: a key noted by its own table is known, and
+    references to any other are orphans.
+    """
+    notes = reduce(DataFrame.unionByName, [_notes(src, table) for table in KEYED_TABLES])
+    per_key = notes.groupBy("about", "key", "check", "target").agg(F.sum("n").alias("n"))
+    about = per_key.groupBy("about", "key").agg(
+        F.max(F.col("check") == "repeated_key").alias("known"), F.collect_list(F.struct("check", "target", "n")).alias("notes"))
+    found = about.select("known", F.explode("notes").alias("note")).select("known", "note.*")
+    violations = F.when(F.col("check") == "repeated_key", F.col("n") - 1).when((F.col("check") == "orphan") & F.col("known"), 0).otherwise(F.col("n"))
+    return found.groupBy("check", "target").agg(F.sum(violations).cast("bigint").alias("violations")).where("violations > 0")

@@ -13,6 +13,8 @@ read; ``quoteline.sources.sinks.write_report`` writes it for download.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ from quoteline.functions.predicates import (
 )
 from quoteline.operators.activity import prior_activity
 from quoteline.operators.deals import dealer_rollup, recognized_deals
+from quoteline.operators.grades import with_grade
 from quoteline.operators.ledger import point_balances
 from quoteline.operators.lifecycle import cancelled_consultations, contracts
-from quoteline.operators.rules import DEFAULT_MAPS, RuleMaps, verdict_label, with_rules
+from quoteline.operators.rules import DEFAULT_MAPS, VERDICT_LABELS, RuleMaps, verdict_label, with_rules
 from quoteline.plans.population import staff, vehicle_rows
 from quoteline.sources.tables import CONTRACT_COLUMNS, Sources
 
@@ -96,6 +99,36 @@ def dealer_report(src: Sources, ordered: bool = True) -> DataFrame:
     return rows.orderBy(F.desc("joined_at"), F.asc("member_id")) if ordered else rows
 
 
+def dealer_grade_report(src: Sources, day=dt.date(2026, 10, 1)) -> DataFrame:
+    """The dealer report's members with their grade on ``day``, their contracts and premium."""
+    rollup, _ = member_measures(src)
+    members = with_grade(eligible_members(src), src.raw("member_grade_rule"), day)
+    return members.join(rollup, F.col("id") == F.col("deal_user_id"), "left").select(
+        F.col("id").alias("member_id"), F.col("user_name").alias("dealer_name"), F.col("user_id").alias("login_id"),
+        "business_type", "business_sub_type", "grade", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in ("deal_count", "total_premium")])
+
+
+def center_judgement_list(src: Sources, **parameters) -> DataFrame:
+    """The judged contract list (same parameters) with the centre's latest final judgement of each vehicle.
+
+    A judgement counts for the vehicle only if it names the vehicle's own
+    consultation. ``differs`` compares it with the automatic verdict.
+    """
+    ordered = parameters.pop("ordered", True)
+    listed = contract_report(src, ordered=False, keep_deal_time=True, **parameters)
+    row = F.struct("final_judgement", "judgement_reason", "manager_id", "created_at")
+    latest = src.raw("center_judgement").groupBy("counsel_id", "counsel_vehicle_id").agg(F.max_by(row, F.struct("created_at", "judgement_id")).alias("j"))
+    judges = src.managers().groupBy(F.col("id").alias("judge_id")).agg(F.min("name").alias("judged_by"))
+    rows = listed.join(latest, ["counsel_id", "counsel_vehicle_id"], "left").join(judges, F.col("j.manager_id") == F.col("judge_id"), "left")
+    code = F.col("j.final_judgement")
+    final = F.when(code == "PASS", VERDICT_LABELS["PASS"]).when(code == "FAIL", VERDICT_LABELS["FAIL"]).otherwise(code)
+    if ordered:
+        rows = rows.orderBy(F.desc("deal_at"), F.asc("counsel_id"), F.asc("counsel_vehicle_id"))
+    return rows.select(
+        *[c for c in listed.columns if c != "deal_at"], final.alias("final_judgement"), F.col("j.judgement_reason").alias("judgement_reason"), "judged_by",
+        F.col("j.created_at").alias("judged_at"), F.when(F.col("j").isNotNull(), yn(~final.eqNullSafe(F.col("judgment")))).alias("differs"))
+
+
 def contract_population(src: Sources, start=DEFAULT_START, end=DEFAULT_END, with_activity: bool = True,
                         with_dealer_manager: bool = False) -> DataFrame:
     """Vehicle rows of contracts dated in ``[start, end)`` after exclusions.
@@ -134,6 +167,7 @@ def contract_report(
     dealer_name: str | None = None,
     maps: RuleMaps = DEFAULT_MAPS,
     ordered: bool = True,
+    keep_deal_time: bool = False,
 ) -> DataFrame:
     """Judged contract list. A filter left as None is not applied."""
     judged = judged_rows(src, start, end, maps)
@@ -175,7 +209,7 @@ def contract_report(
         rows = rows.where(ilike_substring("dealer_name", dealer_name))
     if ordered:
         rows = rows.orderBy(F.desc("deal_at"), F.asc("counsel_id"), F.asc("counsel_vehicle_id"))
-    return rows.drop("deal_at")
+    return rows if keep_deal_time else rows.drop("deal_at")
 
 
 def cancellation_population(src: Sources, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:

@@ -117,6 +117,16 @@ PERMISSION = _schema("id bigint, permission_name string, updated_at timestamp, c
 
 MANAGER_PERMISSION = _schema("id bigint, manager_id bigint, permission_id bigint, created_at timestamp")
 
+CENTER_JUDGEMENT = _schema(
+    "judgement_id bigint, counsel_id bigint, counsel_vehicle_id bigint, final_judgement string, "
+    "judgement_reason string, manager_id bigint, created_at timestamp"
+)
+
+MEMBER_GRADE_RULE = _schema(
+    "grade_rule_id bigint, grade string, business_type string, business_sub_type string, "
+    "valid_from date, valid_to date, created_at timestamp"
+)
+
 # Source extracts by file name. The change feed shares the consultation layout.
 SCHEMAS: dict[str, T.StructType] = {
     "counsel_application": COUNSEL_APPLICATION,
@@ -134,6 +144,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "gift": GIFT,
     "permission": PERMISSION,
     "manager_permission": MANAGER_PERMISSION,
+    "center_judgement": CENTER_JUDGEMENT,
+    "member_grade_rule": MEMBER_GRADE_RULE,
 }
 
 # The twelve extracts that are delivered as files.

@@ -56,6 +56,10 @@ class Sources:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def with_table(self, name: str, rows: DataFrame) -> Sources:
+        """The same extracts with ``rows`` in place of extract ``name``."""
+        return Sources(self.spark, self.root, self._cache | {name: rows})
+
     # Distinct views. Rows equal in the key are exact copies in these extracts.
     def applications(self, columns=None, distinct: bool = True) -> DataFrame:
         """One row per consultation (exact repeats dropped), optionally only ``columns``.

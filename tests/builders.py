@@ -13,8 +13,8 @@ def ts(text: str) -> dt.datetime:
 
 
 def write_extracts(spark, folder: str, **tables) -> str:
-    """Write every extract below ``folder``; tables not given are written empty."""
-    for name in EXTRACTS:
+    """Write every extract below ``folder``, and other tables if given; extracts not given are written empty."""
+    for name in dict.fromkeys([*EXTRACTS, *tables]):
         schema = SCHEMAS[name]
         rows = [tuple(row.get(f.name) for f in schema.fields) for row in tables.get(name, [])]
         unknown = {k for row in tables.get(name, []) for k in row} - set(schema.fieldNames())

@@ -13,7 +13,7 @@ import duckdb
 TABLES = (
     "counsel_application", "counsel_application_changes", "counsel_status_log", "counsel_vehicle", "customers",
     "users", "manager", "ad_point_transactions", "common_code", "comparison_request", "comparison_request_vehicle",
-    "comparison_estimate",
+    "comparison_estimate", "center_judgement", "member_grade_rule",
 )
 
 
