@@ -37,15 +37,13 @@ def valid_codes(codes: DataFrame, as_of) -> DataFrame:
 def resolve_code_labels(applications: DataFrame, codes: DataFrame, as_of) -> DataFrame:
     """Per consultation: channel, status, insurer and vehicle-use labels from the code table.
 
-    The code table is a fixed-size dimension (tens of rows), so each lookup is
-    a broadcast hash join and the consultations are never shuffled.
+    The code table has tens of rows, so Spark broadcasts each lookup and the
+    consultations are not shuffled.
     """
     valid = valid_codes(codes, as_of)
     out = applications.select("counsel_id", *[col for _, col in LABELLED_COLUMNS.values()])
     for label, (group, col) in LABELLED_COLUMNS.items():
-        dim = F.broadcast(
-            valid.where(F.col("group_code") == group).select(F.col("common_code").alias(f"{label}__code"), F.col("name").alias(label))
-        )
+        dim = valid.where(F.col("group_code") == group).select(F.col("common_code").alias(f"{label}__code"), F.col("name").alias(label))
         out = out.join(dim, F.col(col) == F.col(f"{label}__code"), "left").drop(f"{label}__code")
     return out.select("counsel_id", *LABELLED_COLUMNS)
 

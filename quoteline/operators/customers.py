@@ -11,16 +11,15 @@ from quoteline.functions.privacy import mask_text, normalize_phone
 def customer_phone_duplicates(customers: DataFrame) -> DataFrame:
     """Normalised phone numbers held by two or more distinct customers.
 
-    The id list is the report's content; its size is the number of customers
-    sharing one number, which the grouping bounds per output row.
+    Shared numbers are found first, from the smallest and greatest customer of
+    each, so ids are gathered for these numbers only.
     """
     phones = customers.select("customer_id", normalize_phone("customer_phone_number").alias("phone")).where(
         F.col("phone").isNotNull()
     )
-    grouped = phones.groupBy("phone").agg(F.array_sort(F.collect_set("customer_id")).alias("customer_ids"))
-    return grouped.select("phone", F.size("customer_ids").cast("bigint").alias("customer_cnt"), "customer_ids").where(
-        F.col("customer_cnt") >= 2
-    )
+    shared = phones.groupBy("phone").agg((F.min("customer_id") < F.max("customer_id")).alias("shared")).where("shared")
+    grouped = phones.join(shared, "phone", "left_semi").groupBy("phone").agg(F.array_sort(F.collect_set("customer_id")).alias("customer_ids"))
+    return grouped.select("phone", F.size("customer_ids").cast("bigint").alias("customer_cnt"), "customer_ids")
 
 
 def mask_customer_pii(customers: DataFrame) -> DataFrame:

@@ -176,7 +176,7 @@ def renewal_candidates(applications: DataFrame, vehicles: DataFrame, start, days
         F.col("renewal_origin_counsel_id").alias("counsel_id")
     )
     open_due = due.join(renewed, "counsel_id", "left_anti")
-    veh = live_vehicles(vehicles).groupBy("counsel_id").agg(
+    veh = live_vehicles(vehicles).join(due.select("counsel_id"), "counsel_id", "left_semi").groupBy("counsel_id").agg(
         F.count("*").alias("vehicles"), F.sum("contract_amount").alias("premium")
     )
     return open_due.join(veh, "counsel_id", "left").select(

@@ -15,6 +15,8 @@ lineage stays short and a lost executor recomputes one round at most.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +45,11 @@ def resolve_parents(nodes: DataFrame, node: str, parent: str, label: str | None
         *([F.col("label").alias("seg")] if label else []),
     ).checkpoint()
 
-    resolved = state.where("done")
-    pending = state.where(~F.col("done"))
+    # Resolved nodes stay where their round wrote them; each round writes only the nodes it moved.
+    resolved, pending = [state.where("done")], state.where(~F.col("done"))
     remaining = pending.count()
     while remaining:
-        target = state.select(
+        target = reduce(DataFrame.unionByName, [*resolved, pending]).select(
             F.col("node").alias("t_node"), F.col("ptr").alias("t_ptr"), F.col("dist").alias("t_dist"),
             F.col("done").alias("t_done"), *([F.col("seg").alias("t_seg")] if label else []),
         )
@@ -57,16 +59,15 @@ def resolve_parents(nodes: DataFrame, node: str, parent: str, label: str | None
             (F.col("dist") + F.col("t_dist")).alias("dist"),
             F.col("t_done").alias("done"),
             *([F.concat_ws(separator, "t_seg", "seg").alias("seg")] if label else []),
-        )
-        state = resolved.unionByName(stepped).checkpoint()
-        resolved = state.where("done")
-        pending = state.where(~F.col("done"))
+        ).checkpoint()
+        resolved.append(stepped.where("done"))
+        pending = stepped.where(~F.col("done"))
         left = pending.count()
         if left == remaining:
             break
         remaining = left
 
-    out = state.select(
+    out = reduce(DataFrame.unionByName, [*resolved, pending]).select(
         "node",
         F.when(F.col("done"), F.col("ptr")).alias("root"),
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),

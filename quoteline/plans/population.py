@@ -8,9 +8,9 @@ dealer" and keep the row.
 
 Join strategy: consultations, milestones and vehicles are all keyed by
 ``counsel_id`` and share one hash partitioning; customers and dealers are
-joined on their own keys (Spark picks broadcast or sort-merge from their
-measured size, and AQE splits a skewed dealer partition); the staff table is a
-fixed-size dimension and is broadcast.
+joined on their own keys. Spark picks broadcast or sort-merge from the measured
+size of a side, and AQE splits a skewed dealer partition. Consultations without
+dealer are dealt out evenly instead of meeting in one partition.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def dealer_columns(users: DataFrame) -> DataFrame:
 
 
 def staff(managers: DataFrame, prefix: str) -> DataFrame:
-    """The staff table as a broadcast dimension with prefixed columns (fixed size: tens of rows)."""
-    return F.broadcast(managers.select(F.col("id").alias(f"{prefix}_id"), F.col("name").alias(f"{prefix}_name")))
+    """The staff table with prefixed columns."""
+    return managers.select(F.col("id").alias(f"{prefix}_id"), F.col("name").alias(f"{prefix}_name"))
 
 
 def customer_columns(customers: DataFrame, live=is_live) -> DataFrame:
@@ -76,13 +76,19 @@ def legacy_dealer_ok() -> F.Column:
     return F.col("dealer_id").isNull() | (is_false("dealer_is_deleted") & (F.col("card_status") != "반려"))
 
 
+def _dealer_of_consultation() -> F.Column:
+    """Join condition on the dealer. Without one the key is a number that depends on the consultation and matches nobody."""
+    nobody = -1 - F.pmod("counsel_id", F.lit(1000))
+    return (F.coalesce(F.col("user_id"), nobody) == F.col("dealer_id")) & F.col("user_id").isNotNull()
+
+
 def vehicle_rows(consultations: DataFrame, src: Sources, live=is_live, dealer_ok=current_dealer_ok,
                  with_dealer_manager: bool = False) -> DataFrame:
     """Vehicle-grain rows of ``consultations`` with customer, dealer and counsel manager."""
     rows = (
         consultations.join(vehicle_columns(src.vehicles(), live), "counsel_id", "inner")
         .join(customer_columns(src.customers(), live), "customer_id", "inner")
-        .join(dealer_columns(src.users()), F.col("user_id") == F.col("dealer_id"), "left")
+        .join(dealer_columns(src.users()), _dealer_of_consultation(), "left")
         .join(staff(src.managers(), "cm"), F.col("counsel_manager_id") == F.col("cm_id"), "left")
     )
     if with_dealer_manager:
