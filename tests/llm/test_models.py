@@ -16,7 +16,7 @@ from quoteline.llm.language_model import EliasFano, text_scores
 from quoteline.llm.packing import WordTokens, packed, packing_plan, token_pieces, training_sequences
 from quoteline.llm.personal_data import all_spans, labelled_texts, pattern_spans, train
 from quoteline.llm.quality import drop_poor
-from quoteline.llm.secret_scan import candidates, find_secrets, train_forest
+from quoteline.llm.secret_scan import candidates, find_secrets, train_forest, with_features
 from tokenizers import Tokenizer
 
 
@@ -123,6 +123,24 @@ def test_secrets(spark):
     assert [(r["doc_id"], r["value"]) for r in find_secrets(docs, forest).collect()] == [(1, "9f8e7d6c5b4a39281706f5e4")]
 
 
+def test_values_are_never_taken_as_patterns(spark):
+    # Made-up credentials with signs that mean something in a regular expression.
+    texts = ["token = +1a2b3c4d5e6f7a8b", "key: a+++1b2c3d4e5f6g7", 'x token="(1[2{3\\\\Qab" y', "password = hunter2x9", "password: correct-horse.", "passwd=s3", "the password hunter2x9 works",
+             "a key point", "pwd=$ecret!9"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = candidates(docs)
+    values = {(r["doc_id"], r["value"]) for r in found.collect()}
+    assert values == {(0, "+1a2b3c4d5e6f7a8b"), (1, "a+++1b2c3d4e5f6g7"), (2, "(1[2{3\\\\Qab"), (3, "hunter2x9"), (4, "correct-horse"), (6, "hunter2x9"), (8, "$ecret!9")}
+    assert with_features(found).where("announced = 1").count() == 7
+
+
+def test_secrets_of_an_empty_table_and_without_labels(spark):
+    docs = spark.createDataFrame([(1, "token = 9f8e7d6c5b4a39281706f5e4", 1.0)], "doc_id long, text string, chance double")
+    labelled = candidates(docs).withColumn("label", F.lit(1))
+    assert train_forest(labelled) is None and train_forest(labelled.limit(0)) is None
+    assert find_secrets(docs, None).count() == 0 == candidates(docs.limit(0)).count()
+
+
 def test_every_secret_of_a_word_is_a_candidate(spark):
     # Made-up credentials.
     word = '{"key":"9f8e7d6c5b4a39281706f5e4","id":123456789012345,"token":"a1b2c3d4e5f6+a7b8","long_name_only":"a1b2c3d4e5f6+a7b8"}'
