@@ -11,11 +11,14 @@ in parallel, and take the places that the plan has for these numbers.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,62 +26,85 @@ from quoteline.llm.stored import stored
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 500_000
-JOINED_WORDS = 500
-BAR = "|"
-CLOSING = ".,;:!?#$&*"
+CACHED_WORDS = 300_000
+SLICE_BYTES = 4 << 20
 BUCKET_ROWS = 200_000
 
+# Letters that keep their form under Unicode normalisation, and whose lower case doesn't depend on their neighbours.
+LATIN = "".join(map(chr, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
+# Punctuation after such a letter or a digit is a word of its own to the tokenizer.
+CLOSING = f"([0-9{LATIN}])([.,;:!?#$&*%]+)( |$)"
+
 
 class WordTokens:
-    """Token ids of texts, as little-endian unsigned 32-bit numbers.
+    """Token ids of texts, by dictionary: each distinct word of a batch is looked up once.
 
     For tokenizers that drop white space and split letters from the symbols
-    after them. Ids of words that were seen lately are kept, so most words are
-    looked up instead of tokenised. New words are tokenised many at a time,
-    with BAR between them to tell where each one's ids end.
+    after them. Ids of words are kept, up to about CACHED_WORDS of them. Words of
+    Latin letters go straight to the tokenizer's model, which gives the same
+    ids as the whole tokenizer and takes half the time.
     """
 
     def __init__(self, model: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[str, bytes] = {"": b""}
-        self.bar, = self._ids(BAR)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if BAR not in w]
-        for low in range(0, len(plain), JOINED_WORDS):
-            part = plain[low:low + JOINED_WORDS]
-            ids = self._ids(f" {BAR} ".join([*part, ""]))
-            data, start = ids.tobytes(), 0
-            for word, end in zip(part, (4 * np.flatnonzero(ids == self.bar)).tolist(), strict=True):
-                self.known[word] = data[start:end]
-                start = end + 4
-        for word in set(words).difference(plain):
-            self.known[word] = self._ids(word).tobytes()
-
-    def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        new = [w for w in set().union(*split) if w not in self.known]
-        stems = [w.rstrip(CLOSING) for w in new]
-        stems = [stem if stem[-1:].lower().isalnum() else w for w, stem in zip(new, stems, strict=True)]
-        ends = [w[len(stem):] for w, stem in zip(new, stems, strict=True)]
-        self._learn([w for w in {*stems, *ends} if w not in self.known])
-        for word, stem, end in zip(new, stems, ends, strict=True):
-            if end:
-                self.known[word] = self.known[stem] + self.known[end]
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        self.model = self.tokenizer.model
+        self.letters = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c.lower())[0][0] for c in LATIN}
+        self.plain = re.compile(f"[{LATIN}]+").fullmatch
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, word: str) -> bytes:
+        if self.plain(word):
+            ids = [token.id for token in self.model.tokenize(word.translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        known = self.known
+        for word in words:
+            if word not in known:
+                known[word] = self._ids(word)
+        found = list(map(known.__getitem__, words))
+        if len(known) > CACHED_WORDS:
+            self.known = dict(zip(words, found, strict=True)) if len(words) < CACHED_WORDS // 2 else {}
+        return found
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts together, and where each text's begin."""
+        texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
+        words = pc.split_pattern(pc.replace_substring_regex(texts, CLOSING, r"\1 \2\3"), " ")
+        coded = words.flatten().dictionary_encode()
+        parts = self._look_up(coded.dictionary.to_pylist())
+        size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        code = coded.indices.to_numpy()
+        count = size[code]
+        start = np.append(0, np.cumsum(count))
+        at = np.repeat((np.cumsum(size) - size)[code] - start[:-1], count) + np.arange(start[-1])
+        bounds = words.offsets.to_numpy()
+        return np.frombuffer(b"".join(parts), "<u4")[at], start[bounds - bounds[0]]
+
+
+def text_parts(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[list[int], pa.Array]]:
+    """Row numbers and texts, about ``limit`` bytes at a time; longer texts come in parts, cut at a blank."""
+    rows, parts, held = [], [], 0
+    for row, text in enumerate(texts):
+        text = text.as_py() or ""
+        while text:
+            cut = len(text) if len(text) <= limit else text.rfind(" ", 0, limit) + 1 or text.find(" ", limit) + 1 or len(text)
+            rows.append(row)
+            parts.append(text[:cut])
+            held, text = held + cut, text[cut:]
+            if held >= limit:
+                yield rows, pa.array(parts, pa.large_string())
+                rows, parts, held = [], [], 0
+    if rows:
+        yield rows, pa.array(parts, pa.large_string())
 
 
 def token_pieces(docs: DataFrame, model: str, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Tokenise and cut: ``key``, ``piece``, ``start``, ``length``, ``ids``.
+    """Tokenise and cut: ``key``, ``piece``, ``start``, ``length``, ``ids`` (32-bit little-endian).
 
     ``model`` is the content of a tokenizer file. Every text is followed by
     END_ID, so an empty or NULL text is one piece of length 1. Only texts
@@ -87,24 +113,40 @@ def token_pieces(docs: DataFrame, model: str, capacity: int = CAPACITY, key: str
     shared = docs.sparkSession.sparkContext.broadcast(model)
     end = np.array([END_ID], "<u4").tobytes()
 
+    def pieces(keys: pa.Array, row: int, ids: bytes) -> list[tuple]:
+        ids += end
+        return [(keys[row].as_py(), k, k * capacity, len(part) // 4, part) for k, part in enumerate(
+            ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity))]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(shared.value)
-        for whole in batches:
-            for low in range(0, len(whole), 500):
-                batch = whole.slice(low, 500)
-                rows = []
-                for row, ids in zip(batch.column(0), tokens(batch.column(1).to_pylist()), strict=True):
-                    ids += end
-                    rows += [(row.as_py(), k, k * capacity, len(part) // 4, part) for k, part in enumerate(
-                        ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                    ["id", "piece", "start", "length", "ids"])
+        for batch in batches:
+            keys, row, held = batch.column(0), 0, b""
+            for rows, texts in text_parts(batch.column(1)):
+                ids, start = tokens(texts)
+                data, out = ids.tobytes(), []
+                for at, low, high in zip(rows, start[:-1].tolist(), start[1:].tolist(), strict=True):
+                    while row < at:  # this text is complete, and those up to the next one are empty
+                        out += pieces(keys, row, held)
+                        row, held = row + 1, b""
+                    held += data[4 * low:4 * high]
+                yield _piece_batch(out)
+            out = []
+            while row < len(batch):
+                out += pieces(keys, row, held)
+                row, held = row + 1, b""
+            yield _piece_batch(out)
 
     return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(
         cut, "id long, piece int, start long, length long, ids binary").withColumnRenamed("id", key)
 
 
+def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+    columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["id", "piece", "start", "length", "ids"])
+
+
 @dataclass
 class Plan:
     """Places by length and number: pieces of ``length`` numbered from ``first`` on go to sequences from ``sequence`` on."""

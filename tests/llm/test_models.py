@@ -9,8 +9,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from quoteline.llm import packing
 from quoteline.llm.jobs import document_quality, tokenizer_file
 from quoteline.llm.language_model import EliasFano, text_scores
 from quoteline.llm.packing import WordTokens, packed, packing_plan, token_pieces, training_sequences
@@ -65,8 +67,20 @@ def test_words_are_tokenised_as_in_their_text():
     model = tokenizer_file()
     plain, tokens = Tokenizer.from_str(model), WordTokens(model)
     texts = ["", None, "It's here, isn't it?.. a|b | c", "İ!# İİ& 9$ x²:", "tabs\tand\r\nlines", "<|endoftext|>, #!a", "a, a. a A, é́!"]
-    wanted = [np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert list(tokens(texts)) == wanted == list(tokens(texts))
+    texts += ["Déjà vu!, naïve.#x &%", "ΑΣ σς Σ", "ŉ x́! é́.", None, "long" * 500]
+    wanted = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        ids, start = tokens(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(start[:-1], start[1:])] == wanted
+
+
+def test_a_text_longer_than_a_slice_comes_in_parts():
+    texts = ["one two, three. " * 9, "", None, "x" * 100 + " end", "", "short", "é " * 60]
+    found = {}
+    rows = [row for part in packing.text_parts(pa.array(texts), 40) for row in zip(part[0], part[1].to_pylist())]
+    for row, text in rows:
+        found[row] = found.get(row, "") + text
+    assert found == {k: t for k, t in enumerate(texts) if t} and all(len(t) <= 40 or " " not in t[:-1] for _, t in rows)
 
 
 def test_language_model_base_and_gain(spark):
