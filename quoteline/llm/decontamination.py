@@ -2,10 +2,10 @@
 
 The index holds, for each document and term, the positions of the term, for
 all terms that the test set uses. Every test passage is looked up from its
-rarest terms: their positions, less the term's offset in the passage, must
-meet in one start. The remaining terms are then checked only at these starts.
-Passages with words changed, put in or moved are found on the same index, by
-how many of their terms lie near each other.
+rarest term: its positions, less the term's offset in the passage, are the
+possible starts. The other terms, the next rarest first, must then stand at
+their own offsets from a start. Passages with words changed, put in or moved are
+found on the same index, by how many of their terms lie near each other.
 
 Words are runs of letters, digits and non-ASCII characters, lower-cased for
 A-Z. Terms are 64-bit hashes of words.
@@ -14,11 +14,12 @@ A-Z. Terms are 64-bit hashes of words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteline.llm.stored import hinted, stored
@@ -26,6 +27,8 @@ from quoteline.llm.words import NOT_ALPHANUMERIC, find_words, run_hashes, text_s
 
 WINDOW = 10
 FILTER_BITS = 20
+BLOCK = 100_000
+STARTS = 2_000_000
 SPAN, LEAST_TERMS = 15, 8
 
 
@@ -55,7 +58,7 @@ def _postings(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         count = TaskContext.get().partitionId() << 40
         for batch in batches:
             for low, high, data, offsets in text_slices(batch.column(1)):
-                ids, numbers = batch.column(0).slice(low, high - low), count + np.arange(high - low)
+                numbers = count + np.arange(high - low)
                 count += high - low
                 words = find_words(data, offsets, NOT_ALPHANUMERIC)
                 bounds = words.bounds(high - low)
@@ -65,52 +68,99 @@ def _postings(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 new = np.ones(len(use), bool)
                 new[1:] = (row[1:] != row[:-1]) | (term[1:] != term[:-1])
                 first = np.flatnonzero(new)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(use)).astype(np.int32)),
-                                                 pa.array((use - bounds[row]).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([pa.array(numbers[row[first]]), ids.take(pa.array(row[first])), pa.array(term[first].view(np.int64)), lists,
-                                                  pa.nulls(len(first), pa.int64())], ["row", "doc", "term", "positions", "n_words"])
-                yield pa.RecordBatch.from_arrays([pa.array(numbers), ids, pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.list_(pa.int32())),
-                                                  pa.array(np.diff(bounds))], ["row", "doc", "term", "positions", "n_words"])
+                positions = pa.ListArray.from_arrays(pa.array(np.append(first, len(use)).astype(np.int32)), pa.array((use - bounds[row]).astype(np.int32)))
+                lists = pa.StructArray.from_arrays([pa.array(term[first].view(np.int64)), positions], ["term", "positions"])
+                ends = np.searchsorted(row[first], np.arange(high - low + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(numbers), batch.column(0).slice(low, high - low), batch.column(2).slice(low, high - low), pa.array(np.diff(bounds)),
+                     pa.ListArray.from_arrays(pa.array(ends), lists)], ["row", "doc", "digest", "n_words", "postings"])
     return index
 
 
 def positional_index(docs: DataFrame, terms: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Store the postings (``row``, ``doc``, ``term``, ``positions``) and one row for each document with its ``n_words``.
+    """Store the index: ``row``, ``doc``, ``digest`` of the text, ``n_words`` and ``postings`` (``term``, ``positions``) of each document.
 
     ``row`` numbers the texts, so texts with the same key are never mixed up.
-    ``terms`` says which terms matter. They are sent to the tasks as a bit
-    filter of fixed size, so a few other terms may be stored as well.
+    A document's lists lie together, so a search meets them in one task and
+    nothing of the index is shuffled. ``terms`` says which terms matter. They are
+    sent to the tasks as a bit filter of fixed size, so a few others may be stored.
     """
     bits = terms.select(F.col("term").bitwiseAND(2**FILTER_BITS - 1).alias("bit")).distinct().toPandas()["bit"]
     wanted = np.zeros(2**FILTER_BITS, bool)
     wanted[bits.to_numpy(np.int64)] = True
-    return stored(docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(
-        _postings(wanted), "row long, doc long, term long, positions array<int>, n_words long"))
+    return stored(docs.select(F.col(key).cast("long"), F.col(text), text_digest(text)).mapInArrow(
+        _postings(wanted), "row long, doc long, digest long, n_words long, postings array<struct<term: long, positions: array<int>>>"))
+
+
+def text_digest(text: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
+def _lists(index: DataFrame) -> DataFrame:
+    """One row for each posting list: ``row``, ``doc``, ``term``, ``positions``."""
+    return index.select("row", "doc", F.explode("postings").alias("p")).select("row", "doc", "p.term", "p.positions")
+
+
+def _search(phrases: np.ndarray, size: np.ndarray, terms: np.ndarray, offsets: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Find phrases whose ``terms`` (columns, the rarest first) stand at ``offsets``."""
+
+    def places(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        lists = batch.column("postings")
+        each, text = lists.flatten(), np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        positions = each.field(1)
+        count = positions.value_lengths().to_numpy(zero_copy_only=False)
+        term, at = np.repeat(each.field(0).to_numpy(), count), positions.flatten().to_numpy().astype(np.int64)
+        place = (np.repeat(text, count) << 32) + at
+        by_term, by_place = np.argsort(term, kind="stable"), np.argsort(place)
+        sorted_terms, sorted_places, there = term[by_term], place[by_place], term[by_place]
+        low, high = np.searchsorted(sorted_terms, terms[:, 0], "left"), np.searchsorted(sorted_terms, terms[:, 0], "right")
+        total, begin = np.cumsum(high - low), 0
+        while begin < len(phrases):  # a bounded number of starts at a time
+            end = max(begin + 1, int(np.searchsorted(total, (total[begin - 1] if begin else 0) + STARTS, "right")))
+            uses = (high - low)[begin:end]
+            which = np.repeat(np.arange(begin, end), uses)
+            use = np.arange(len(which)) - np.repeat(np.cumsum(uses) - uses, uses) + low[which]
+            start = place[by_term[use]] - offsets[which, 0]
+            ok = (start >> 32) == (place[by_term[use]] >> 32)
+            which, start = which[ok], start[ok]
+            for k in range(1, terms.shape[1]):
+                wanted = start + offsets[which, k]
+                found = np.minimum(np.searchsorted(sorted_places, wanted), max(len(sorted_places) - 1, 0))
+                ok = (size[which] <= k) | ((sorted_places[found] == wanted) & (there[found] == terms[which, k])) if len(which) else np.zeros(0, bool)
+                which, start = which[ok], start[ok]
+            rows = pa.array(start >> 32)
+            yield pa.RecordBatch.from_arrays([pa.array(phrases[which]), batch.column("row").take(rows), batch.column("doc").take(rows),
+                                              pa.array(start & 0xFFFFFFFF), pa.array(size[which])], ["phrase", "row", "doc", "start", "size"])
+            begin = end
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), 1000):
+                yield from places(batch.slice(low, 1000))
+    return search
 
 
 def phrase_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """Every exact occurrence: ``phrase``, ``row``, ``doc``, ``start`` and ``size`` in words.
 
-    ``index`` and ``phrases`` (``phrase``, ``terms``, no phrase twice) are stored tables.
+    ``index`` and ``phrases`` (``phrase``, ``terms``, no phrase twice) are stored
+    tables. Phrases are searched BLOCK at a time, each block in all documents.
     """
     words = phrases.select("phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
-    counts = index.where("term is not null").join(hinted(stored(words.select("term").distinct())), "term", "left_semi").groupBy(
-        "term").agg(F.sum(F.size("positions")).alias("uses"))
-    rarity = Window.partitionBy("phrase").orderBy("uses", "offset")
-    ranked = words.join(counts, "term").withColumn("rank", F.row_number().over(rarity)).withColumn(
-        "found", F.count("*").over(Window.partitionBy("phrase")))
-    ranked = stored(ranked.where("found = size").drop("found", "uses"))  # a term without postings rules its phrase out
-    first = hinted(stored(ranked.where("rank = 1").drop("rank")))
-    starts = index.where("doc is not null").join(first, "term").select("phrase", "size", "row", "doc", "offset", F.explode("positions").alias("at"))
-    starts = starts.select("phrase", "size", "row", "doc", (F.col("at") - F.col("offset")).alias("start")).where("start >= 0")
-    for low, high in ((2, 2), (3, 10**6)):
-        starts = stored(starts)
-        terms = ranked.where(F.col("rank").between(low, high)).select("phrase", "term", "offset")
-        asked = stored(starts.join(hinted(stored(terms)), "phrase").withColumn("at", (F.col("start") + F.col("offset")).cast("int")))
-        met = index.drop("doc").join(hinted(asked), ["row", "term"]).where("array_contains(positions, at)")
-        met = met.groupBy("phrase", "size", "row", "doc", "start").agg(F.count("*").alias("met"))
-        starts = met.where(F.col("met") == F.least("size", F.lit(high)) - (low - 1)).drop("met").union(starts.where(F.col("size") < low))
-    return stored(starts)
+    counts = _lists(index).groupBy("term").agg(F.sum(F.size("positions")).alias("uses"))
+    ranked = words.join(counts, "term").groupBy("phrase", "size").agg(F.array_sort(F.collect_list(F.struct("uses", "offset", "term"))).alias("order"))
+    ranked = stored(ranked.where(F.size("order") == F.col("size")))  # a term without postings rules its phrase out
+    blocks, found = -(-ranked.count() // BLOCK), []
+    for block in range(blocks):
+        own = ranked.where(F.pmod("phrase", F.lit(blocks)) == block).select("phrase", "size", "order.offset", "order.term").toPandas()
+        size = own["size"].to_numpy(np.int64)
+        terms, offsets = np.zeros((2, len(own), max(size, default=1)), np.int64)
+        inside = np.arange(terms.shape[1]) < size[:, None]
+        terms[inside], offsets[inside] = (np.concatenate(list(own[c])) if len(own) else [] for c in ("term", "offset"))
+        found.append(index.select("row", "doc", "postings").mapInArrow(
+            _search(own["phrase"].to_numpy(np.int64), size, terms, offsets), "phrase long, row long, doc long, start long, size long"))
+    none = index.select(*[F.lit(0).cast("long").alias(c) for c in ("phrase", "row", "doc", "start", "size")]).where("false")
+    return stored(reduce(DataFrame.union, found, none))
 
 
 def proximity_matches(index: DataFrame, phrases: DataFrame, span: int = SPAN, least: int = LEAST_TERMS) -> DataFrame:
@@ -121,7 +171,7 @@ def proximity_matches(index: DataFrame, phrases: DataFrame, span: int = SPAN, le
     """
     kinds = F.array_distinct("terms")
     words = phrases.select("phrase", F.size(kinds).alias("kinds"), F.explode(kinds).alias("term")).withColumn("need", F.least("kinds", F.lit(least)))
-    postings = index.where("term is not null and doc is not null").drop("n_words")
+    postings = _lists(index)
     counts = postings.join(hinted(stored(words.select("term").distinct())), "term", "left_semi").groupBy("term").agg(
         F.sum(F.size("positions")).alias("uses"))
     rarity = Window.partitionBy("phrase").orderBy(F.coalesce("uses", F.lit(0)), "term")
@@ -136,31 +186,41 @@ def proximity_matches(index: DataFrame, phrases: DataFrame, span: int = SPAN, le
     return stored(found.where("met >= need").select("phrase", "row", "doc", "start", "end", "met"))
 
 
-def contamination(docs: DataFrame, tests: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text",
-                  item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """For every document: ``key``, ``n_words``, ``n_hit`` (words inside test phrases) and ``items`` (sorted, as text).
-
-    Documents with a NULL key are reported without hits; rows that repeat a
-    key share their hits. Tests without words match nothing.
-    """
-    phrases = stored(test_phrases(tests, window, item, item_text))
+def found_tests(docs: DataFrame, tests: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text",
+                item: str = "item_id", item_text: str = "text", least: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The index of ``docs``, and for each of its rows with a test phrase of ``least`` words or more: ``row``, ``n_hit``, ``items``."""
+    phrases = stored(test_phrases(tests, window, item, item_text).where(F.size("terms") >= least))
     unique = stored(phrases.groupBy("phrase").agg(F.first("terms").alias("terms")))
     index = positional_index(docs, unique.select(F.explode("terms").alias("term")), key, text)
     matches = phrase_matches(index, unique)
-    by_start = Window.partitionBy("doc").orderBy("start", "size")
+    by_start = Window.partitionBy("row").orderBy("start", "size")
     end = F.col("start") + F.col("size")
     reached = F.coalesce(F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    hits = matches.select("doc", "start", "size").distinct().select("doc", F.greatest(F.lit(0), end - F.greatest("start", reached)).alias("new"))
-    hits = hits.groupBy("doc").agg(F.sum("new").cast("long").alias("n_hit"))
-    items = matches.select("doc", "phrase").distinct().join(phrases.select("item", "phrase").distinct(), "phrase")
-    items = items.groupBy("doc").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    every = index.where("n_words is not null").select("doc", "n_words")
-    return every.join(hinted(stored(hits.join(items, "doc", "left"))), "doc", "left").select(
+    hits = matches.select("row", "start", "size").distinct().select("row", F.greatest(F.lit(0), end - F.greatest("start", reached)).alias("new"))
+    hits = hits.groupBy("row").agg(F.sum("new").cast("long").alias("n_hit"))
+    items = matches.select("row", "phrase").distinct().join(phrases.select("item", "phrase").distinct(), "phrase")
+    items = items.groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return index, hits.join(items, "row", "left")
+
+
+def contamination(docs: DataFrame, tests: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text",
+                  item: str = "item_id", item_text: str = "text") -> DataFrame:
+    """For every document: ``key``, ``n_words``, ``n_hit`` (words inside test phrases) and ``items`` (sorted, as text).
+
+    Every row is judged by its own text, also where keys repeat or are NULL.
+    Tests without words match nothing, and an empty table gives no rows.
+    """
+    index, found = found_tests(docs, tests, window, key, text, item, item_text)
+    return index.select("row", "doc", "n_words").join(found, "row", "left").select(
         F.col("doc").alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
-def drop_contaminated(docs: DataFrame, tests: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that contain a test passage; rows without a key stay."""
-    found = stored(contamination(docs, tests, key=key, text=text).where("n_hit > 0").select(F.col(key).alias("_found")).distinct())
-    return docs.join(hinted(found), docs[key] == found["_found"], "left_anti")
+def drop_contaminated(docs: DataFrame, tests: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST_TERMS) -> DataFrame:
+    """``docs`` without the documents that contain a test passage, whatever their key.
+
+    Tests of fewer than ``least`` words are left out: a single word would drop every document that has it.
+    """
+    index, found = found_tests(docs, tests, key=key, text=text, least=least)
+    found = stored(index.join(found, "row", "left_semi").select(F.col("doc").alias("_doc"), F.col("digest").alias("_digest")).distinct())
+    return docs.join(found, docs[key].cast("long").eqNullSafe(found["_doc"]) & (text_digest(text) == found["_digest"]), "left_anti")

@@ -11,6 +11,7 @@ import pytest
 from corpus_pipeline import near_copies
 from pyspark.sql import functions as F
 from quoteline.llm.components import connected_components
+from quoteline.llm import decontamination
 from quoteline.llm.decontamination import contamination, drop_contaminated, phrase_matches, positional_index, proximity_matches
 from quoteline.llm.decontamination import test_phrases as find_phrases
 from quoteline.llm.exact_dedup import drop_copies, exact_groups
@@ -123,7 +124,7 @@ def test_contamination(spark):
                         hit |= set(range(start, start + len(part)))
                         named.add(str(item))
         assert (found[k]["n_words"], found[k]["n_hit"], found[k]["items"]) == (len(own), len(hit), sorted(named))
-    assert {r["doc_id"] for r in drop_contaminated(docs, items.where("item_id < 3")).collect()} == {3, 4, 8, 9, 10, 11, 12}
+    assert {r["doc_id"] for r in drop_contaminated(docs, items.where("item_id < 3"), least=1).collect()} == {3, 4, 8, 9, 10, 11, 12}
 
 
 def test_contamination_of_repeated_rows(spark):
@@ -131,7 +132,25 @@ def test_contamination_of_repeated_rows(spark):
     rows = [(1, f"so {passage} it is")] * 2 + [(2, passage), (2, "one two"), (3, "one two three four five"), (3, "a b c d e six seven eight nine ten")]
     docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, passage)], "item_id long, text string")
     found = sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in contamination(docs, items).collect())
-    assert found == [(1, 13, 10, ["7"])] * 2 + [(2, 2, 10, ["7"]), (2, 10, 10, ["7"]), (3, 5, 0, []), (3, 10, 0, [])]
+    assert found == [(1, 13, 10, ["7"])] * 2 + [(2, 2, 0, []), (2, 10, 10, ["7"]), (3, 5, 0, []), (3, 10, 0, [])]
+
+
+def test_contaminated_rows_go_whatever_their_key(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(None, passage, 1), (None, "fine", 2), (3, passage, 3), (3, "one", 4), (4, None, 5)], "doc_id long, text string, n_words int")
+    items = spark.createDataFrame([(7, passage), (8, "fine")], "item_id long, text string")
+    assert {r["n_words"] for r in drop_contaminated(docs, items).collect()} == {2, 4, 5}
+    assert {r["n_words"] for r in drop_contaminated(docs, items, least=1).collect()} == {4, 5}
+
+
+def test_phrases_are_searched_in_blocks(spark, monkeypatch):
+    draw = random.Random(4)
+    texts = [text(draw, 30) for _ in range(20)]
+    docs, items = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(texts[:9])), "item_id long, text string")
+    whole = sorted(tuple(r) for r in contamination(docs, items).collect())
+    monkeypatch.setattr(decontamination, "BLOCK", 50)
+    monkeypatch.setattr(decontamination, "STARTS", 3)
+    assert sorted(tuple(r) for r in contamination(docs, items).collect()) == whole and sum(r[2] == 30 for r in whole) >= 9
 
 
 def test_changed_test_passages_are_found_by_proximity(spark):
