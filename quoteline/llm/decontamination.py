@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteline.llm.memory import tidy
 from quoteline.llm.stored import hinted, stored
 from quoteline.llm.words import NOT_ALPHANUMERIC, find_words, run_hashes, text_slices
 
@@ -89,7 +90,7 @@ def positional_index(docs: DataFrame, terms: DataFrame, key: str = "doc_id", tex
     wanted = np.zeros(2**FILTER_BITS, bool)
     wanted[bits.to_numpy(np.int64)] = True
     return stored(docs.select(F.col(key).cast("long"), F.col(text), text_digest(text)).mapInArrow(
-        _postings(wanted), "row long, doc long, digest long, n_words long, postings array<struct<term: long, positions: array<int>>>"))
+        tidy(_postings(wanted)), "row long, doc long, digest long, n_words long, postings array<struct<term: long, positions: array<int>>>"))
 
 
 def text_digest(text: str) -> Column:
@@ -158,7 +159,7 @@ def phrase_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
         inside = np.arange(terms.shape[1]) < size[:, None]
         terms[inside], offsets[inside] = (np.concatenate(list(own[c])) if len(own) else [] for c in ("term", "offset"))
         found.append(index.select("row", "doc", "postings").mapInArrow(
-            _search(own["phrase"].to_numpy(np.int64), size, terms, offsets), "phrase long, row long, doc long, start long, size long"))
+            tidy(_search(own["phrase"].to_numpy(np.int64), size, terms, offsets)), "phrase long, row long, doc long, start long, size long"))
     none = index.select(*[F.lit(0).cast("long").alias(c) for c in ("phrase", "row", "doc", "start", "size")]).where("false")
     return stored(reduce(DataFrame.union, found, none))
 

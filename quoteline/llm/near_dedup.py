@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteline.llm.memory import tidy
 from quoteline.llm.minhash import distinct_sets, leave_one_out_keys, long_lists, min_hashes
 from quoteline.llm.similar import similar_components
 from quoteline.llm.stored import hinted, stored
@@ -87,13 +88,13 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingl
     the smallest id; a row with a NULL key is linked with nothing.
     """
     plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    described = stored(plain.mapInArrow(_describe(shingle, *chunks_for(percent)), "id long, n_shingles long, node long, keys array<long>"))
+    described = stored(plain.mapInArrow(tidy(_describe(shingle, *chunks_for(percent))), "id long, n_shingles long, node long, keys array<long>"))
     known = described.where("id is not null and node is not null")
     nodes = stored(known.groupBy("node").agg(F.min("id").alias("id")))
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         reps = hinted(stored(nodes.join(wanted, "node", "left_semi").select("id").distinct()))
-        return plain.join(reps, "id", "left_semi").mapInArrow(_full_sets(shingle), "node long, set array<long>")
+        return plain.join(reps, "id", "left_semi").mapInArrow(tidy(_full_sets(shingle)), "node long, set array<long>")
 
     parts = similar_components(known.select(F.explode("keys").alias("key"), "node"), sets_of, percent)
     linked = stored(nodes.join(parts, "node", "left").select("node", "id", F.coalesce("component", "node").alias("part")))

@@ -22,12 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteline.llm.memory import tidy
 from quoteline.llm.stored import stored
 
 CAPACITY = 4096
 END_ID = 1
 CACHED_WORDS = 300_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 BUCKET_ROWS = 200_000
 
 # Letters that keep their form under Unicode normalisation, and whose lower case doesn't depend on their neighbours.
@@ -138,7 +139,7 @@ def token_pieces(docs: DataFrame, model: str, capacity: int = CAPACITY, key: str
             yield _piece_batch(out)
 
     return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(
-        cut, "id long, piece int, start long, length long, ids binary").withColumnRenamed("id", key)
+        tidy(cut), "id long, piece int, start long, length long, ids binary").withColumnRenamed("id", key)
 
 
 def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:

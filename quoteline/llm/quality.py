@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteline.llm.memory import release_memory
 from quoteline.llm.minhash import distinct_sets
 from quoteline.llm.words import BLANKS, find_words, separators, text_slices
 
@@ -70,7 +71,9 @@ def _runs(sets: tuple) -> tuple[np.ndarray, np.ndarray]:
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def features(texts: pd.Series) -> pd.Series:
-    return pd.Series(list(text_features(pa.array(texts, pa.large_string(), from_pandas=True))))
+    found = pd.Series(list(text_features(pa.array(texts, pa.large_string(), from_pandas=True))))
+    release_memory()
+    return found
 
 
 @dataclass

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteline.llm.components import connected_components
+from quoteline.llm.memory import tidy
 from quoteline.llm.minhash import long_lists, min_hashes, packed_bits
 from quoteline.llm.stored import hinted, stored
 
@@ -158,7 +159,7 @@ def similar_components(members: DataFrame, sets_of: Callable[[DataFrame], DataFr
         sets = stored(sets.dropDuplicates(["node"]))
     links = stored(confirmed(crowd.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(),
                              sets, percent))
-    sketches = stored(sets.mapInArrow(_sketches, "node long, sketch array<long>"))
+    sketches = stored(sets.mapInArrow(tidy(_sketches), "node long, sketch array<long>"))
     for nearest in (True, False):
         links = stored(links.union(confirmed(_open_pairs(crowd, connected_components(links), sketches, percent, nearest), sets, percent)))
     return connected_components(links)
