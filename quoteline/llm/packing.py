@@ -87,6 +87,12 @@ class WordTokens:
         return np.frombuffer(b"".join(parts), "<u4")[at], start[bounds - bounds[0]]
 
 
+def vocabulary_size(model: str) -> int:
+    from tokenizers import Tokenizer
+
+    return 1 + max(Tokenizer.from_str(model).get_vocab().values())
+
+
 def text_parts(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[list[int], pa.Array]]:
     """Row numbers and texts, about ``limit`` bytes at a time; longer texts come in parts, cut at a blank."""
     rows, parts, held = [], [], 0
@@ -104,8 +110,8 @@ def text_parts(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[list
         yield rows, pa.array(parts, pa.large_string())
 
 
-def token_pieces(docs: DataFrame, model: str, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Tokenise and cut: ``key``, ``piece``, ``start``, ``length``, ``ids`` (32-bit little-endian).
+def token_pieces(docs: DataFrame, model: str, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text", short: bool = False) -> DataFrame:
+    """Tokenise and cut: ``key``, ``piece``, ``start``, ``length``, ``ids`` (32-bit little-endian, 16-bit if ``short``).
 
     ``model`` is the content of a tokenizer file. Every text is followed by
     END_ID, so an empty or NULL text is one piece of length 1. Only texts
@@ -116,7 +122,7 @@ def token_pieces(docs: DataFrame, model: str, capacity: int = CAPACITY, key: str
 
     def pieces(keys: pa.Array, row: int, ids: bytes) -> list[tuple]:
         ids += end
-        return [(keys[row].as_py(), k, k * capacity, len(part) // 4, part) for k, part in enumerate(
+        return [(keys[row].as_py(), k, k * capacity, len(part) // 4, np.frombuffer(part, "<u4").astype("<u2").tobytes() if short else part) for k, part in enumerate(
             ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,7 +284,10 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def training_sequences(docs: DataFrame, model: str, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each sequence: ``sequence_id``, ``doc_ids``, ``lengths`` and the joined ``ids`` (32-bit little-endian)."""
+    short = vocabulary_size(model) <= 1 << 16  # half the bytes to shuffle
     part = F.struct("offset", F.col(key).alias("doc"), "length", "ids")
-    rows = packed(token_pieces(docs, model, capacity, key, text), capacity).groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
-    return rows.select("sequence_id", F.col("parts.doc").alias("doc_ids"), F.col("parts.length").alias("lengths"),
-                       F.aggregate("parts", F.lit(b""), lambda all_, x: F.concat(all_, x["ids"])).alias("ids"))
+    rows = packed(token_pieces(docs, model, capacity, key, text, short), capacity).groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    ids = F.aggregate("parts", F.lit(b""), lambda all_, x: F.concat(all_, x["ids"]))
+    if short:
+        ids = F.unhex(F.regexp_replace(F.hex(ids), "(.{4})", "$10000"))  # group 1, then four zeros
+    return rows.select("sequence_id", F.col("parts.doc").alias("doc_ids"), F.col("parts.length").alias("lengths"), ids.alias("ids"))
