@@ -10,9 +10,11 @@ leaves one line of each component.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteline.llm.minhash import distinct_sets
 from quoteline.llm.repeats import Units, repeated_units
 from quoteline.llm.words import mixed, range_hashes
 
@@ -40,7 +42,18 @@ def lines(data: np.ndarray, offsets: np.ndarray) -> Units:
     count = np.where(size >= LEAST_SHINGLED, size - SHINGLE + 1, 0)
     starts = np.append(0, np.cumsum(count))[:-1]
     at = np.repeat(first - starts, count) + np.arange(count.sum())
-    return Units(row, number, number + 1, mixed(range_hashes(data, first, first + size)), starts, range_hashes(data, at, at + SHINGLE))
+    return Units(row, number, number + 1, mixed(range_hashes(data, first, first + size)), starts, range_hashes(data, at, at + SHINGLE),
+                 (first, first + size))
+
+
+def line_shingles(content: pa.BinaryArray) -> pa.ListArray:
+    """The distinct shingles of lines with LEAST_SHINGLED bytes or more."""
+    offsets = np.frombuffer(content.buffers()[1], np.int32)[content.offset:content.offset + len(content) + 1].astype(np.int64)
+    data = np.frombuffer(content.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    first, count = offsets[:-1] - offsets[0], np.diff(offsets) - SHINGLE + 1
+    at = np.repeat(first - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())
+    _, starts, values, _ = distinct_sets(np.repeat(np.arange(len(count)), count), range_hashes(data, at, at + SHINGLE))
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values.view(np.int64)))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -49,7 +62,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     The line of the smallest key, then number, is kept. Empty lines are
     never touched.
     """
-    units = repeated_units(docs, lines, BANDS, ROWS, PERCENT, key, text)
+    units = repeated_units(docs, lines, BANDS, ROWS, PERCENT, key, text, line_shingles)
     groups = units.groupBy("part").agg(F.min(F.struct("id", "first")).alias("stays"))
     return units.join(groups, "part").select(
         F.col("id").alias(key), F.col("first").alias("line"), (F.struct("id", "first") == F.col("stays")).alias("kept"),

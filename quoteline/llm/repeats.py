@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteline.llm.minhash import band_keys, distinct_sets, long_lists, min_hashes
-from quoteline.llm.similar import similar_components
+from quoteline.llm.similar import as_stored, similar_components
 from quoteline.llm.stored import hinted, stored
 from quoteline.llm.words import text_slices
 
@@ -25,7 +25,8 @@ from quoteline.llm.words import text_slices
 class Units:
     """Units of some texts: row, first and end position, digest; ``values[starts[k]:starts[k + 1]]`` are the shingles of unit k.
 
-    A unit without shingles is alike only to those with its digest.
+    A unit without shingles is alike only to those with its digest. ``content``
+    has the first and end byte of each unit if that is smaller than its shingles.
     """
 
     row: np.ndarray
@@ -34,14 +35,16 @@ class Units:
     node: np.ndarray
     starts: np.ndarray
     values: np.ndarray
+    content: tuple[np.ndarray, np.ndarray] | None = None
 
 
 def repeated_units(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], Units], bands: int, rows: int, percent: int,
-                   key: str, text: str) -> DataFrame:
+                   key: str, text: str, unpack: Callable[[pa.Array], pa.ListArray] | None = None) -> DataFrame:
     """``id``, ``first``, ``end`` and ``part`` (component) of all units that occur, alike, more than once.
 
-    ``find`` gets the bytes of some texts and where each begins. Rows with a
-    NULL key are left out.
+    ``find`` gets the bytes of some texts and where each begins. ``unpack``
+    makes shingle sets of units' bytes; with it, units are shuffled as bytes.
+    Rows with a NULL key are left out.
     """
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
@@ -62,11 +65,18 @@ def repeated_units(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], Uni
             for low, high, data, offsets in text_slices(batch.column(1)):
                 units = find(data, offsets)
                 sizes = np.diff(np.append(units.starts, len(units.values)))
-                own, first, values, _ = distinct_sets(np.repeat(np.arange(len(sizes)), sizes), units.values)
+                if unpack:
+                    own = np.flatnonzero(sizes)
+                    begin, length = units.content[0][own], (units.content[1] - units.content[0])[own]
+                    ends = np.append(0, np.cumsum(length))
+                    at = np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])
+                    sets = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[at])])
+                else:
+                    own, first, values, _ = distinct_sets(np.repeat(np.arange(len(sizes)), sizes), units.values)
+                    sets = pa.ListArray.from_arrays(pa.array(np.append(first, len(values)).astype(np.int32)), pa.array(values.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low).take(pa.array(units.row[own])), pa.array(units.first[own].astype(np.int32)),
-                     pa.array(units.node[own].view(np.int64)), pa.ListArray.from_arrays(
-                         pa.array(np.append(first, len(values)).astype(np.int32)), pa.array(values.view(np.int64)))],
+                     pa.array(units.node[own].view(np.int64)), sets],
                     ["id", "first", "node", "set"])
 
     units = stored(plain.mapInArrow(describe, "id long, first int, end int, node long, keys array<long>"))
@@ -75,10 +85,10 @@ def repeated_units(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], Uni
         places = units.join(hinted(stored(wanted)), "node", "left_semi").groupBy("node").agg(F.min(F.struct("id", "first")).alias("place"))
         places = hinted(stored(places.select("node", "place.*")))
         sets = plain.join(hinted(stored(places.select("id").distinct())), "id", "left_semi").mapInArrow(
-            full_sets, "id long, first int, node long, set array<long>")
+            full_sets, f"id long, first int, node long, set {'binary' if unpack else 'array<long>'}")
         return sets.join(places, ["id", "first", "node"], "left_semi").select("node", "set")
 
-    parts = similar_components(units.select(F.explode("keys").alias("key"), "node"), sets_of, percent)
+    parts = similar_components(units.select(F.explode("keys").alias("key"), "node"), sets_of, percent, unpack or as_stored)
     again = units.groupBy("node").agg(F.count("*").alias("times")).join(parts, "node", "left").where("times > 1 or component is not null")
     again = hinted(stored(again.select("node", F.coalesce("component", "node").alias("part"))))
     return stored(units.select("id", "first", "end", "node").join(again, "node").drop("node"))

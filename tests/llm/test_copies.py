@@ -7,11 +7,12 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from corpus_pipeline import near_copies
 from pyspark.sql import functions as F
 from quoteline.llm.components import connected_components
-from quoteline.llm import decontamination
+from quoteline.llm import decontamination, similar
 from quoteline.llm.decontamination import contamination, drop_contaminated, phrase_matches, positional_index, proximity_matches
 from quoteline.llm.decontamination import test_phrases as find_phrases
 from quoteline.llm.exact_dedup import drop_copies, exact_groups
@@ -217,3 +218,39 @@ def test_empty_tables(spark, docs):
     for found in (exact_groups(none), drop_copies(none), near_groups(none), contamination(none, items), repeated_passages(none), repeated_lines(none)):
         assert found.count() == 0
     assert contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_near_copies_that_hardly_agree_are_compared_in_full(spark, monkeypatch):
+    """Made-up texts around 85% alike: most pairs are near, few agree, and one key spans many blocks."""
+    monkeypatch.setattr(similar, "BLOCK", 8)
+    draw = random.Random(21)
+    names = [f"n{k}" for k in range(100_000)]
+    base, texts = draw.sample(names, 300), []
+    for _ in range(70):
+        words = list(base)
+        for at in draw.sample(range(0, 300, 3), draw.randint(4, 13)):
+            words[at] = draw.choice(names)
+        texts.append(" ".join(words))
+    sets, label = [shingles(t) for t in texts], list(range(70))
+    for a, b in combinations(range(70), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    assert 5 < len(set(label)) < 65
+    found = near_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(label))
+
+
+def test_spanning_forest():
+    draw = np.random.default_rng(2)
+    a, b = draw.integers(0, 300, (2, 400))
+    left, right = similar.spanning_forest(a, b)
+
+    def parts(pairs) -> set:
+        root = list(range(300))
+        for x, y in pairs:
+            root = [root[y] if r == root[x] else r for r in root]
+        return {tuple(k for k in range(300) if root[k] == r) for r in root}
+
+    links = list(zip(left.tolist(), right.tolist(), strict=True))
+    assert parts(links) == parts(zip(a.tolist(), b.tolist(), strict=True)) and len(links) == 300 - len(parts(links))
