@@ -91,10 +91,11 @@ def quoted_premium_gaps(contracts: DataFrame, vehicles: DataFrame, request_vehic
     agreed = vehicles.where(is_live("is_deleted") & F.col("contract_amount").isNotNull()).select(
         "counsel_vehicle_id", "counsel_id", F.col("contract_amount").alias("premium"))
     agreed = agreed.join(contracts.select("counsel_id", F.col("join_insurer_code").alias("insurer")), "counsel_id")
-    quotes = explode_amounts(estimates, keep=["estimate_id", "request_vehicle_id", "created_at"])
-    quotes = quotes.join(request_vehicles.select("request_vehicle_id", "counsel_vehicle_id").distinct(), "request_vehicle_id")
+    # An estimate's size says little of the amounts in its text, so they are spread out after the join, and no side is sent through the driver.
+    requested = request_vehicles.select("request_vehicle_id", "counsel_vehicle_id").distinct().hint("merge")
+    quotes = explode_amounts(estimates.join(requested, "request_vehicle_id"), keep=["estimate_id", "counsel_vehicle_id", "created_at"])
     latest = quotes.groupBy("counsel_vehicle_id", "insurer").agg(
         F.max_by(F.struct("estimate_id", "amount"), F.struct("created_at", "estimate_id")).alias("quote"))
-    return agreed.join(latest, ["counsel_vehicle_id", "insurer"]).select(
+    return agreed.join(latest.hint("merge"), ["counsel_vehicle_id", "insurer"]).select(
         "counsel_vehicle_id", "counsel_id", "insurer", F.col("quote.estimate_id").alias("estimate_id"), F.col("quote.amount").alias("quoted_amount"), "premium",
         (F.col("premium") - F.col("quote.amount")).alias("gap"))

@@ -80,3 +80,9 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
     assert any("Not(EqualNullSafe(is_deleted,true))" in line for line in pushed)
     # The long free-text column of the log is never read.
     assert "description" not in plan
+
+
+def test_amounts_of_estimates_are_not_broadcast(spark, sf001):
+    details = plan_text(catalog.quoted_premium_gaps(spark, sf001)).split("\n\n")
+    joins = [part for part in details if "_vehicle_id" in part.partition("Left keys")[2].partition("Right keys")[0]]
+    assert len(joins) == 2 and all("SortMergeJoin" in part for part in joins), joins
