@@ -1,12 +1,14 @@
 """Shared pieces of the streaming jobs.
 
-Streams read an extract's files as they arrive (the Parquet file source, one
-file per micro-batch by default) and keep a result current through
-``foreachBatch``. Each micro-batch writes only the rows it changed, to a folder
-named after the batch, so it costs its own size, never that of the result. The
-current result is the newest row of each key, one grouped aggregate at read
-time. Spark's checkpoint keeps track of finished batches: after a stop it runs
-the unfinished one again, which replaces that batch's folder.
+Streams read an extract's files as they arrive (the Parquet file source) and
+keep a result current through ``foreachBatch``. A micro-batch takes files by
+their size, not by their number: each one opens and saves the state of all
+partitions, so many small files must not mean as many batches. It writes only
+the rows it changed, to a folder named after the batch, so writing costs the
+batch's own size, never that of the result. The current result is the newest
+row of each key, one grouped aggregate at read time. Spark's checkpoint keeps
+track of finished batches: after a stop it runs the unfinished one again,
+which replaces that batch's folder.
 """
 
 from __future__ import annotations
@@ -20,15 +22,19 @@ from pyspark.sql import types as T
 
 from quoteline.sources.schemas import SCHEMAS
 
+# Most that a micro-batch reads; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
 
-def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of extract ``name``.
+
+def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files of extract ``name``, up to BATCH_BYTES or ``files_per_batch`` files at a time.
 
     ``source`` is either a folder holding only that extract's files, or the
     folder of all extracts, in which case the files named ``<name>.parquet``
     are picked out with a glob filter.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(SCHEMAS[name]).option(*limit)
     table_dir = os.path.join(source, f"{name}.parquet")
     if os.path.isdir(table_dir):
         return reader.parquet(table_dir)

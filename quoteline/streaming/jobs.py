@@ -55,7 +55,7 @@ def stream_point_balances(spark: SparkSession, source: str, work: str, files_per
     return latest_per_key(spark, result, ["user_id"], BALANCES_SCHEMA, compact_every)
 
 
-def stream_daily_channel_counts(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
+def stream_daily_channel_counts(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None,
                                 compact_every: int = 50) -> DataFrame:
     result = os.path.join(work, "result")
     apps = read_stream(spark, source, "counsel_application", files_per_batch).dropDuplicates(["counsel_id"])

@@ -86,9 +86,9 @@ def test_stream_equals_batch_after_restart(spark, sf001, scratch, job, name, bat
     work = os.path.join(scratch, "work")
     fn = getattr(ST, job)
     # First run sees half the files; the restart sees all of them.
-    fn(spark, flat_folder(spark, os.path.join(scratch, "a"), name, files[:2]), work, compact_every=compact_every)
+    fn(spark, flat_folder(spark, os.path.join(scratch, "a"), name, files[:2]), work, 1, compact_every)
     source = flat_folder(spark, os.path.join(scratch, "a"), name, files[2:])
-    result = fn(spark, source, work, compact_every=compact_every)
+    result = fn(spark, source, work, 1, compact_every)
     assert result.groupBy(key).count().where("count > 1").count() == 0
     con = compare.duck(sf001)
     problem = compare.diff(result, con, reference_sql(batch_sql))
@@ -99,7 +99,7 @@ def test_stream_daily_channel_counts_match_batch(spark, sf001, scratch):
     split = split_into_files(read_table(spark, sf001, "counsel_application"), scratch, "counsel_application", 3)
     files = [os.path.join(split, f"part={i:03d}") for i in range(3)]
     source = flat_folder(spark, os.path.join(scratch, "a"), "counsel_application", files)
-    result = ST.stream_daily_channel_counts(spark, source, os.path.join(scratch, "work"))
+    result = ST.stream_daily_channel_counts(spark, source, os.path.join(scratch, "work"), 1)
     expected = (
         read_table(spark, sf001, "counsel_application").dropDuplicates(["counsel_id"])
         .groupBy(F.to_date("created_at").alias("day"), "channel_path").agg(F.count("*").alias("consultations"))
@@ -113,14 +113,31 @@ def test_stream_change_merge_equals_batch_merge(spark, sf001, scratch):
     files = [os.path.join(split, f"part={i:03d}") for i in range(3)]
     work = os.path.join(scratch, "work")
     start = read_table(spark, sf001, "counsel_application")
-    ST.stream_change_merge(spark, start, flat_folder(spark, os.path.join(scratch, "a"), "counsel_application_changes", files[:1]), work)
+    ST.stream_change_merge(spark, start, flat_folder(spark, os.path.join(scratch, "a"), "counsel_application_changes", files[:1]), work, 1)
     source = flat_folder(spark, os.path.join(scratch, "a"), "counsel_application_changes", files[1:])
-    streamed = ST.stream_change_merge(spark, start, source, work)
+    streamed = ST.stream_change_merge(spark, start, source, work, 1)
     batch = IN.merge_changes(start, changes)
     key_time = "counsel_id", F.coalesce("updated_at", "created_at").alias("t")
     assert sorted_rows(streamed.select(*key_time)) == sorted_rows(batch.select(*key_time))
 
 
+SMALL_FILES = {
+    "stream_daily_channel_counts": ("counsel_application", "id counsel_id", "timestamp_ntz'2025-01-01' created_at", "'WEB' channel_path"),
+}
+
+
+@pytest.mark.parametrize("job", SMALL_FILES)
+def test_small_files_share_a_batch(spark, scratch, job):
+    name, *columns = SMALL_FILES[job]
+    rows = spark.range(60, numPartitions=6).selectExpr(*columns)
+    rows.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    work = os.path.join(scratch, "work")
+    start = [read_table(spark, scratch, name).limit(0)] if job == "stream_change_merge" else []
+    result = getattr(ST, job)(spark, *start, scratch, work)
+    assert result.count() == (1 if job == "stream_daily_channel_counts" else 60)
+    assert [f for f in os.listdir(os.path.join(work, "checkpoint", "commits")) if not f.startswith(".")] == ["0"]
+
+
 def test_conform_twice_writes_the_same_tables(spark, sf001, scratch):
     out = os.path.join(scratch, "conformed")
     first = sorted_rows(IN.conform_sources(spark, sf001, out, tables=("counsel_application", "users")))
