@@ -40,7 +40,7 @@ def stream_status_milestones(spark: SparkSession, source: str, work: str, files_
     return latest_per_key(spark, result, ["counsel_id"], MILESTONES_SCHEMA, compact_every)
 
 
-def stream_point_balances(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
+def stream_point_balances(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None,
                           compact_every: int = 50) -> DataFrame:
     result = os.path.join(work, "result")
     ledger = read_stream(spark, source, "ad_point_transactions", files_per_batch).dropDuplicates(["id"])

@@ -123,6 +123,7 @@ def test_stream_change_merge_equals_batch_merge(spark, sf001, scratch):
 
 SMALL_FILES = {
     "stream_daily_channel_counts": ("counsel_application", "id counsel_id", "timestamp_ntz'2025-01-01' created_at", "'WEB' channel_path"),
+    "stream_point_balances": ("ad_point_transactions", "id", "id user_id", "'COMPLETED' status"),
 }
 
 
