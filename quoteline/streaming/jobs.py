@@ -24,7 +24,7 @@ BALANCES_SCHEMA = "user_id bigint, point_balance bigint, points_used bigint, poi
 CHANNEL_SCHEMA = "day date, channel_path string, consultations bigint"
 
 
-def stream_status_milestones(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
+def stream_status_milestones(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None,
                              compact_every: int = 50) -> DataFrame:
     result = os.path.join(work, "result")
     log = read_stream(spark, source, "counsel_status_log", files_per_batch).dropDuplicates(["log_id"])
