@@ -65,7 +65,7 @@ def stream_daily_channel_counts(spark: SparkSession, source: str, work: str, fil
     return latest_per_key(spark, result, ["day", "channel_path"], CHANNEL_SCHEMA, compact_every)
 
 
-def stream_change_merge(spark: SparkSession, start: DataFrame, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_change_merge(spark: SparkSession, start: DataFrame, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Upsert the change feed, as it arrives, into a table that starts as ``start``.
 
     Each batch of changes is loaded into the current copy like any delivery, so

@@ -125,6 +125,7 @@ SMALL_FILES = {
     "stream_daily_channel_counts": ("counsel_application", "id counsel_id", "timestamp_ntz'2025-01-01' created_at", "'WEB' channel_path"),
     "stream_point_balances": ("ad_point_transactions", "id", "id user_id", "'COMPLETED' status"),
     "stream_status_milestones": ("counsel_status_log", "id log_id", "id counsel_id"),
+    "stream_change_merge": ("counsel_application_changes", "id counsel_id", "timestamp_ntz'2025-01-01' created_at"),
 }
 
 
