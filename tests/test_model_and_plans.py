@@ -6,11 +6,13 @@ import contextlib
 import io
 
 import pytest
+from builders import consultation, write_extracts
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from quoteline import catalog
 from quoteline.operators.risk import contract_features, fit_risk_model, score
+from quoteline.plans import quality
 from quoteline.sources.tables import sources
 
 
@@ -86,3 +88,16 @@ def test_amounts_of_estimates_are_not_broadcast(spark, sf001):
     details = plan_text(catalog.quoted_premium_gaps(spark, sf001)).split("\n\n")
     joins = [part for part in details if "_vehicle_id" in part.partition("Left keys")[2].partition("Right keys")[0]]
     assert len(joins) == 2 and all("SortMergeJoin" in part for part in joins), joins
+
+
+def test_integrity_counts_in_fixed_width_sums(spark, scratch):
+    # Invented rows with one fault of each kind, delivered twice.
+    rows = [consultation(1, "CLOSED", user_id=7), consultation(2, "NO_SUCH_STATUS", user_id=8), consultation(2, "CLOSED", user_id=8),
+            consultation(None, "CLOSED", user_id=7)]
+    folder = write_extracts(spark, scratch, counsel_application=rows * 2, users=[{"id": 7}], customers=[{"customer_id": 1}], manager=[{"id": 1}])
+    report = quality.integrity_report(sources(spark, folder))
+    assert sorted(map(tuple, report.collect())) == [
+        ("null_key", "counsel_application", 2), ("orphan", "counsel_application.user_id->users.id", 2),
+        ("repeated_key", "counsel_application", 1), ("unknown_code", "counsel_application.counsel_status", 1)]
+    plan = plan_text(report)
+    assert "ObjectHashAggregate" not in plan and "collect_list" not in plan
