@@ -97,7 +97,16 @@ def _rank(name: str, load: Column | None = None) -> Column:
 
 def _one_per_key(rows: DataFrame, name: str, rank: Column) -> DataFrame:
     columns = [*SCHEMAS[name].names, "feed", "key_range"]
-    return rows.groupBy(F.col(columns[0]).alias("_key")).agg(F.max_by(F.struct(*columns), rank).alias("row")).select("row.*")
+    return rows.groupBy("key_range", F.col(columns[0]).alias("_key")).agg(F.max_by(F.struct(*columns), rank).alias("row")).select("row.*")
+
+
+def current_rows(versions: DataFrame, name: str) -> DataFrame:
+    """The version of each key that counts, of all that arrived.
+
+    Rows are dealt out once, by key range and key: that serves choosing the
+    versions as well as writing each range in few files.
+    """
+    return _one_per_key(versions.repartitionByRange("key_range", SCHEMAS[name].names[0]), name, _rank(name, F.col("load")))
 
 
 def new_rows(delivered: DataFrame, held: DataFrame, name: str, mark) -> DataFrame:
@@ -143,8 +152,7 @@ def load_table(spark: SparkSession, warehouse: str, name: str, *feeds: DataFrame
     changed = [r["key_range"] for r in versions.where(F.col("load") == load).select("key_range").distinct().collect()]
     if changed:
         ranges = F.col("key_range").isin(changed)
-        rows = _one_per_key(versions.where(ranges), name, _rank(name, F.col("load")))
-        rows.repartitionByRange("key_range", columns[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("key_range").parquet(current)
+        current_rows(versions.where(ranges), name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("key_range").parquet(current)
         latest = _held(spark, warehouse, name).where(ranges).agg(F.max(row_time(name))).first()[0]
         mark = max((t for t in (mark, latest) if t is not None), default=None)
         _finish(spark, warehouse, name, load, mark)

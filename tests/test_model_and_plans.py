@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteline import catalog
 from quoteline.operators.risk import contract_features, fit_risk_model, score
-from quoteline.plans import quality
+from quoteline.plans import loading, quality
 from quoteline.sources.tables import sources
 
 
@@ -101,3 +101,9 @@ def test_integrity_counts_in_fixed_width_sums(spark, scratch):
         ("repeated_key", "counsel_application", 1), ("unknown_code", "counsel_application.counsel_status", 1)]
     plan = plan_text(report)
     assert "ObjectHashAggregate" not in plan and "collect_list" not in plan
+
+
+def test_current_copies_are_written_after_one_shuffle(spark, sf001):
+    versions = sources(spark, sf001).raw("customers").selectExpr("*", "0 feed", "1L load", "customer_id div 1000 key_range")
+    plan = plan_text(loading.current_rows(versions, "customers"))
+    assert sum(part.startswith("(") and ") Exchange" in part.split("\n")[0] for part in plan.split("\n\n")) == 1, plan
