@@ -12,7 +12,7 @@ import pytest
 from corpus_pipeline import near_copies
 from pyspark.sql import functions as F
 from quoteline.llm.components import connected_components
-from quoteline.llm import decontamination, similar
+from quoteline.llm import components, decontamination, repeats, similar
 from quoteline.llm.decontamination import contamination, drop_contaminated, phrase_matches, positional_index, proximity_matches
 from quoteline.llm.decontamination import test_phrases as find_phrases
 from quoteline.llm.exact_dedup import drop_copies, exact_groups
@@ -213,6 +213,41 @@ def test_short_lines_match_only_as_a_whole(spark):
         (0, 0, True, 0, 0), (1, 0, False, 0, 0), (0, 2, True, 0, 2), (2, 1, False, 0, 2)}
 
 
+@pytest.mark.parametrize("block, links", [(repeats.BLOCK, components.TASK_LINKS), (5, 7)])
+def test_changed_lines_are_grouped_as_by_comparing_all(spark, monkeypatch, block, links):
+    """Made-up lines around 80% alike, in one task and dealt into many small pieces."""
+    monkeypatch.setattr(repeats, "BLOCK", block)
+    monkeypatch.setattr(components, "TASK_LINKS", links)
+    draw = random.Random(4)
+    base, rows = [text(draw, 40) for _ in range(3)], []
+    for k in range(60):
+        words = base[k % 3].split()
+        for at in draw.sample(range(40), draw.randint(0, 3)):
+            words[at] = f"x{draw.randint(0, 999)}"
+        rows.append(" ".join(words))
+    sets, label = [{r[k:k + 8] for k in range(len(r) - 7)} for r in rows], list(range(60))
+    for a, b in combinations(range(60), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    found = repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["keep_id"] for r in found} == {k: x for k, x in enumerate(label) if label.count(x) > 1}
+
+
+@pytest.mark.parametrize("find", [repeated_passages, repeated_lines])
+def test_repeats_are_found_in_few_jobs(spark, find):
+    draw = random.Random(6)
+    shared = text(draw, 60)
+    docs = spark.createDataFrame([(k, f"{text(draw, 30)}\n{shared} x{k}\n{text(draw, 30)}") for k in range(20)], "doc_id long, text string")
+    group = f"repeats of {find.__name__}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        assert find(docs).count()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < 80
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     for found in (exact_groups(none), drop_copies(none), near_groups(none), contamination(none, items), repeated_passages(none), repeated_lines(none)):
